@@ -528,3 +528,13 @@ def approx_gap_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 def next_event_type_model(spark: SparkSession, root: str, split_day: str = "2021-04-29") -> DataFrame:
     return fit_next_type(event_history(spark, root), split_day).select("event_id", "user_id", "predicted_type")
+
+
+# --- streams ---------------------------------------------------------------------------
+
+def catch_up_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Land the feeds, then let the catch-up stream load every landed day."""
+    from daybook.streaming.catch_up import catch_up_stream as run_catch_up
+    store = fresh_store(spark, root, "catch_up_stream")
+    pipeline.land_defining_fetches(spark, root, store)
+    return run_catch_up(spark, store, store.path("_catch_up_checkpoint"), max_files=16)

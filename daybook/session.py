@@ -19,20 +19,17 @@ def ensure_utc(spark: SparkSession) -> None:
 def shared_dir(spark: SparkSession) -> str:
     """Folder shared by all executors, taken from ``spark.checkpoint.dir``.
 
-    On a cluster that setting names shared storage.  Only when it is unset (local runs,
-    tests) is a fresh local folder made and registered as the checkpoint directory.
+    On a cluster that setting names shared storage, and RDD checkpoints go there too.
+    Only when neither it nor a checkpoint directory is set (local runs, tests) is a fresh
+    local folder made and registered as the checkpoint directory.
     """
-    conf = spark.conf.get("spark.checkpoint.dir", None)
-    if conf:
-        base = conf
-    else:
+    base = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    if not base:
         jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
-        if jdir.isDefined():
-            base = jdir.get()
-        else:
-            base = tempfile.mkdtemp(prefix="daybook-")
-            spark.conf.set("spark.checkpoint.dir", base)
-    spark.sparkContext.setCheckpointDir(base)
+        base = jdir.get() if jdir.isDefined() else tempfile.mkdtemp(prefix="daybook-")
+    jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
+    if not jdir.isDefined():
+        spark.sparkContext.setCheckpointDir(base)
     return base
 
 
