@@ -42,11 +42,14 @@ SELECT id AS event_id, user_id, row_number() OVER (w) AS position,
        count(*) OVER (PARTITION BY user_id) AS chain_length
 FROM event_history WHERE user_id IS NOT NULL WINDOW w AS ({CHAIN_WINDOW})"""
 
+# Rows equal in (user, time, id) are further ordered by source and type, as the chain
+# operator does, so pair counts do not depend on how ties fall.
 CHAIN_PAIRS = f"""
 SELECT *, lead(event_source) OVER (w) AS next_source, lead(event_type) OVER (w) AS next_type,
        lead(created_at) OVER (w) AS next_created_at,
        row_number() OVER (w) AS position, count(*) OVER (PARTITION BY user_id) AS chain_length
-FROM event_history WHERE user_id IS NOT NULL WINDOW w AS ({CHAIN_WINDOW})"""
+FROM event_history WHERE user_id IS NOT NULL
+WINDOW w AS ({CHAIN_WINDOW}, event_source ASC NULLS LAST, event_type ASC NULLS LAST)"""
 
 NEXT_EVENT_TRANSITIONS = f"""
 SELECT event_source AS from_source, event_type AS from_type, next_source AS to_source,
@@ -130,15 +133,6 @@ FROM event_history
 WHERE event_source = 'APP' AND user_id IS NOT NULL AND ep_session_id IS NOT NULL
 GROUP BY user_id, ep_session_id"""
 
-DUPLICATE_EVENT_IDS = """
-SELECT id, count(*) AS n_rows,
-       count(DISTINCT (id, created_at, device_id, ip_address, user_id, uuid, event_type, platform, device_type,
-                       event_source, ep_questiontype, ep_session_id, ep_screen, ep_from_background, ep_label,
-                       user_email, meta_browser_user_agent, meta_page_origin, meta_page_path, meta_page_title,
-                       meta_page_url, meta_page_search)) AS n_versions,
-       min(insert_dtime) AS first_insert, max(insert_dtime) AS last_insert
-FROM event_history GROUP BY id HAVING count(*) >= 2"""
-
 RUN_DATE_WINDOW = """
 SELECT run_id, ds, CAST(ds - INTERVAL 1 DAY AS DATE) AS day,
        CAST(ds - INTERVAL 1 DAY AS TIMESTAMP) AS window_start, CAST(ds AS TIMESTAMP) AS window_end,
@@ -234,8 +228,9 @@ t AS (
   SELECT feed, record_id, response_id, CREATED_AT,
          TRY_CAST(NULLIF(loc, '') AS TIMESTAMP)
            - to_minutes(CASE WHEN sgn = '' THEN 0 ELSE (CAST(hh AS INT) * 60 + CAST(mi AS INT))
-                        * CASE WHEN sgn = '-' THEN -1 ELSE 1 END END) AS created_at FROM p)
-SELECT *, CASE WHEN CREATED_AT IS NOT NULL THEN created_at IS NOT NULL END AS readable FROM t"""
+                        * CASE WHEN sgn = '-' THEN -1 ELSE 1 END END) AS parsed_at FROM p)
+SELECT feed, record_id, response_id, CREATED_AT, parsed_at,
+       CASE WHEN CREATED_AT IS NOT NULL THEN parsed_at IS NOT NULL END AS readable FROM t"""
 
 LATE_ARRIVALS_REPORT = f"""
 WITH f AS (SELECT * FROM ({_FETCHES}) WHERE {_GOOD}),
