@@ -24,7 +24,14 @@ def parse_payload(text: Column) -> Column:
     return F.try_parse_json(text)
 
 
-def is_object(v: Column) -> Column:
+def is_object(v: Column, text: Column | None = None) -> Column:
+    """Whether a parsed payload is a JSON object.
+
+    With the source ``text`` this is a cheap test: parsed JSON whose first non-blank
+    character is ``{`` can only be an object.
+    """
+    if text is not None:
+        return v.isNotNull() & text.rlike(r"^\s*\{")
     return F.schema_of_variant(v).startswith("OBJECT")
 
 

@@ -17,14 +17,19 @@ ISO_INSTANT = (r"^(\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(?:\.\d{1,6})?)"
 
 
 def parse_event_time(text: Column) -> Column:
-    """UTC ``timestamp_ntz`` of readable text, NULL for NULL or unreadable text."""
-    local = F.regexp_extract(text, ISO_INSTANT, 1)
-    sign = F.regexp_extract(text, ISO_INSTANT, 3)
-    hours = F.regexp_extract(text, ISO_INSTANT, 4)
-    minutes = F.regexp_extract(text, ISO_INSTANT, 5)
-    offset_min = F.when(sign == "", F.lit(0)).otherwise(
-        (hours.cast("int") * 60 + minutes.cast("int")) * F.when(sign == "-", -1).otherwise(1))
-    local_ts = F.when(local != "", local).try_cast("timestamp_ntz")
+    """UTC ``timestamp_ntz`` of readable text, NULL for NULL or unreadable text.
+
+    One regular-expression match validates the shape; the zone is then read by
+    position (``Z`` or the last six characters), so each value is scanned once.
+    """
+    valid = text.rlike(ISO_INSTANT)
+    zulu = text.endswith("Z")
+    n = F.length(text)
+    local = F.when(zulu, text.substr(F.lit(1), n - 1)).otherwise(text.substr(F.lit(1), n - 6))
+    sign = F.when(text.substr(n - 5, F.lit(1)) == "-", F.lit(-1)).otherwise(F.lit(1))
+    offset_min = F.when(zulu, F.lit(0)).when(valid, (
+        text.substr(n - 4, F.lit(2)).try_cast("int") * 60 + text.substr(n - 1, F.lit(2)).try_cast("int")) * sign)
+    local_ts = F.when(valid, local).try_cast("timestamp_ntz")
     return F.timestamp_add("MINUTE", -offset_min, local_ts)
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from daybook.functions.payloads import has_kind, is_object, parse_payload, present_at, read_key
+from daybook.functions.payloads import INTEGER_KINDS, is_object, json_path, kind_at, parse_payload, read_key
 from daybook.functions.timestamps import parse_event_time
 from daybook.schema import (
     APP_PAYLOAD_TYPES, EVENT_NAMES, EVENT_TYPES, FEED_SPECS, PLAIN_FIELDS, FeedSpec, normalize_name,
@@ -48,25 +48,40 @@ def feed_specs_from_table(feeds: DataFrame) -> dict[str, FeedSpec]:
     return specs
 
 
+def _kind_column(path: str) -> str:
+    return "_kind_" + path.replace(".", "_")
+
+
 def reject_reason(spec: FeedSpec, payload: Column, created_at: Column) -> Column:
-    """First reason a record is bad: 'created_at', 'payload', then each mistyped key."""
+    """First reason a record is bad: 'created_at', 'payload', then each mistyped key.
+
+    Expects the ``_kind_<key>`` columns that ``classify_records`` adds for typed keys.
+    """
     text = F.col(spec.payload_field)
     reason = (F.when(F.col("CREATED_AT").isNotNull() & created_at.isNull(), F.lit("created_at"))
-              .when(text.isNotNull() & ~F.coalesce(is_object(payload), F.lit(False)), F.lit("payload")))
+              .when(text.isNotNull() & ~F.coalesce(is_object(payload, text), F.lit(False)), F.lit("payload")))
     for path, dtype in spec.payload_keys.items():
         if isinstance(dtype, (T.LongType, T.BooleanType)):
-            reason = reason.when(present_at(payload, path) & ~has_kind(payload, path, dtype), F.lit(path))
+            kind = F.col(_kind_column(path))
+            ok = kind.isin(*INTEGER_KINDS) if isinstance(dtype, T.LongType) else (kind == "BOOLEAN")
+            reason = reason.when(kind.isNotNull() & (kind != "VOID") & ~ok, F.lit(path))
     return reason
 
 
 def classify_records(records: DataFrame, spec: FeedSpec) -> DataFrame:
-    """Records of one feed with ``_created_at``, ``_payload`` and ``_reason`` added."""
+    """Records of one feed with ``_created_at``, ``_payload`` and ``_reason`` added.
+
+    The payload is parsed once, and the JSON kind of each typed key is computed once in
+    its own projection, then shared by the reason and the typed read.
+    """
     parsed = records.select(
         "*",
         parse_event_time(F.col("CREATED_AT")).alias("_created_at"),
         parse_payload(F.col(spec.payload_field)).alias("_payload"),
     )
-    return parsed.withColumn("_reason", reject_reason(spec, F.col("_payload"), F.col("_created_at")))
+    typed = [p for p, t in spec.payload_keys.items() if isinstance(t, (T.LongType, T.BooleanType))]
+    kinds = parsed.select("*", *[kind_at(F.col("_payload"), p).alias(_kind_column(p)) for p in typed])
+    return kinds.withColumn("_reason", reject_reason(spec, F.col("_payload"), F.col("_created_at")))
 
 
 def event_columns(spec: FeedSpec) -> list[str]:
@@ -86,7 +101,15 @@ def typed_exprs(spec: FeedSpec) -> dict[str, Column]:
     exprs["created_at"] = F.col("_created_at")
     exprs["event_source"] = F.lit(spec.tag)
     for path, dtype in spec.payload_keys.items():
-        exprs[spec.column_for(path)] = read_key(F.col("_payload"), path, dtype)
+        if isinstance(dtype, T.LongType):
+            value = F.when(F.col(_kind_column(path)).isin(*INTEGER_KINDS),
+                           F.try_variant_get(F.col("_payload"), json_path(path), "bigint"))
+        elif isinstance(dtype, T.BooleanType):
+            value = F.when(F.col(_kind_column(path)) == "BOOLEAN",
+                           F.try_variant_get(F.col("_payload"), json_path(path), "boolean"))
+        else:
+            value = read_key(F.col("_payload"), path, dtype)
+        exprs[spec.column_for(path)] = value
     return {n: exprs[n].cast(EVENT_TYPES[n]) for n in event_columns(spec)}
 
 

@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import datetime as _dt
 from collections.abc import Iterable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -84,13 +85,25 @@ def _partition_dir(path: str, column: str, value) -> str:
     return f"{path.rstrip('/')}/{column}={text}"
 
 
+def existing_partitions(spark: SparkSession, path: str, column: str, values: Iterable) -> list:
+    """The partition values among ``values`` whose folder exists under ``path``."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    found = []
+    for v in values:
+        p = jvm.org.apache.hadoop.fs.Path(_partition_dir(path, column, v))
+        if p.getFileSystem(conf).exists(p):
+            found.append(v)
+    return found
+
+
 def write_partitions(df: DataFrame, path: str, column: str, values: Iterable | None = None) -> None:
     """Replace the ``column`` partitions present in ``df``, and clear ``values`` it lacks.
 
     Writes go through dynamic partition overwrite, so partitions not named are left as
     they are.  ``rebalance`` lets adaptive execution split a large day into several
-    tasks instead of one.  Partitions listed in ``values`` that receive no rows are
-    cleared by overwriting them with an empty file.
+    tasks instead of one.  Existing partitions listed in ``values`` that receive no rows
+    are cleared by overwriting them with an empty file (concurrent small jobs).
     """
     spark = df.sparkSession
     (df.hint("rebalance", column).write.mode("overwrite")
@@ -99,10 +112,20 @@ def write_partitions(df: DataFrame, path: str, column: str, values: Iterable | N
     if values is None:
         return
     wanted = {None if v is None else str(v) for v in values}
+    present = set(existing_partitions(spark, path, column, wanted))
+    if not present:
+        return
     written = {None if r[0] is None else str(r[0]) for r in df.select(column).distinct().collect()}
+    stale = present - written
+    if not stale:
+        return
     schema = T.StructType([f for f in df.schema.fields if f.name != column])
-    for v in sorted(wanted - written, key=lambda x: (x is None, x)):
-        spark.createDataFrame([], schema).write.mode("overwrite").parquet(_partition_dir(path, column, v))
+
+    def clear(value) -> None:
+        spark.createDataFrame([], schema).write.mode("overwrite").parquet(_partition_dir(path, column, value))
+
+    with ThreadPoolExecutor(max_workers=min(8, len(stale))) as pool:
+        list(pool.map(clear, sorted(stale, key=lambda x: (x is None, x))))
 
 
 def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
