@@ -51,11 +51,11 @@ def land_run(spark: SparkSession, root: str, store: EventStore, run_id: int) ->
         raise ValueError(f"unknown run {run_id}")
     responses = read_responses(spark, root).where(F.col("run_id") == run_id)
     summary = fetch_summary(responses)
-    bad = summary.where(~F.col("good")).select(*FETCH_KEY, "reason", "error").limit(20).collect()
-    if bad:
-        raise quality.GateFailed("source_error_guard", [r.asDict() for r in bad])
-    if summary.limit(1).count() == 0:
-        raise quality.GateFailed("source_error_guard", [{"run_id": run_id, "reason": "no fetch"}])
+    # One small collect: the run's fetches (a handful per workspace and feed).
+    fetches = summary.select(*FETCH_KEY, "good", "reason", "error").collect()
+    bad = [r.asDict() for r in fetches if not r["good"]]
+    if bad or not fetches:
+        raise quality.GateFailed("source_error_guard", bad or [{"run_id": run_id, "reason": "no fetch"}])
     land_fetches(spark, root, store, summary.select(*FETCH_KEY), responses)
     return str(row["day"])
 

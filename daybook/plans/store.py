@@ -143,9 +143,14 @@ def read_event(spark: SparkSession, store: EventStore) -> DataFrame:
 
 
 def read_processed(spark: SparkSession, store: EventStore, days: Iterable[str] | None = None) -> DataFrame:
-    df = read_or_empty(spark, store.processed, PROCESSED_SCHEMA)
-    if days is not None:
-        df = df.where(F.col("dt").isin([F.lit(str(d)).cast("date") for d in days]))
+    """The processed zone, or only its ``days`` partitions (listing only those folders)."""
+    if days is None:
+        return read_or_empty(spark, store.processed, PROCESSED_SCHEMA).select(*EVENT_NAMES, "dt")
+    present = existing_partitions(spark, store.processed, "dt", [str(d) for d in days])
+    if not present:
+        return spark.createDataFrame([], PROCESSED_SCHEMA).select(*EVENT_NAMES, "dt")
+    df = (spark.read.schema(PROCESSED_SCHEMA).option("basePath", store.processed)
+          .parquet(*[_partition_dir(store.processed, "dt", d) for d in present]))
     return df.select(*EVENT_NAMES, "dt")
 
 
