@@ -249,7 +249,8 @@ def replace_day(spark: SparkSession, root: str, day: str = FIRST_DAY) -> DataFra
 
 
 def append_increment(spark: SparkSession, root: str, day: str = FIRST_DAY) -> DataFrame:
-    """The original loader's append: the staged day added as is, partitioned by date."""
+    """A plain append: the staged day added as is, with no deletion or dedup, so loading
+    the same day twice adds it twice (kept to compare against the safe replace)."""
     store = fresh_store(spark, root, "append_increment")
     rows = hist.stamp(increment_of(spark, root, day).select(*EVENT_NAMES), load_time_literal())
     rows.write.mode("append").partitionBy("event_date").parquet(store.event)
