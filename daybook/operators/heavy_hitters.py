@@ -15,6 +15,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from daybook.session import ship_package
+
 
 def _summarise(capacity: int):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -30,6 +32,7 @@ def _summarise(capacity: int):
 
 def frequent_items(values: DataFrame, column: str, capacity: int = 10_000) -> DataFrame:
     """(item, estimate, total): summed per-task summaries and the total row count N."""
+    ship_package(values.sparkSession)
     items = values.select(F.col(column).alias("item")).where(F.col("item").isNotNull())
     partial = items.mapInPandas(_summarise(capacity), "item string, count long")
     return partial.groupBy("item").agg(F.sum("count").alias("estimate"))

@@ -226,3 +226,23 @@ def replay_run_log(spark: SparkSession, root: str, store: EventStore,
 
 
 SEQUENCE_COLUMNS = SEQUENCE_NAMES
+
+
+def land_source_pages(spark: SparkSession, store: EventStore, pages: DataFrame, workspace: str) -> None:
+    """Land pages read with the ``feed_pages`` data source for one workspace.
+
+    Any page carrying an error fails the landing before anything is written (the raw
+    data of those days stays as it was); otherwise each page body is written as one
+    envelope line, replacing the days' raw partitions.
+    """
+    bodies = pages.select("feed", "dt", "page", "body").persist()
+    try:
+        errors = (bodies.where(F.get_json_object("body", "$.error").isNotNull())
+                  .select("feed", "dt", "page", F.get_json_object("body", "$.error").alias("error"))
+                  .limit(20).collect())
+        if errors:
+            raise quality.GateFailed("source_error_guard", [r.asDict() for r in errors])
+        lines = bodies.select(F.col("body").alias("value"), "dt", "feed", F.lit(workspace).alias("workspace"))
+        write_envelopes(lines, store.raw)
+    finally:
+        bodies.unpersist()

@@ -47,3 +47,26 @@ def load_time_literal(when: _dt.datetime | None = None) -> Column:
     when = when or _dt.datetime.now(_dt.timezone.utc)
     text = when.astimezone(_dt.timezone.utc).strftime("%Y-%m-%d %H:%M:%S.%f")
     return F.lit(text).cast("timestamp_ntz")
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make ``daybook`` importable in Python workers (for pandas functions and the
+    feed data source), by zipping the installed package once and adding it with
+    ``addPyFile``.  Does nothing when the package is already shipped in this session."""
+    import zipfile
+    from pathlib import Path
+
+    key = spark.sparkContext.applicationId
+    if key in _SHIPPED:
+        return
+    pkg = Path(__file__).resolve().parent
+    target = Path(tempfile.mkdtemp(prefix="daybook-py-")) / "daybook.zip"
+    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
+        for f in pkg.rglob("*"):
+            if f.is_file() and "__pycache__" not in f.parts:
+                zf.write(f, f.relative_to(pkg.parent))
+    spark.sparkContext.addPyFile(str(target))
+    _SHIPPED.add(key)
