@@ -68,3 +68,16 @@ def record_edits(good_records: DataFrame, summary: DataFrame, fields: list[str]
     return (ends.select(*DAY_KEY, "record_id", pairs.alias("_p"))
             .select(*DAY_KEY, "record_id", "_p.field", "_p.first_value", "_p.last_value")
             .where(~F.col("first_value").eqNullSafe(F.col("last_value"))))
+
+
+def fetch_latency(summary: DataFrame, runs: DataFrame) -> DataFrame:
+    """Per (workspace, feed, dt): fetches tried and failed, and the defining fetch's run
+    kind and its delay in hours after the day ended (NULL when no fetch was good)."""
+    tried = summary.groupBy(*DAY_KEY).agg(
+        F.count(F.lit(1)).alias("fetches"), F.count_if(~F.col("good")).alias("failed"))
+    chosen = defining_fetches(summary).join(summary.select(*FETCH_KEY, "first_page_fetched_at"), FETCH_KEY)
+    day_end = F.timestamp_add("DAY", F.lit(1), F.col("dt").cast("timestamp_ntz"))
+    delay = F.timestamp_diff("MICROSECOND", day_end, F.col("first_page_fetched_at")) / F.lit(3_600_000_000.0)
+    return (tried.join(chosen, DAY_KEY, "left").join(runs.select("run_id", "kind"), "run_id", "left")
+            .select(*DAY_KEY, "fetches", "failed", F.col("run_id").alias("defining_run_id"),
+                    F.col("kind").alias("defining_kind"), delay.cast("double").alias("delay_hours")))

@@ -539,3 +539,16 @@ def catch_up_stream(spark: SparkSession, root: str) -> DataFrame:
     store = fresh_store(spark, root, "catch_up_stream")
     pipeline.land_defining_fetches(spark, root, store)
     return run_catch_up(spark, store, store.path("_catch_up_checkpoint"), max_files=16)
+
+
+# --- further reports -------------------------------------------------------------------
+
+def user_sessions(spark: SparkSession, root: str, gap_minutes: float = 30.0) -> DataFrame:
+    """Sessions of every identified user across both feeds, split at 30-minute gaps."""
+    from daybook.operators.sessions import user_sessions as sessions_of
+    return sessions_of(event_history(spark, root), gap_minutes * 60.0)
+
+
+def fetch_latency_report(spark: SparkSession, root: str) -> DataFrame:
+    """How late, and after how many tries, each data day got its defining fetch."""
+    return audit.fetch_latency(fetch_summary(read_responses(spark, root)), read_table(spark, root, "run_log"))

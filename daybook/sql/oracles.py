@@ -250,6 +250,16 @@ SELECT l.workspace, l.feed, l.dt, l.record_id, l.record_created,
        (epoch_us(l.record_created) - epoch_us(CAST(l.dt + INTERVAL 1 DAY AS TIMESTAMP))) / 3600e6 AS lag_hours
 FROM latest l ANTI JOIN earliest e USING (workspace, feed, dt, record_id)"""
 
+FETCH_LATENCY_REPORT = f"""
+WITH f AS (SELECT *, ({_GOOD}) AS good FROM ({_FETCHES})),
+tried AS (SELECT workspace, feed, dt, count(*) AS fetches, count(*) FILTER (WHERE NOT good) AS failed
+          FROM f GROUP BY ALL),
+chosen AS (SELECT workspace, feed, dt, arg_max(run_id, first_page_at) AS run_id, max(first_page_at) AS at
+           FROM f WHERE good GROUP BY ALL)
+SELECT t.workspace, t.feed, t.dt, t.fetches, t.failed, c.run_id AS defining_run_id, r.kind AS defining_kind,
+       (epoch_us(c.at) - epoch_us(CAST(t.dt + INTERVAL 1 DAY AS TIMESTAMP))) / 3600e6 AS delay_hours
+FROM tried t LEFT JOIN chosen c USING (workspace, feed, dt) LEFT JOIN run_log r ON r.run_id = c.run_id"""
+
 
 def all_sql() -> dict[str, str]:
     """Job name -> reference SQL, for every job that has one."""
@@ -284,4 +294,5 @@ def all_sql() -> dict[str, str]:
         "app_session_summary": APP_SESSION_SUMMARY,
         "run_date_window": RUN_DATE_WINDOW,
         "delete_date_range": DELETE_DATE_RANGE,
+        "fetch_latency_report": FETCH_LATENCY_REPORT,
     }
