@@ -67,3 +67,25 @@ def discover_payload_keys(payloads: DataFrame, prefixes: dict[str, str]) -> Data
                             F.when(F.size("_kinds") == 1, F.col("_kinds")[0]).otherwise("mixed").alias("value_kind"),
                             "n_rows")
             .withColumn("collides", clash))
+
+
+def spec_with_discovered_keys(spec, discovered: DataFrame, max_columns: int = 200):
+    """A copy of ``spec`` that keeps every discovered leaf path of its feed as text.
+
+    Keys declared in ``spec`` keep their types.  Distinct paths are few compared with
+    rows, but their number is data-driven, so at most ``max_columns`` are accepted; more,
+    or two paths that would become the same column, raise ``ValueError``.
+    """
+    from dataclasses import replace
+
+    from pyspark.sql import types as T
+
+    rows = (discovered.where(F.col("feed") == spec.feed).select("path", "column_name", "collides")
+            .orderBy("path").limit(max_columns + 1).collect())
+    if len(rows) > max_columns:
+        raise ValueError(f"more than {max_columns} payload paths in {spec.feed}")
+    clashes = sorted({r["column_name"] for r in rows if r["collides"]})
+    if clashes:
+        raise ValueError(f"payload paths of {spec.feed} collide on columns {clashes}")
+    keys = {r["path"]: spec.payload_keys.get(r["path"], T.StringType()) for r in rows}
+    return replace(spec, payload_keys=keys, allowlist=None)

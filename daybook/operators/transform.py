@@ -85,17 +85,21 @@ def classify_records(records: DataFrame, spec: FeedSpec) -> DataFrame:
 
 
 def event_columns(spec: FeedSpec) -> list[str]:
-    """The event columns a feed fills, in table order."""
+    """The event columns a feed fills, in table order, then any further payload columns."""
     own = {normalize_name(f) for f in PLAIN_FIELDS if f not in ("PLATFORM", "DEVICE_TYPE", "USER_EMAIL")}
     own |= {normalize_name(f) for f in spec.own_fields}
     own |= {"created_at", "event_source"}
-    own |= {spec.column_for(p) for p in spec.payload_keys}
-    return [n for n in EVENT_NAMES if n in own]
+    payload = [spec.column_for(p) for p in spec.payload_keys]
+    own |= set(payload)
+    extra = sorted(c for c in set(payload) if c not in EVENT_TYPES)
+    return [n for n in EVENT_NAMES if n in own] + extra
 
 
 def typed_exprs(spec: FeedSpec) -> dict[str, Column]:
     """Expressions from a classified record to the feed's event columns, by name."""
     exprs: dict[str, Column] = {}
+    types = dict(EVENT_TYPES)
+    types.update({spec.column_for(p): t for p, t in spec.payload_keys.items() if spec.column_for(p) not in types})
     for f in PLAIN_FIELDS:
         exprs[normalize_name(f)] = F.col(f)
     exprs["created_at"] = F.col("_created_at")
@@ -110,7 +114,7 @@ def typed_exprs(spec: FeedSpec) -> dict[str, Column]:
         else:
             value = read_key(F.col("_payload"), path, dtype)
         exprs[spec.column_for(path)] = value
-    return {n: exprs[n].cast(EVENT_TYPES[n]) for n in event_columns(spec)}
+    return {n: exprs[n].cast(types[n]) for n in event_columns(spec)}
 
 
 def typed_projection(spec: FeedSpec) -> list[Column]:

@@ -165,3 +165,21 @@ def test_next_type_model_beats_majority_baseline(spark, data_dir):
     hits = scored.where(F.col("predicted_type") == F.col("label")).count()
     base = test.where(F.col("label") == majority).count()
     assert hits >= base
+
+
+def test_discovered_web_shape_keeps_every_key(spark, data_dir):
+    from daybook.operators.discovery import spec_with_discovered_keys
+    from daybook.operators.transform import classify_records, typed_events
+    from daybook.schema import WEB_FEED, WEB_SPEC
+    from daybook.sources.fetches import landed_records
+    recs = landed_records(spark, f"{data_dir}/sf0.01", feeds=[WEB_FEED])
+    found = discover_payload_keys(recs.select("feed", F.col("METADATA").alias("text")), {WEB_FEED: "meta_"})
+    spec = spec_with_discovered_keys(WEB_SPEC, found)
+    events = typed_events(classify_records(recs, spec), spec)
+    assert {"meta_page_path", "meta_browser_language", "meta_referrer"} <= set(events.columns)
+    declared = typed_events(classify_records(recs, WEB_SPEC), WEB_SPEC)
+    assert events.select(*declared.columns).exceptAll(declared).count() == 0
+    clash = spark.createDataFrame([(WEB_FEED, '{"a.b":1,"a":{"b":2},"A_b":3}')], "feed string, text string")
+    import pytest
+    with pytest.raises(ValueError):
+        spec_with_discovered_keys(WEB_SPEC, discover_payload_keys(clash, {WEB_FEED: "meta_"}))
