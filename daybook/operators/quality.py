@@ -12,7 +12,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daybook.operators.history import day_bounds, longest_string
+from daybook.operators.history import longest_string
 from daybook.schema import MAX_STRING_LENGTH
 
 
@@ -128,8 +128,3 @@ def day_quality_report(landed: DataFrame, processed: DataFrame, days: list[str])
     rep = _check_rows(joined, "dt", dict.fromkeys(names, 1))
     return rep.withColumn("passed", F.when(F.col("check") == "staged_rows", F.col("observed") > 0)
                           .otherwise(F.col("observed") == 0))
-
-
-def in_day(day: str):
-    start, end = day_bounds(day)
-    return (F.col("created_at") >= start) & (F.col("created_at") < end)

@@ -29,7 +29,7 @@ from daybook.operators.heavy_hitters import heavy_hitters
 from daybook.operators.linked_list import rank_chains
 from daybook.operators.model import next_event_type_model as fit_next_type
 from daybook.operators.transform import (
-    classify_records, event_columns, feed_specs_from_table, process_records, quarantined, typed_events,
+    classify_records, feed_specs_from_table, process_records, typed_events,
     union_feeds as stack_feeds,
 )
 from daybook.plans import pipeline, sql_steps
@@ -37,15 +37,13 @@ from daybook.plans.store import (
     EventStore, days_between, read_event, read_processed, read_sequence, read_staging, seed_event_table,
     write_partitions,
 )
-from daybook.schema import (
-    APP_FEED, APP_SPEC, EVENT_NAMES, FEED_SPECS, SEQUENCE_NAMES, TABLE_NAMES, WEB_FEED, normalize_name,
-)
+from daybook.schema import APP_FEED, APP_SPEC, EVENT_NAMES, FEED_SPECS, SEQUENCE_NAMES, TABLE_NAMES, WEB_FEED
 from daybook.session import load_time_literal, new_work_dir
 from daybook.sources.fetches import (
     FETCH_KEY, fetch_summary, landed_records, read_responses, records_of_fetches,
 )
 from daybook.sources.raw_zone import scan_raw
-from daybook.sources.tables import RECORD_TABLES, read_records, read_table
+from daybook.sources.tables import RECORD_TABLES, read_table
 
 # The data days the feed schedule covers.
 FIRST_DAY = "2021-05-01"

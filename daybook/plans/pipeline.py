@@ -22,7 +22,7 @@ from daybook.operators.transform import classify_all, quarantine_of
 from daybook.plans.store import (
     EventStore, days_between, read_event, read_or_empty, read_processed, read_staging, write_partitions,
 )
-from daybook.schema import APP_FEED, EVENT_NAMES, SEQUENCE_NAMES, WEB_FEED
+from daybook.schema import APP_FEED, EVENT_NAMES, WEB_FEED
 from daybook.session import load_time_literal
 from daybook.sources.fetches import FETCH_KEY, fetch_summary, landed_records, read_responses, records_of_fetches
 from daybook.sources.raw_zone import envelopes, scan_raw, write_envelopes
@@ -225,8 +225,6 @@ def replay_run_log(spark: SparkSession, root: str, store: EventStore,
     return outcomes
 
 
-SEQUENCE_COLUMNS = SEQUENCE_NAMES
-
 
 def land_source_pages(spark: SparkSession, store: EventStore, pages: DataFrame, workspace: str) -> None:
     """Land pages read with the ``feed_pages`` data source for one workspace.

@@ -22,7 +22,6 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from daybook.schema import EVENT_COLUMNS, EVENT_NAMES, SEQUENCE_NAMES, TABLE_NAMES

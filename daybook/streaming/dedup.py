@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from daybook.streaming.runner import drain
 
 
 def dedup_stream(spark: SparkSession, source: str, schema: T.StructType, checkpoint: str, out: str,
