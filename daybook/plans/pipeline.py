@@ -45,19 +45,19 @@ def land_run(spark: SparkSession, root: str, store: EventStore, run_id: int) ->
 
     Returns the run's data day.
     """
-    run = spark.read.parquet(f"{root.rstrip('/')}/run_log.parquet").where(F.col("run_id") == run_id)
-    row = run.select(F.date_sub("ds", 1).alias("day")).first()
-    if row is None:
-        raise ValueError(f"unknown run {run_id}")
     responses = read_responses(spark, root).where(F.col("run_id") == run_id)
-    summary = fetch_summary(responses)
     # One small collect: the run's fetches (a handful per workspace and feed).
-    fetches = summary.select(*FETCH_KEY, "good", "reason", "error").collect()
+    fetches = fetch_summary(responses).select(*FETCH_KEY, "good", "reason", "error").collect()
     bad = [r.asDict() for r in fetches if not r["good"]]
     if bad or not fetches:
         raise quality.GateFailed("source_error_guard", bad or [{"run_id": run_id, "reason": "no fetch"}])
-    land_fetches(spark, root, store, summary.select(*FETCH_KEY), responses)
-    return str(row["day"])
+    days = {str(r["dt"]) for r in fetches}
+    if len(days) != 1:
+        raise ValueError(f"run {run_id} fetched several days: {sorted(days)}")
+    chosen = spark.createDataFrame([tuple(r[k] for k in FETCH_KEY) for r in fetches],
+                                   responses.select(*FETCH_KEY).schema)
+    land_fetches(spark, root, store, chosen, responses)
+    return days.pop()
 
 
 def land_defining_fetches(spark: SparkSession, root: str, store: EventStore,
