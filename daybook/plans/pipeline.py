@@ -111,6 +111,8 @@ def load_increment(spark: SparkSession, store: EventStore, increment: DataFrame,
     accepted, rejected = admit_increment(inc, F.col("_day"), keep=("_day",))
     report = quality.column_contract_report(accepted.withColumnRenamed("_day", "day"), key="day")
     quality.assert_passed(report, "enforce_column_contract", fatal_checks=quality.CONTRACT_FATAL)
+    # Keep the report (repeated ids included) beside the tables, one partition per day.
+    write_partitions(report.withColumn("reported_at", load_time), store.path("reports/column_contract"), "day", days)
     rows = stamp(accepted, load_time, F.col("_day"))
     write_partitions(rejected.withColumnRenamed("_day", "day"), store.rejected, "day", days)
     write_partitions(rows, store.event, "event_date", days)

@@ -7,6 +7,7 @@ All tables are plain Parquet folders under one root:
 - ``event_inc``: staging, the current increment only
 - ``event/event_date=``: the event history
 - ``rejected/day=``: increment rows refused at load time, with their reason
+- ``reports/column_contract/day=``: the contract checks of each load, repeated ids included
 - ``event_sequence``: previous/next links, rebuilt in full
 - ``_state``: markers of completed backfill days
 

@@ -115,3 +115,10 @@ def test_replace_day_diff(spark):
     new = event_rows(spark, [("s", ts(D1, 1), "u"), ("c", ts(D1, 2), "u"), ("n", ts(D1, 1), "u")])
     got = {r["id"]: (r["status"], r["old_rows"], r["new_rows"]) for r in replace_day_diff(old, new).collect()}
     assert got == {"s": ("same", 1, 1), "c": ("changed", 1, 1), "r": ("removed", 1, 0), "n": ("added", 0, 1)}
+
+
+def test_contract_report_is_kept(spark):
+    store = store_with_history(spark)
+    load(spark, store, [("n1", ts(D1, 2), "u1"), ("n1", ts(D1, 3), "u1")], D1)
+    rep = {r["check"]: r["observed"] for r in spark.read.parquet(store.path("reports/column_contract")).collect()}
+    assert rep == {"null_id": 0, "too_long": 0, "repeated_id": 1}
