@@ -19,6 +19,20 @@ def _strip(sql: str) -> str:
 
 LANDED_RECORDS = _strip((_HERE / "landed_records.sql").read_text())
 PROCESS_EVENTS = _strip((_HERE / "process_events.sql").read_text()).format(landed_records=LANDED_RECORDS)
+# Every landed record with its first reason to be set aside (NULL when it is good).
+CLASSIFIED_RECORDS = PROCESS_EVENTS[:PROCESS_EVENTS.index("SELECT ID AS id")] + "SELECT * FROM classified"
+
+_STRING_LENGTHS = ("greatest(length(id), length(device_id), length(ip_address), length(user_id), length(uuid), "
+                   "length(event_type), length(platform), length(device_type), length(event_source), "
+                   "length(ep_questiontype), length(ep_screen), length(ep_label), length(user_email), "
+                   "length(meta_browser_user_agent), length(meta_page_origin), length(meta_page_path), "
+                   "length(meta_page_title), length(meta_page_url), length(meta_page_search))")
+_FIELDS = ("ID, CREATED_AT, DEVICE_ID, IP_ADDRESS, USER_ID, UUID, EVENT_TYPE, PLATFORM, DEVICE_TYPE, "
+           "USER_EMAIL, EVENT_PROPERTIES, METADATA")
+_EVENT_COLUMNS = ("id, created_at, device_id, ip_address, user_id, uuid, event_type, platform, device_type, "
+                  "event_source, ep_questiontype, ep_session_id, ep_screen, ep_from_background, ep_label, "
+                  "user_email, meta_browser_user_agent, meta_page_origin, meta_page_path, meta_page_title, "
+                  "meta_page_url, meta_page_search")
 
 # Chain order of a user's events: time ascending with NULL last, then id.
 CHAIN_WINDOW = "PARTITION BY user_id ORDER BY created_at ASC NULLS LAST, id ASC NULLS LAST"
@@ -260,6 +274,100 @@ SELECT t.workspace, t.feed, t.dt, t.fetches, t.failed, c.run_id AS defining_run_
        (epoch_us(c.at) - epoch_us(CAST(t.dt + INTERVAL 1 DAY AS TIMESTAMP))) / 3600e6 AS delay_hours
 FROM tried t LEFT JOIN chosen c USING (workspace, feed, dt) LEFT JOIN run_log r ON r.run_id = c.run_id"""
 
+LAND_RAW_FEEDS = f"SELECT workspace, feed, dt, record_id, {_FIELDS} FROM ({LANDED_RECORDS})"
+
+SCAN_RAW_JSON = f"SELECT workspace, feed, record_id, {_FIELDS} FROM ({LANDED_RECORDS}) WHERE dt = DATE '2021-05-09'"
+
+QUARANTINE_BAD_RECORDS = f"""
+SELECT workspace, feed, dt, record_id, ID, reason,
+       CASE WHEN reason = 'created_at' THEN CREATED_AT ELSE payload END AS raw
+FROM ({CLASSIFIED_RECORDS}) WHERE reason IS NOT NULL"""
+
+LOAD_STAGING = f"SELECT {_EVENT_COLUMNS} FROM ({PROCESS_EVENTS}) WHERE dt = DATE '2021-05-18'"
+
+CHECK_TABLES_NONEMPTY = f"""
+WITH p AS ({PROCESS_EVENTS}), c AS (
+  SELECT 'app_records' AS subject, (SELECT count(*) FROM app_records) AS observed
+  UNION ALL SELECT 'web_records', (SELECT count(*) FROM web_records)
+  UNION ALL SELECT 'event_history', (SELECT count(*) FROM event_history)
+  UNION ALL SELECT 'app 2021-05-26', (SELECT count(*) FROM p WHERE dt = DATE '2021-05-26' AND event_source = 'APP')
+  UNION ALL SELECT 'web 2021-05-26', (SELECT count(*) FROM p WHERE dt = DATE '2021-05-26' AND event_source = 'WEB'))
+SELECT subject, observed, observed > 0 AS passed FROM c"""
+
+CLUSTER_TABLES = "SELECT * FROM event_history"
+
+DUPLICATE_EVENT_IDS = f"""
+SELECT id, count(*) AS n_rows, count(DISTINCT ({_EVENT_COLUMNS})) AS n_versions,
+       count(DISTINCT ({_EVENT_COLUMNS})) = 1 AS identical,
+       min(insert_dtime) AS first_insert, max(insert_dtime) AS last_insert
+FROM event_history GROUP BY id HAVING count(*) >= 2"""
+
+RUN_SQL_STEPS = """
+SELECT event_source, user_id IS NOT NULL AS identified, count(*) AS events
+FROM event_history WHERE event_date = DATE '2021-05-01' GROUP BY 1, 2"""
+
+USER_SESSIONS = f"""
+WITH o AS (
+  SELECT id, user_id, created_at, row_number() OVER (w) AS pos, lag(created_at) OVER (w) AS prev_at
+  FROM event_history WHERE user_id IS NOT NULL WINDOW w AS ({CHAIN_WINDOW})),
+s AS (SELECT *, CASE WHEN pos = 1 OR (epoch_us(created_at) - epoch_us(prev_at)) / 1e6 > 1800 THEN 1 ELSE 0 END AS start
+      FROM o),
+g AS (SELECT *, sum(start) OVER (PARTITION BY user_id ORDER BY pos) AS session_index FROM s),
+agg AS (SELECT user_id, session_index, arg_min(id, pos) AS first_event_id, arg_min(created_at, pos) AS start_at,
+               count(*) AS n_events, max(pos) AS last_pos FROM g GROUP BY user_id, session_index),
+last_time AS (SELECT user_id, max(created_at) AS last_at FROM event_history WHERE user_id IS NOT NULL GROUP BY 1),
+nxt AS (SELECT a.*, lead(session_index) OVER (PARTITION BY a.user_id ORDER BY session_index) AS next_index FROM agg a)
+SELECT n.user_id, n.session_index, n.first_event_id, n.start_at,
+       CASE WHEN n.next_index IS NULL THEN t.last_at ELSE g.created_at END AS end_at, n.n_events,
+       (epoch_us(CASE WHEN n.next_index IS NULL THEN t.last_at ELSE g.created_at END) - epoch_us(n.start_at)) / 1e6
+         AS duration_seconds
+FROM nxt n JOIN last_time t USING (user_id) JOIN g ON g.user_id = n.user_id AND g.pos = n.last_pos"""
+
+QUALITY_REPORT = f"""
+WITH c AS ({CLASSIFIED_RECORDS}), p AS ({PROCESS_EVENTS}),
+days AS (SELECT CAST(d AS DATE) AS dt FROM range(DATE '2021-05-01', DATE '2021-06-01', INTERVAL 1 DAY) t(d)),
+per AS (
+  SELECT dt, count(*) AS staged_rows, count(*) FILTER (WHERE id IS NULL) AS null_id,
+         count(*) FILTER (WHERE {_STRING_LENGTHS} > 256) AS too_long,
+         count(*) FILTER (WHERE created_at IS NULL OR created_at < CAST(dt AS TIMESTAMP)
+                          OR created_at >= CAST(dt AS TIMESTAMP) + INTERVAL 1 DAY) AS out_of_day
+  FROM p GROUP BY dt),
+rep AS (SELECT dt, count(*) AS repeated_id FROM
+          (SELECT dt, id FROM p WHERE id IS NOT NULL GROUP BY dt, id HAVING count(*) > 1) GROUP BY dt),
+bad AS (SELECT dt, count(*) AS bad_records FROM c WHERE reason IS NOT NULL GROUP BY dt),
+j AS (SELECT days.dt, coalesce(staged_rows, 0) AS staged_rows, coalesce(bad_records, 0) AS bad_records,
+             coalesce(null_id, 0) AS null_id, coalesce(too_long, 0) AS too_long,
+             coalesce(out_of_day, 0) AS out_of_day, coalesce(repeated_id, 0) AS repeated_id
+      FROM days LEFT JOIN per USING (dt) LEFT JOIN rep USING (dt) LEFT JOIN bad USING (dt))
+SELECT dt, "check", observed,
+       CASE WHEN "check" = 'staged_rows' THEN observed > 0 ELSE observed = 0 END AS passed
+FROM j UNPIVOT (observed FOR "check" IN (staged_rows, bad_records, null_id, too_long, out_of_day, repeated_id))"""
+
+PARSE_JSON_PAYLOAD = """
+WITH p AS (
+  SELECT record_id, response_id, EVENT_PROPERTIES AS t,
+         CASE WHEN EVENT_PROPERTIES IS NOT NULL AND json_valid(EVENT_PROPERTIES)
+              THEN json_type(EVENT_PROPERTIES::JSON) END AS ptype
+  FROM app_records),
+k AS (
+  SELECT *, CASE WHEN ptype = 'OBJECT' THEN json_type(t::JSON, '$.session_id') END AS sid_t,
+            CASE WHEN ptype = 'OBJECT' THEN json_type(t::JSON, '$.from_background') END AS fb_t FROM p),
+s AS (
+  SELECT *, CASE WHEN t IS NULL THEN 'absent'
+                 WHEN coalesce(ptype, '') <> 'OBJECT' THEN 'malformed'
+                 WHEN (sid_t IS NOT NULL AND sid_t NOT IN ('NULL', 'BIGINT', 'UBIGINT'))
+                   OR (fb_t IS NOT NULL AND fb_t NOT IN ('NULL', 'BOOLEAN')) THEN 'mistyped'
+                 ELSE 'ok' END AS status FROM k)
+SELECT record_id, response_id, status,
+       CASE WHEN status = 'ok' THEN t ->> '$.questionType' END AS ep_questiontype,
+       CASE WHEN status = 'ok' AND sid_t IN ('BIGINT', 'UBIGINT') THEN CAST(t ->> '$.session_id' AS BIGINT) END
+         AS ep_session_id,
+       CASE WHEN status = 'ok' THEN t ->> '$.screen' END AS ep_screen,
+       CASE WHEN status = 'ok' AND fb_t = 'BOOLEAN' THEN CAST(t ->> '$.from_background' AS BOOLEAN) END
+         AS ep_from_background,
+       CASE WHEN status = 'ok' THEN t ->> '$.label' END AS ep_label
+FROM s"""
+
 
 def all_sql() -> dict[str, str]:
     """Job name -> reference SQL, for every job that has one."""
@@ -295,4 +403,15 @@ def all_sql() -> dict[str, str]:
         "run_date_window": RUN_DATE_WINDOW,
         "delete_date_range": DELETE_DATE_RANGE,
         "fetch_latency_report": FETCH_LATENCY_REPORT,
+        "land_raw_feeds": LAND_RAW_FEEDS,
+        "scan_raw_json": SCAN_RAW_JSON,
+        "quarantine_bad_records": QUARANTINE_BAD_RECORDS,
+        "load_staging": LOAD_STAGING,
+        "check_tables_nonempty": CHECK_TABLES_NONEMPTY,
+        "cluster_tables": CLUSTER_TABLES,
+        "duplicate_event_ids": DUPLICATE_EVENT_IDS,
+        "run_sql_steps": RUN_SQL_STEPS,
+        "user_sessions": USER_SESSIONS,
+        "quality_report": QUALITY_REPORT,
+        "parse_json_payload": PARSE_JSON_PAYLOAD,
     }
