@@ -368,6 +368,37 @@ SELECT record_id, response_id, status,
        CASE WHEN status = 'ok' THEN t ->> '$.label' END AS ep_label
 FROM s"""
 
+_GOOD_RECORDS = f"""
+SELECT r.workspace, r.feed, r.dt, r.run_id, f.first_page_at, x.*
+FROM feed_responses r
+JOIN (SELECT * FROM ({_FETCHES}) WHERE {_GOOD}) f USING (workspace, feed, dt, run_id)
+JOIN (SELECT response_id, record_id, ID, CREATED_AT, DEVICE_ID, IP_ADDRESS, USER_ID, UUID, EVENT_TYPE, PLATFORM,
+             DEVICE_TYPE, NULL::VARCHAR AS USER_EMAIL, EVENT_PROPERTIES, NULL::VARCHAR AS METADATA FROM app_records
+      UNION ALL
+      SELECT response_id, record_id, ID, CREATED_AT, DEVICE_ID, IP_ADDRESS, USER_ID, UUID, EVENT_TYPE, NULL, NULL,
+             USER_EMAIL, NULL, METADATA FROM web_records) x USING (response_id)"""
+
+RECORD_EDITS = f"""
+WITH recs AS ({_GOOD_RECORDS}),
+ends AS (SELECT workspace, feed, dt, record_id, arg_min(run_id, first_page_at) AS first_run,
+                arg_max(run_id, first_page_at) AS last_run FROM recs GROUP BY ALL),
+pick AS (SELECT DISTINCT CASE WHEN r.run_id = e.first_run THEN 'first' ELSE 'last' END AS side,
+                r.workspace, r.feed, r.dt, r.record_id, {_FIELDS}
+         FROM recs r JOIN ends e USING (workspace, feed, dt, record_id)
+         WHERE r.run_id = e.first_run OR r.run_id = e.last_run),
+long AS (SELECT * FROM pick UNPIVOT INCLUDE NULLS (v FOR field IN ({_FIELDS}))),
+f AS (SELECT * FROM long WHERE side = 'first'), l AS (SELECT * FROM long WHERE side = 'last')
+SELECT f.workspace, f.feed, f.dt, f.record_id, f.field, f.v AS first_value, l.v AS last_value
+FROM f JOIN l USING (workspace, feed, dt, record_id, field)
+WHERE f.v IS DISTINCT FROM l.v"""
+
+CHAIN_POSITIONS_FROM_LINKS = f"""
+WITH d AS (SELECT * FROM event_history
+           QUALIFY row_number() OVER (PARTITION BY id ORDER BY insert_dtime DESC, created_at DESC NULLS LAST) = 1)
+SELECT id AS event_id, user_id, first_value(id) OVER (w) AS head_id, row_number() OVER (w) AS position,
+       count(*) OVER (PARTITION BY user_id) AS chain_length
+FROM d WHERE user_id IS NOT NULL WINDOW w AS ({CHAIN_WINDOW})"""
+
 
 def all_sql() -> dict[str, str]:
     """Job name -> reference SQL, for every job that has one."""
@@ -414,4 +445,6 @@ def all_sql() -> dict[str, str]:
         "user_sessions": USER_SESSIONS,
         "quality_report": QUALITY_REPORT,
         "parse_json_payload": PARSE_JSON_PAYLOAD,
+        "record_edits": RECORD_EDITS,
+        "chain_positions_from_links": CHAIN_POSITIONS_FROM_LINKS,
     }
