@@ -399,6 +399,47 @@ SELECT id AS event_id, user_id, first_value(id) OVER (w) AS head_id, row_number(
        count(*) OVER (PARTITION BY user_id) AS chain_length
 FROM d WHERE user_id IS NOT NULL WINDOW w AS ({CHAIN_WINDOW})"""
 
+NORMALIZE_COLUMN_NAMES = """
+WITH names AS (
+  SELECT CASE WHEN table_name = 'app_records' THEN 'App events' ELSE 'Web events' END AS feed,
+         column_name AS source_name
+  FROM information_schema.columns WHERE table_name IN ('app_records', 'web_records')
+  UNION
+  SELECT feed, prefix || k AS source_name FROM (SELECT feed, prefix, unnest(allowlist) AS k FROM feeds)),
+n AS (SELECT feed, source_name, replace(lower(source_name), '.', '_') AS column_name FROM names)
+SELECT feed, source_name, column_name, count(*) OVER (PARTITION BY feed, column_name) > 1 AS collides FROM n"""
+
+_ADMITTED = f"""id IS NOT NULL AND coalesce({_STRING_LENGTHS}, 0) <= 256
+  AND created_at >= CAST(dt AS TIMESTAMP) AND created_at < CAST(dt AS TIMESTAMP) + INTERVAL 1 DAY"""
+
+# Rows of the event table after a load, without the load time (which differs per run).
+REPLACE_DAY_ROWS = f"""
+SELECT {_EVENT_COLUMNS}, dt AS event_date FROM ({PROCESS_EVENTS})
+WHERE dt = DATE '2021-05-01' AND {_ADMITTED}
+UNION ALL
+SELECT {_EVENT_COLUMNS}, event_date FROM event_history
+WHERE event_date IS NULL OR event_date <> DATE '2021-05-01'"""
+
+BACKFILL_ROWS = f"""
+SELECT {_EVENT_COLUMNS}, dt AS event_date FROM ({PROCESS_EVENTS})
+WHERE dt BETWEEN DATE '2021-05-01' AND DATE '2021-05-31' AND {_ADMITTED}
+UNION ALL
+SELECT {_EVENT_COLUMNS}, event_date FROM event_history
+WHERE event_date IS NULL OR event_date NOT BETWEEN DATE '2021-05-01' AND DATE '2021-05-31'"""
+
+APPEND_INCREMENT_ROWS = f"""
+SELECT {_EVENT_COLUMNS}, CAST(created_at AS DATE) AS event_date FROM ({PROCESS_EVENTS})
+WHERE dt = DATE '2021-05-01'
+UNION ALL
+SELECT {_EVENT_COLUMNS}, event_date FROM event_history"""
+
+WITHOUT_LOAD_TIME = {
+    "replace_day": REPLACE_DAY_ROWS,
+    "backfill": BACKFILL_ROWS,
+    "catch_up_stream": BACKFILL_ROWS,
+    "append_increment": APPEND_INCREMENT_ROWS,
+}
+
 
 def all_sql() -> dict[str, str]:
     """Job name -> reference SQL, for every job that has one."""
@@ -447,4 +488,5 @@ def all_sql() -> dict[str, str]:
         "parse_json_payload": PARSE_JSON_PAYLOAD,
         "record_edits": RECORD_EDITS,
         "chain_positions_from_links": CHAIN_POSITIONS_FROM_LINKS,
+        "normalize_column_names": NORMALIZE_COLUMN_NAMES,
     }

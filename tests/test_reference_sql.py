@@ -30,3 +30,10 @@ def test_matches_reference_on_odd_rows(spark, data_dir, name):
         pytest.skip("no odd-rows folder beside the data")
     result = getattr(jobs, name)(spark, odd)
     assert compare(result, duck(odd), oracles.all_sql()[name]) == ""
+
+
+@pytest.mark.parametrize("name", sorted(oracles.WITHOUT_LOAD_TIME))
+def test_loads_match_reference_apart_from_load_time(spark, data_dir, con, name):
+    result = getattr(jobs, name)(spark, f"{data_dir}/sf0.01")
+    rows = result.drop("insert_dtime")
+    assert compare(rows, con, oracles.WITHOUT_LOAD_TIME[name]) == ""
