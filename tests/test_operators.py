@@ -183,3 +183,50 @@ def test_discovered_web_shape_keeps_every_key(spark, data_dir):
     import pytest
     with pytest.raises(ValueError):
         spec_with_discovered_keys(WEB_SPEC, discover_payload_keys(clash, {WEB_FEED: "meta_"}))
+
+
+def test_components_on_history_match_union_find(spark, data_dir):
+    from daybook.plans import jobs as job_mod
+    hist = job_mod.event_history(spark, f"{data_dir}/sf0.01").select("user_id", "device_id")
+    rows = [tuple(r) for r in hist.collect()]
+    parent = {}
+
+    def find(x):
+        while parent.setdefault(x, x) != x:
+            parent[x] = parent[parent[x]]
+            x = parent[x]
+        return x
+    for u, d in rows:
+        if u is not None:
+            find(("u", u))
+            if d is not None:
+                a, b = find(("u", u)), find(("d", d))
+                if a != b:
+                    parent[a] = b
+    groups = collections.defaultdict(list)
+    for node in list(parent):
+        groups[find(node)].append(node)
+    expected = {}
+    for nodes in groups.values():
+        users = sorted(n[1] for n in nodes if n[0] == "u")
+        devices = {n[1] for n in nodes if n[0] == "d"}
+        anon = sum(1 for u, d in rows if u is None and d in devices)
+        for u in users:
+            expected[u] = (users[0], len(users), len(devices), anon)
+    got = {r["user_id"]: (r["component"], r["users"], r["devices"], r["anonymous_events"])
+           for r in job_mod.device_user_components(spark, f"{data_dir}/sf0.01").collect()}
+    assert got == expected
+
+
+def test_dedup_keeps_latest_version_per_id(spark, data_dir):
+    from daybook.plans import jobs as job_mod
+    root = f"{data_dir}/odd"
+    import os
+    if not os.path.exists(root):
+        root = f"{data_dir}/sf0.01"
+    hist = job_mod.event_history(spark, root)
+    out = job_mod.dedup_event_history(spark, root)
+    assert out.count() == hist.select("id").distinct().count() == out.select("id").distinct().count()
+    best = hist.groupBy("id").agg(F.max("insert_dtime").alias("m"))
+    assert out.join(best, "id").where(F.col("insert_dtime") != F.col("m")).count() == 0
+    assert out.exceptAll(hist).count() == 0
