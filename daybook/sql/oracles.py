@@ -182,7 +182,7 @@ WITH f AS (SELECT *, ({_GOOD}) AS good FROM ({_FETCHES})),
 used AS (SELECT workspace, feed, dt, arg_max(run_id, first_page_at) AS run_id FROM f WHERE good GROUP BY ALL),
 recs AS (SELECT response_id, count(*) AS n FROM (SELECT response_id FROM app_records UNION ALL
                                                 SELECT response_id FROM web_records) GROUP BY response_id),
-per_fetch AS (SELECT r.workspace, r.feed, r.dt, r.run_id, coalesce(sum(n), 0) AS records
+per_fetch AS (SELECT r.workspace, r.feed, r.dt, r.run_id, CAST(coalesce(sum(n), 0) AS BIGINT) AS records
               FROM feed_responses r LEFT JOIN recs USING (response_id) GROUP BY ALL)
 SELECT f.workspace, f.feed, f.dt, f.run_id, f.pages, coalesce(p.records, 0) AS records, f.good,
        u.run_id IS NOT NULL AS used, f.first_fetched_at, f.last_fetched_at
@@ -312,7 +312,7 @@ WITH o AS (
   FROM event_history WHERE user_id IS NOT NULL WINDOW w AS ({CHAIN_WINDOW})),
 s AS (SELECT *, CASE WHEN pos = 1 OR (epoch_us(created_at) - epoch_us(prev_at)) / 1e6 > 1800 THEN 1 ELSE 0 END AS start
       FROM o),
-g AS (SELECT *, sum(start) OVER (PARTITION BY user_id ORDER BY pos) AS session_index FROM s),
+g AS (SELECT *, CAST(sum(start) OVER (PARTITION BY user_id ORDER BY pos) AS BIGINT) AS session_index FROM s),
 agg AS (SELECT user_id, session_index, arg_min(id, pos) AS first_event_id, arg_min(created_at, pos) AS start_at,
                count(*) AS n_events, max(pos) AS last_pos FROM g GROUP BY user_id, session_index),
 last_time AS (SELECT user_id, max(created_at) AS last_at FROM event_history WHERE user_id IS NOT NULL GROUP BY 1),
