@@ -110,12 +110,18 @@ def load_increment(spark: SparkSession, store: EventStore, increment: DataFrame,
     inc = increment.withColumn("_day", day)
     accepted, rejected = admit_increment(inc, F.col("_day"), keep=("_day",))
     report = quality.column_contract_report(accepted.withColumnRenamed("_day", "day"), key="day")
-    quality.assert_passed(report, "enforce_column_contract", fatal_checks=quality.CONTRACT_FATAL)
+    # The report has three rows per loaded day, so it is collected once and reused.
+    rows = report.collect()
+    failed = [r.asDict() for r in rows if not r["passed"] and r["check"] in quality.CONTRACT_FATAL]
+    if failed:
+        raise quality.GateFailed("enforce_column_contract", failed)
+    report = spark.createDataFrame(rows, report.schema)
     # Keep the report (repeated ids included) beside the tables, one partition per day.
-    write_partitions(report.withColumn("reported_at", load_time), store.path("reports/column_contract"), "day", days)
-    rows = stamp(accepted, load_time, F.col("_day"))
+    write_partitions(report.withColumn("reported_at", load_time), store.path("reports/column_contract"), "day", days,
+                     present={r["day"] for r in rows})
+    stamped = stamp(accepted, load_time, F.col("_day"))
     write_partitions(rejected.withColumnRenamed("_day", "day"), store.rejected, "day", days)
-    write_partitions(rows, store.event, "event_date", days)
+    write_partitions(stamped, store.event, "event_date", days, present={r["day"] for r in rows})
     return report
 
 

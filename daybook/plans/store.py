@@ -97,13 +97,16 @@ def existing_partitions(spark: SparkSession, path: str, column: str, values: Ite
     return found
 
 
-def write_partitions(df: DataFrame, path: str, column: str, values: Iterable | None = None) -> None:
+def write_partitions(df: DataFrame, path: str, column: str, values: Iterable | None = None,
+                     present: Iterable | None = None) -> None:
     """Replace the ``column`` partitions present in ``df``, and clear ``values`` it lacks.
 
     Writes go through dynamic partition overwrite, so partitions not named are left as
     they are.  ``rebalance`` lets adaptive execution split a large day into several
     tasks instead of one.  Existing partitions listed in ``values`` that receive no rows
     are cleared by overwriting them with an empty file (concurrent small jobs).
+    ``present``, when the caller already knows which partitions ``df`` fills, saves the
+    job that would find out.
     """
     spark = df.sparkSession
     (df.hint("rebalance", column).write.mode("overwrite")
@@ -112,11 +115,15 @@ def write_partitions(df: DataFrame, path: str, column: str, values: Iterable | N
     if values is None:
         return
     wanted = {None if v is None else str(v) for v in values}
-    present = set(existing_partitions(spark, path, column, wanted))
-    if not present:
+    existing = set(existing_partitions(spark, path, column, wanted))
+    if not existing:
         return
-    written = {None if r[0] is None else str(r[0]) for r in df.select(column).distinct().collect()}
-    stale = present - written
+    if present is None:
+        present_rows = [r[0] for r in df.select(column).distinct().collect()]
+    else:
+        present_rows = list(present)
+    written = {None if v is None else str(v) for v in present_rows}
+    stale = existing - written
     if not stale:
         return
     schema = T.StructType([f for f in df.schema.fields if f.name != column])
