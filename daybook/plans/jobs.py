@@ -75,22 +75,26 @@ def increment_of(spark: SparkSession, root: str, day: str) -> DataFrame:
 # --- transform -------------------------------------------------------------------------
 
 def transform_app_events(spark: SparkSession, root: str) -> DataFrame:
+    """Typed app events (15 columns and dt) from each day's defining app fetches; bad records left out."""
     spec = specs(spark, root)[APP_FEED]
     recs = landed_records(spark, root, feeds=[APP_FEED])
     return typed_events(classify_records(recs, spec), spec)
 
 
 def transform_web_events(spark: SparkSession, root: str) -> DataFrame:
+    """Typed web events (15 columns and dt) from each day's defining web fetches; bad records left out."""
     spec = specs(spark, root)[WEB_FEED]
     recs = landed_records(spark, root, feeds=[WEB_FEED])
     return typed_events(classify_records(recs, spec), spec)
 
 
 def union_feeds(spark: SparkSession, root: str) -> DataFrame:
+    """App and web events stacked by name into the 22 event columns plus dt, duplicates kept."""
     return stack_feeds([transform_app_events(spark, root), transform_web_events(spark, root)])
 
 
 def parse_timestamp(spark: SparkSession, root: str) -> DataFrame:
+    """Every record's CREATED_AT with its UTC instant and whether it is readable."""
     parts = []
     for feed in (APP_FEED, WEB_FEED):
         recs = read_table(spark, root, RECORD_TABLES[feed], ["record_id", "response_id", "CREATED_AT"])
@@ -101,6 +105,7 @@ def parse_timestamp(spark: SparkSession, root: str) -> DataFrame:
 
 
 def parse_json_payload(spark: SparkSession, root: str) -> DataFrame:
+    """Every app record's payload status (absent, malformed, mistyped, ok) and its five typed keys."""
     spec = APP_SPEC
     recs = read_table(spark, root, "app_records", ["record_id", "response_id", "EVENT_PROPERTIES"])
     v = parse_payload(F.col("EVENT_PROPERTIES"))
@@ -119,6 +124,7 @@ def parse_json_payload(spark: SparkSession, root: str) -> DataFrame:
 
 
 def normalize_column_names(spark: SparkSession, root: str) -> DataFrame:
+    """Source field and prefixed payload-key names mapped to event columns, with collisions."""
     rows = []
     for feed, table in RECORD_TABLES.items():
         for c in read_table(spark, root, table).columns:
@@ -135,6 +141,7 @@ def normalize_column_names(spark: SparkSession, root: str) -> DataFrame:
 
 
 def process_events(spark: SparkSession, root: str) -> DataFrame:
+    """Write the processed zone and quarantine for every data day; return the processed rows."""
     store = fresh_store(spark, root, "process_events", seed=False)
     days = days_between(FIRST_DAY, LAST_DAY)
     pipeline.process_days(store, landed_records(spark, root), days)
@@ -142,15 +149,18 @@ def process_events(spark: SparkSession, root: str) -> DataFrame:
 
 
 def quarantine_bad_records(spark: SparkSession, root: str) -> DataFrame:
+    """Landed records that cannot become events, with the first reason and the offending text."""
     _, bad = process_records(landed_records(spark, root), specs(spark, root))
     return bad
 
 
 def serialize_events_json(spark: SparkSession, root: str) -> DataFrame:
+    """Each history row encoded back into the service's record JSON."""
     return event_history(spark, root).select("id", "event_source", record_json().alias("record_json"))
 
 
 def discover_payload_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Every leaf key path of the landed payloads per feed: column name, value kind, rows, clashes."""
     recs = landed_records(spark, root)
     payload = F.coalesce(*[F.when(F.col("feed") == f, F.col(s.payload_field)) for f, s in FEED_SPECS.items()])
     prefixes = {f: s.prefix for f, s in FEED_SPECS.items()}
@@ -160,10 +170,12 @@ def discover_payload_keys(spark: SparkSession, root: str) -> DataFrame:
 # --- fetches and the raw zone -----------------------------------------------------------
 
 def source_error_guard(spark: SparkSession, root: str) -> DataFrame:
+    """Fetches that must not land: an error page, or an incomplete page chain."""
     return audit.source_error_guard(fetch_summary(read_responses(spark, root)))
 
 
 def fetch_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Every fetch with its pages, records, goodness and whether it defines its day."""
     responses = read_responses(spark, root)
     per_page = None
     for feed in (APP_FEED, WEB_FEED):
@@ -181,28 +193,33 @@ def good_fetch_records(spark: SparkSession, root: str):
 
 
 def late_arrivals_report(spark: SparkSession, root: str) -> DataFrame:
+    """Records in a day's latest good fetch that its earliest good fetch lacked, with their lag."""
     recs, summary = good_fetch_records(spark, root)
     return audit.late_arrivals(recs, summary)
 
 
 def record_edits(spark: SparkSession, root: str) -> DataFrame:
+    """Field values of a record that changed between its earliest and latest good fetch."""
     recs, summary = good_fetch_records(spark, root)
     return audit.record_edits(recs, summary)
 
 
 def land_raw_feeds(spark: SparkSession, root: str) -> DataFrame:
+    """Land every day's defining fetches as raw envelopes and read all records back."""
     store = fresh_store(spark, root, "land_raw_feeds", seed=False)
     pipeline.land_defining_fetches(spark, root, store)
     return scan_raw(spark, store.raw)
 
 
 def scan_raw_json(spark: SparkSession, root: str, day: str = "2021-05-09") -> DataFrame:
+    """Land the raw zone, then read one day of it with the declared envelope schema."""
     store = fresh_store(spark, root, "scan_raw_json", seed=False)
     pipeline.land_defining_fetches(spark, root, store)
     return scan_raw(spark, store.raw, [day]).drop("dt")
 
 
 def run_date_window(spark: SparkSession, root: str) -> DataFrame:
+    """Each run's data day, UTC window and raw-zone partition key."""
     runs = read_table(spark, root, "run_log", ["run_id", "ds"])
     return runs.select("run_id", "ds", data_day(F.col("ds")).alias("day"),
                        window_start(F.col("ds")).alias("window_start"),
@@ -212,12 +229,14 @@ def run_date_window(spark: SparkSession, root: str) -> DataFrame:
 # --- filters ---------------------------------------------------------------------------
 
 def filter_time_window(spark: SparkSession, root: str, day: str = "2021-04-27") -> DataFrame:
+    """History rows of one UTC day with half-open bounds."""
     start, end = hist.day_bounds(day)
     return (event_history(spark, root).where((F.col("created_at") >= start) & (F.col("created_at") < end))
             .select("id", "created_at", "user_id", "event_source"))
 
 
 def filter_time_window_exclusive(spark: SparkSession, root: str, day: str = "2021-04-27") -> DataFrame:
+    """History rows of one UTC day with both bounds strict (midnight excluded)."""
     start, end = hist.day_bounds(day)
     return (event_history(spark, root).where((F.col("created_at") > start) & (F.col("created_at") < end))
             .select("id", "created_at", "user_id", "event_source"))
@@ -225,6 +244,7 @@ def filter_time_window_exclusive(spark: SparkSession, root: str, day: str = "202
 
 def filter_date_between(spark: SparkSession, root: str, start: str = "2021-04-25",
                         end: str = "2021-04-27") -> DataFrame:
+    """History rows whose UTC calendar day lies in an inclusive range."""
     return (event_history(spark, root).where(hist.date_in_range(start, end))
             .select("id", "created_at", "user_id", "event_source", "event_date"))
 
@@ -232,6 +252,7 @@ def filter_date_between(spark: SparkSession, root: str, start: str = "2021-04-25
 # --- loads -----------------------------------------------------------------------------
 
 def load_staging(spark: SparkSession, root: str, day: str = "2021-05-18") -> DataFrame:
+    """Process one day and overwrite the staging table with it; return the staging table."""
     store = fresh_store(spark, root, "load_staging", seed=False)
     pipeline.process_days(store, landed_records(spark, root, [day]), [day])
     pipeline.stage_day(spark, store, day, allow_empty=False)
@@ -239,6 +260,7 @@ def load_staging(spark: SparkSession, root: str, day: str = "2021-05-18") -> Dat
 
 
 def replace_day(spark: SparkSession, root: str, day: str = FIRST_DAY) -> DataFrame:
+    """Load one day into a copy of the history, replacing its partition; return the event table."""
     store = fresh_store(spark, root, "replace_day")
     pipeline.process_days(store, landed_records(spark, root, [day]), [day])
     pipeline.stage_day(spark, store, day, allow_empty=True)
@@ -319,30 +341,35 @@ def cluster_tables(spark: SparkSession, root: str) -> DataFrame:
 
 
 def rebuild_event_sequence(spark: SparkSession, root: str) -> DataFrame:
+    """Rebuild event_sequence from the history; return it with its rebuild time."""
     store = fresh_store(spark, root, "rebuild_event_sequence")
     pipeline.rebuild_sequence(spark, store, load_time_literal())
     return read_sequence(spark, store)
 
 
 def run_daily(spark: SparkSession, root: str, run_id: int = 2021050201) -> DataFrame:
+    """Run one scheduled run end to end on a copy of the history; return event_sequence."""
     store = fresh_store(spark, root, "run_daily")
     pipeline.run_daily(spark, root, store, run_id)
     return read_sequence(spark, store).select(*SEQUENCE_NAMES)
 
 
 def backfill(spark: SparkSession, root: str) -> DataFrame:
+    """Load every May day in one job on a copy of the history; return the event table."""
     store = fresh_store(spark, root, "backfill")
     pipeline.backfill(spark, root, store, FIRST_DAY, LAST_DAY)
     return read_event(spark, store)
 
 
 def backfill_event_sequence(spark: SparkSession, root: str) -> DataFrame:
+    """Backfill May, rebuild the sequence once, and return event_sequence."""
     store = fresh_store(spark, root, "backfill_event_sequence")
     pipeline.backfill(spark, root, store, FIRST_DAY, LAST_DAY)
     return read_sequence(spark, store).select(*SEQUENCE_NAMES)
 
 
 def replay_run_log(spark: SparkSession, root: str) -> DataFrame:
+    """Run every logged run in start order on a copy of the history; return the event table."""
     store = fresh_store(spark, root, "replay_run_log")
     pipeline.replay_run_log(spark, root, store)
     return read_event(spark, store)
@@ -369,6 +396,7 @@ def refresh_sequence_for_day(spark: SparkSession, root: str, day: str = FIRST_DA
 
 
 def replace_day_diff(spark: SparkSession, root: str, day: str = FIRST_DAY) -> DataFrame:
+    """Per id, what replacing a day changes: added, removed, same or changed."""
     old = event_history(spark, root).where(F.col("event_date") == F.lit(day).cast("date"))
     new, _ = hist.admit_increment(increment_of(spark, root, day), day)
     return hist.replace_day_diff(old, new)
@@ -388,11 +416,13 @@ def run_sql_steps(spark: SparkSession, root: str, ds: str = "2021-05-02") -> Dat
 # --- gates -----------------------------------------------------------------------------
 
 def count_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Row counts of the feed and history tables."""
     names = ["app_records", "web_records", "feed_responses", "event_history"]
     return quality.count_rows({n: read_table(spark, root, n) for n in names})
 
 
 def check_tables_nonempty(spark: SparkSession, root: str, day: str = "2021-05-26") -> DataFrame:
+    """Emptiness gate report for the input tables and one day's staged app and web slices."""
     inc = increment_of(spark, root, day)
     subjects = {n: read_table(spark, root, n) for n in ["app_records", "web_records", "event_history"]}
     subjects[f"app {day}"] = inc.where(F.col("event_source") == "APP")
@@ -401,25 +431,30 @@ def check_tables_nonempty(spark: SparkSession, root: str, day: str = "2021-05-26
 
 
 def check_query_returns_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Gate report for a caller's query, computed without fetching its rows."""
     event_history(spark, root).createOrReplaceTempView("event")
     return quality.query_returns_rows(
         spark, "SELECT id FROM event WHERE event_date = CAST(:day AS DATE)", {"day": FIRST_DAY})
 
 
 def check_increment_loaded(spark: SparkSession, root: str, day: str = FIRST_DAY) -> DataFrame:
+    """Whether any / all of one day's staged ids are already in the history."""
     return quality.increment_loaded_report(event_history(spark, root), increment_of(spark, root, day))
 
 
 def enforce_column_contract(spark: SparkSession, root: str) -> DataFrame:
+    """Per processed day: NULL ids, over-long strings and repeated ids."""
     events, _ = process_records(landed_records(spark, root), specs(spark, root))
     return quality.column_contract_report(events, "dt")
 
 
 def semi_join_increment(spark: SparkSession, root: str, day: str = FIRST_DAY) -> DataFrame:
+    """History ids that occur in one day's increment, history repeats kept."""
     return hist.semi_join_increment(event_history(spark, root), increment_of(spark, root, day))
 
 
 def quality_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per May day, every check a load depends on, before anything is written."""
     recs = landed_records(spark, root)
     sp = specs(spark, root)
     flagged = None
@@ -432,6 +467,7 @@ def quality_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def duplicate_event_ids(spark: SparkSession, root: str) -> DataFrame:
+    """Ids on several history rows: row count, distinct versions and insert times."""
     ev = event_history(spark, root)
     version = F.struct(*[F.col(c) for c in EVENT_NAMES])
     agg = ev.groupBy("id").agg(F.count(F.lit(1)).alias("n_rows"), F.countDistinct(version).alias("n_versions"),
@@ -443,18 +479,22 @@ def duplicate_event_ids(spark: SparkSession, root: str) -> DataFrame:
 # --- chains ----------------------------------------------------------------------------
 
 def event_sequence(spark: SparkSession, root: str) -> DataFrame:
+    """Previous and next event id of every identified history row (the flagship query)."""
     return chain_event_sequence(event_history(spark, root))
 
 
 def lag_previous_event(spark: SparkSession, root: str) -> DataFrame:
+    """Previous event id of every identified history row."""
     return chain_lag(event_history(spark, root))
 
 
 def lead_next_event(spark: SparkSession, root: str) -> DataFrame:
+    """Next event id of every identified history row."""
     return chain_lead(event_history(spark, root))
 
 
 def event_position(spark: SparkSession, root: str) -> DataFrame:
+    """Position of every identified history row in its user's chain, and the chain length."""
     return chain_event_position(event_history(spark, root))
 
 
@@ -467,6 +507,7 @@ def chain_positions_from_links(spark: SparkSession, root: str) -> DataFrame:
 
 
 def device_user_components(spark: SparkSession, root: str) -> DataFrame:
+    """Users grouped by shared devices, with each group's anonymous events."""
     from daybook.session import shared_dir
     shared_dir(spark)
     return components_of(event_history(spark, root))
@@ -475,18 +516,22 @@ def device_user_components(spark: SparkSession, root: str) -> DataFrame:
 # --- reports ---------------------------------------------------------------------------
 
 def daily_event_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Rows, distinct ids and identified rows per day, feed and event type."""
     return analytics.daily_event_counts(event_history(spark, root))
 
 
 def daily_active_users(spark: SparkSession, root: str) -> DataFrame:
+    """Exact distinct users per day for APP, WEB and ALL."""
     return analytics.daily_active_users(event_history(spark, root))
 
 
 def approx_daily_active_users(spark: SparkSession, root: str) -> DataFrame:
+    """HyperLogLog estimate of distinct users per day and scope."""
     return analytics.approx_daily_active_users(event_history(spark, root))
 
 
 def top_page_paths(spark: SparkSession, root: str) -> DataFrame:
+    """The five most viewed web paths of each day."""
     return analytics.top_page_paths(event_history(spark, root))
 
 
@@ -498,34 +543,42 @@ def approx_top_page_paths(spark: SparkSession, root: str) -> DataFrame:
 
 
 def top_users(spark: SparkSession, root: str) -> DataFrame:
+    """The ten users with most rows and their share of identified rows."""
     return analytics.top_users(event_history(spark, root))
 
 
 def user_first_last_seen(spark: SparkSession, root: str) -> DataFrame:
+    """Per user: chain ends, first and last time, rows and active days."""
     return analytics.user_first_last_seen(event_history(spark, root))
 
 
 def app_session_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per user and app session: rows, first/last time, duration and screens."""
     return analytics.app_session_summary(event_history(spark, root))
 
 
 def next_event_transitions(spark: SparkSession, root: str) -> DataFrame:
+    """How often each (feed, type) is followed by each other (feed, type) in user chains."""
     return analytics.next_event_transitions(event_history(spark, root))
 
 
 def cross_feed_handoffs(spark: SparkSession, root: str) -> DataFrame:
+    """Per user, consecutive app-to-web and web-to-app switches."""
     return analytics.cross_feed_handoffs(event_history(spark, root))
 
 
 def time_to_next_event(spark: SparkSession, root: str) -> DataFrame:
+    """Per (feed, type): pairs, zero gaps, mean and max seconds to the user's next event."""
     return analytics.time_to_next_event(event_history(spark, root))
 
 
 def approx_gap_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Per (feed, type): approximate median, p90 and p99 of the gap to the next event."""
     return analytics.approx_gap_quantiles(event_history(spark, root))
 
 
 def next_event_type_model(spark: SparkSession, root: str, split_day: str = "2021-04-29") -> DataFrame:
+    """Predicted next event type for pairs on or after the split day, trained before it."""
     return fit_next_type(event_history(spark, root), split_day).select("event_id", "user_id", "predicted_type")
 
 
