@@ -122,3 +122,20 @@ def test_contract_report_is_kept(spark):
     load(spark, store, [("n1", ts(D1, 2), "u1"), ("n1", ts(D1, 3), "u1")], D1)
     rep = {r["check"]: r["observed"] for r in spark.read.parquet(store.path("reports/column_contract")).collect()}
     assert rep == {"null_id": 0, "too_long": 0, "repeated_id": 1}
+
+
+def test_day_order_does_not_matter(spark, data_dir):
+    from daybook.plans import jobs
+    root = f"{data_dir}/sf0.001"
+    days = ["2021-05-03", "2021-05-01", "2021-05-02"]
+    one_by_one = EventStore(new_work_dir(spark, "order"))
+    seed_event_table(one_by_one, jobs.event_history(spark, root))
+    for day in days:
+        pipeline.load_increment(spark, one_by_one, jobs.increment_of(spark, root, day), [day],
+                                load_time_literal(), fixed_day=day)
+    together = EventStore(new_work_dir(spark, "together"))
+    seed_event_table(together, jobs.event_history(spark, root))
+    pipeline.backfill(spark, root, together, "2021-05-01", "2021-05-03", rebuild=False)
+    a = read_event(spark, one_by_one).drop("insert_dtime")
+    b = read_event(spark, together).drop("insert_dtime")
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
