@@ -433,7 +433,42 @@ WHERE dt = DATE '2021-05-01'
 UNION ALL
 SELECT {_EVENT_COLUMNS}, event_date FROM event_history"""
 
+def sequence_over(table_sql: str) -> str:
+    """event_sequence over the rows of another statement."""
+    return f"""
+SELECT id AS event_id, user_id,
+       lag(id) OVER (w) AS event_previous_id, lead(id) OVER (w) AS event_next_id
+FROM ({table_sql}) WHERE user_id IS NOT NULL
+WINDOW w AS ({CHAIN_WINDOW})"""
+
+
+BACKFILL_EVENT_SEQUENCE = sequence_over(BACKFILL_ROWS)
+REFRESH_SEQUENCE_FOR_DAY = sequence_over(REPLACE_DAY_ROWS)
+
+# Records of the pages fetched by one run (the scheduled run of 2021-05-02).
+RUN_RECORDS = LANDED_RECORDS[:LANDED_RECORDS.index("pages AS (")] + """pages AS (
+  SELECT response_id, workspace, feed, dt FROM feed_responses WHERE run_id = 2021050201)
+""" + LANDED_RECORDS[LANDED_RECORDS.index("SELECT p.workspace"):]
+RUN_EVENTS = _strip((_HERE / "process_events.sql").read_text()).format(landed_records=RUN_RECORDS)
+RUN_DAILY = sequence_over(f"""
+SELECT {_EVENT_COLUMNS} FROM ({RUN_EVENTS}) WHERE dt = DATE '2021-05-01' AND {_ADMITTED}
+UNION ALL
+SELECT {_EVENT_COLUMNS} FROM event_history WHERE event_date IS NULL OR event_date <> DATE '2021-05-01'""")
+
+DEDUP_EVENT_HISTORY = """
+SELECT * FROM event_history
+QUALIFY row_number() OVER (PARTITION BY id ORDER BY insert_dtime DESC, created_at DESC NULLS LAST) = 1"""
+
+UPSERT_INCREMENT_ROWS = f"""
+WITH inc AS (SELECT * FROM ({PROCESS_EVENTS}) WHERE dt = DATE '2021-05-01' AND {_ADMITTED}),
+win AS (SELECT * FROM inc QUALIFY row_number() OVER (PARTITION BY id ORDER BY created_at DESC) = 1)
+SELECT {_EVENT_COLUMNS}, CAST(created_at AS DATE) AS event_date FROM win
+UNION ALL
+SELECT {_EVENT_COLUMNS}, event_date FROM event_history WHERE id NOT IN (SELECT id FROM win)"""
+
 WITHOUT_LOAD_TIME = {
+    "rebuild_event_sequence": EVENT_SEQUENCE,
+    "upsert_increment": UPSERT_INCREMENT_ROWS,
     "replace_day": REPLACE_DAY_ROWS,
     "backfill": BACKFILL_ROWS,
     "catch_up_stream": BACKFILL_ROWS,
@@ -489,4 +524,8 @@ def all_sql() -> dict[str, str]:
         "record_edits": RECORD_EDITS,
         "chain_positions_from_links": CHAIN_POSITIONS_FROM_LINKS,
         "normalize_column_names": NORMALIZE_COLUMN_NAMES,
+        "backfill_event_sequence": BACKFILL_EVENT_SEQUENCE,
+        "refresh_sequence_for_day": REFRESH_SEQUENCE_FOR_DAY,
+        "run_daily": RUN_DAILY,
+        "dedup_event_history": DEDUP_EVENT_HISTORY,
     }
