@@ -51,13 +51,23 @@ def approx_daily_active_users(event: DataFrame, rsd: float = 0.01) -> DataFrame:
     return out.select("event_date", "scope", F.col("n").cast("double").alias("users_estimate"))
 
 
-def top_page_paths(event: DataFrame, k: int = 5) -> DataFrame:
-    """The ``k`` most viewed web paths of each day (views desc, then path)."""
+def top_page_paths(event: DataFrame, k: int = 5, buckets: int = 64) -> DataFrame:
+    """The ``k`` most viewed web paths of each day (views desc, then path).
+
+    Ranking is two-phase so no window holds all distinct paths of a day: first the top
+    ``k`` per (day, hash bucket of the path), then the top ``k`` among those at most
+    ``k * buckets`` candidates per day.  Exact, since every path lives in one bucket.
+    """
     views = (event.where((F.col("event_source") == "WEB") & F.col("event_date").isNotNull()
                          & F.col("meta_page_path").isNotNull())
              .groupBy("event_date", "meta_page_path").agg(F.count(F.lit(1)).alias("views")))
-    w = Window.partitionBy("event_date").orderBy(F.col("views").desc(), F.col("meta_page_path").asc())
-    return (views.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+    order = [F.col("views").desc(), F.col("meta_page_path").asc()]
+    bucket = F.pmod(F.xxhash64("meta_page_path"), F.lit(buckets))
+    local = (views.withColumn("_b", bucket)
+             .withColumn("_r", F.row_number().over(Window.partitionBy("event_date", "_b").orderBy(*order)))
+             .where(F.col("_r") <= k).drop("_b", "_r"))
+    w = Window.partitionBy("event_date").orderBy(*order)
+    return (local.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
             .select("event_date", F.col("rank").cast("int"), "meta_page_path", "views"))
 
 
