@@ -75,7 +75,8 @@ def sequence_stream(spark: SparkSession, source: str, schema: T.StructType, chec
         prior = read_slot((batch_id - 1) % 2).where(F.col("batch_id") == batch_id - 1).drop("batch_id") \
             if batch_id > 0 else spark.createDataFrame([], state_schema).drop("batch_id")
         new_state = relink(prior, batch).withColumn("batch_id", F.lit(batch_id).cast("long"))
-        new_state.checkpoint().write.mode("overwrite").parquet(f"{slots}/slot={batch_id % 2}")
+        # Reads one slot and writes the other, so no read of the written path is pending.
+        new_state.write.mode("overwrite").parquet(f"{slots}/slot={batch_id % 2}")
 
     reader = spark.readStream.schema(schema)
     if max_files:
