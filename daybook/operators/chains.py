@@ -40,7 +40,8 @@ def _order_key(carry: Sequence[str]) -> Column:
 
 
 def link_chains(events: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
-    """Rows with non-NULL ``user_id``, plus chain links.
+    """Rows with non-NULL ``user_id`` (columns id, user_id, created_at and ``carry``),
+    plus chain links.
 
     Adds ``position`` (1-based), ``chain_length``, and for ``id``, ``created_at`` and every
     carried column ``c``: ``prev_c`` and ``next_c`` (the neighbouring rows' values, NULL at
@@ -48,12 +49,19 @@ def link_chains(events: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """
     carry = [c for c in carry if c not in ("id", "created_at", "user_id")]
     linked_cols = ["id", "created_at", *carry]
-    rows = events.where(F.col("user_id").isNotNull())
+    # Exactly these columns, so both branches below need the same range shuffle output
+    # (and adaptive execution reuses it rather than sampling bounds twice).
+    rows = events.where(F.col("user_id").isNotNull()).select("id", "user_id", "created_at", *carry)
     segmented = (rows.repartitionByRange(F.col("user_id").asc(), *_order(carry))
                  .withColumn("_seg", F.spark_partition_id()))
-    if segmented.sparkSession.conf.get("spark.sql.exchange.reuse", "true") != "true":
-        # Both branches below must see one range shuffle; without exchange reuse the
-        # bounds could be sampled twice, so pin the segments in the shared folder.
+    conf = segmented.sparkSession.conf
+    if (conf.get("spark.sql.exchange.reuse", "true") != "true"
+            or conf.get("spark.sql.adaptive.enabled", "true") != "true"):
+        # Both branches below must see one range shuffle: adaptive execution reuses the
+        # shuffle stage, but the static planner would sample range bounds twice, so the
+        # segments are pinned in the shared folder first.
+        from daybook.session import shared_dir
+        shared_dir(segmented.sparkSession)
         segmented = segmented.checkpoint()
 
     w = Window.partitionBy("user_id", "_seg").orderBy(*_order(carry))
@@ -113,13 +121,3 @@ def event_position(events: DataFrame) -> DataFrame:
     """Each identified event's 1-based place in its user's chain and the chain length."""
     linked = link_chains(events.select("id", "user_id", "created_at"))
     return linked.select(F.col("id").alias("event_id"), "user_id", "position", "chain_length")
-
-
-def chain_pairs(events: DataFrame, carry: Sequence[str]) -> DataFrame:
-    """Consecutive pairs of each chain: every row that has a next row, with both sides.
-
-    Columns are the carried columns of the first row, ``id``, ``user_id``, ``created_at``
-    and ``next_<c>`` for ``id`` and every carried column.
-    """
-    linked = link_chains(events, carry)
-    return linked.where(F.col("position") < F.col("chain_length"))

@@ -28,3 +28,18 @@ def test_daily_reports_read_few_columns(spark, data_dir):
     from daybook.operators.analytics import daily_active_users
     p = plan(daily_active_users(jobs.event_history(spark, f"{data_dir}/sf0.01")))
     assert "ReadSchema: struct<user_id:string,event_source:string,event_date:date>" in p
+
+
+def test_chain_segments_come_from_one_range_shuffle(spark, data_dir):
+    df = event_sequence(jobs.event_history(spark, f"{data_dir}/sf0.01"))
+    df.collect()
+    executed = df._jdf.queryExecution().executedPlan().toString()
+    assert "ReusedExchange" in executed
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        static = event_sequence(jobs.event_history(spark, f"{data_dir}/sf0.01"))
+        p = static._jdf.queryExecution().executedPlan().toString()
+        # the segments were materialized once, so the final plan samples no range bounds
+        assert p.count("Exchange rangepartitioning") == 0
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
