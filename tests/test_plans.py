@@ -41,5 +41,8 @@ def test_chain_segments_come_from_one_range_shuffle(spark, data_dir):
         p = static._jdf.queryExecution().executedPlan().toString()
         # the segments were materialized once, so the final plan samples no range bounds
         assert p.count("Exchange rangepartitioning") == 0
+        from daybook.sql import oracles
+        from tests.compare import compare, duck
+        assert compare(static, duck(f"{data_dir}/sf0.01"), oracles.EVENT_SEQUENCE) == ""
     finally:
         spark.conf.unset("spark.sql.adaptive.enabled")
