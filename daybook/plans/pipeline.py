@@ -36,7 +36,8 @@ def land_fetches(spark: SparkSession, root: str, store: EventStore, fetches: Dat
                  responses: DataFrame) -> None:
     """Write the envelopes of the given (good) fetches, replacing their raw partitions."""
     pages = responses.join(fetches.select(*FETCH_KEY), FETCH_KEY, "left_semi")
-    records = records_of_fetches(spark, root, fetches, responses, FEEDS)
+    records = records_of_fetches(spark, root, fetches, responses, FEEDS,
+                                 pages=pages.select("response_id", *FETCH_KEY))
     write_envelopes(envelopes(pages, records), store.raw)
 
 

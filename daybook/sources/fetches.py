@@ -73,16 +73,23 @@ def defining_fetches(summary: DataFrame) -> DataFrame:
             .agg(F.max_by("run_id", F.struct("first_page_fetched_at", "run_id")).alias("run_id")))
 
 
+def fetch_pages(responses: DataFrame, fetches: DataFrame) -> DataFrame:
+    """Pages (response ids with their fetch key) of the given fetches."""
+    return (responses.select("response_id", *FETCH_KEY)
+            .join(fetches.select(*FETCH_KEY), FETCH_KEY, "left_semi"))
+
+
 def records_of_fetches(spark: SparkSession, root: str, fetches: DataFrame,
-                       responses: DataFrame, feeds: Sequence[str] = (APP_FEED, WEB_FEED)) -> DataFrame:
+                       responses: DataFrame, feeds: Sequence[str] = (APP_FEED, WEB_FEED),
+                       pages: DataFrame | None = None) -> DataFrame:
     """All record rows carried by the pages of the given fetches, repeats kept.
 
     ``fetches`` holds fetch keys; the result adds workspace, dt and run_id to each record.
+    ``pages`` may pass the fetches' pages when the caller already has them.
     The page table is joined first, so the large record tables meet only the page ids of
     the chosen fetches; Spark turns that into a broadcast or a runtime filter when small.
     """
-    pages = (responses.select("response_id", *FETCH_KEY)
-             .join(fetches.select(*FETCH_KEY), FETCH_KEY, "left_semi"))
+    pages = pages if pages is not None else fetch_pages(responses, fetches)
     parts = []
     for feed in feeds:
         recs = read_records(spark, root, feed)
