@@ -52,3 +52,36 @@ def test_http_transport_follows_continuation_tokens(monkeypatch):
     assert [p["records"] for p in t.pages("App events", "2021-05-01")] == [[{"id": "r1"}], [{"id": "r2"}], []]
     answers["t1"] = {"error": {"type": "INVALID"}, "records": []}
     assert len(list(t.pages("App events", "2021-05-01"))) == 2
+
+
+def test_http_transport_retries_then_gives_up(monkeypatch):
+    import daybook.sources.feed_api as api
+    calls = {"n": 0}
+
+    class Answer:
+        def __init__(self, body):
+            self.body = body
+
+        def __enter__(self):
+            return self
+
+        def __exit__(self, *exc):
+            return False
+
+        def read(self):
+            return self.body
+
+    def flaky(req, timeout):
+        calls["n"] += 1
+        if calls["n"] < 3:
+            raise OSError("connection reset")
+        return Answer(b'{"records": [], "offset": null}')
+
+    monkeypatch.setattr("urllib.request.urlopen", flaky)
+    monkeypatch.setattr(api.time, "sleep", lambda s: None)
+    t = HttpTransport("https://service.invalid", token_env=None, retries=3)
+    assert list(t.pages("Web events", "2021-05-01")) == [{"records": [], "offset": None}]
+    assert calls["n"] == 3
+    calls["n"] = -10
+    with pytest.raises(OSError):
+        list(HttpTransport("https://service.invalid", token_env=None, retries=1).pages("Web events", "2021-05-01"))
