@@ -106,25 +106,34 @@ def column_contract_report(rows: DataFrame, key: str = "dt") -> DataFrame:
 CONTRACT_FATAL = ("null_id", "too_long")
 
 
-def day_quality_report(landed: DataFrame, processed: DataFrame, days: list[str]) -> DataFrame:
-    """Per data day and check: staged_rows, bad_records, null_id, too_long, out_of_day,
-    repeated_id.  ``landed`` holds every landed record with ``dt`` and a ``bad`` flag."""
-    spark = processed.sparkSession
-    day_frame = spark.createDataFrame([(d,) for d in days], "d string").select(F.col("d").cast("date").alias("dt"))
+def quality_report_one_pass(classified: DataFrame, days: list[str]) -> DataFrame:
+    """Per data day and check: staged_rows (passes when > 0), bad_records, null_id,
+    too_long, out_of_day and repeated_id (pass when 0), from one pass over classified
+    records (``classify_all``).
+
+    Counts are first reduced per (dt, id) and then per dt, both combining map-side, so
+    the payloads are parsed once and a frequent id is reduced before any shuffle.
+    """
+    spark = classified.sparkSession
+    good = F.col("reason").isNull()
     start = F.col("dt").cast("timestamp_ntz")
     end = F.timestamp_add("DAY", F.lit(1), start)
     out_of_day = F.col("created_at").isNull() | (F.col("created_at") < start) | (F.col("created_at") >= end)
-    per_row = processed.groupBy("dt").agg(
-        F.count(F.lit(1)).alias("staged_rows"),
-        F.count_if(F.col("id").isNull()).alias("null_id"),
-        F.count_if(longest_string() > MAX_STRING_LENGTH).alias("too_long"),
-        F.count_if(out_of_day).alias("out_of_day"))
-    repeated = (processed.where(F.col("id").isNotNull()).groupBy("dt", "id").agg(F.count(F.lit(1)).alias("_n"))
-                .groupBy("dt").agg(F.count_if(F.col("_n") > 1).alias("repeated_id")))
-    bad = landed.where("bad").groupBy("dt").agg(F.count(F.lit(1)).alias("bad_records"))
-    joined = (day_frame.join(per_row, "dt", "left").join(repeated, "dt", "left").join(bad, "dt", "left")
-              .fillna(0, ["staged_rows", "null_id", "too_long", "out_of_day", "repeated_id", "bad_records"]))
+    per_id = classified.groupBy("dt", "id").agg(
+        F.count_if(good).alias("_good"),
+        F.count_if(~good).alias("_bad"),
+        F.count_if(good & (longest_string() > MAX_STRING_LENGTH)).alias("_long"),
+        F.count_if(good & out_of_day).alias("_out"))
+    per_day = per_id.groupBy("dt").agg(
+        F.sum("_good").alias("staged_rows"),
+        F.sum("_bad").alias("bad_records"),
+        F.sum(F.when(F.col("id").isNull(), F.col("_good")).otherwise(0)).alias("null_id"),
+        F.sum("_long").alias("too_long"),
+        F.sum("_out").alias("out_of_day"),
+        F.count_if(F.col("id").isNotNull() & (F.col("_good") > 1)).alias("repeated_id"))
+    day_frame = spark.createDataFrame([(d,) for d in days], "d string").select(F.col("d").cast("date").alias("dt"))
     names = ["staged_rows", "bad_records", "null_id", "too_long", "out_of_day", "repeated_id"]
+    joined = day_frame.join(per_day, "dt", "left").fillna(0, names)
     rep = _check_rows(joined, "dt", dict.fromkeys(names, 1))
     return rep.withColumn("passed", F.when(F.col("check") == "staged_rows", F.col("observed") > 0)
                           .otherwise(F.col("observed") == 0))

@@ -455,15 +455,9 @@ def semi_join_increment(spark: SparkSession, root: str, day: str = FIRST_DAY) ->
 
 def quality_report(spark: SparkSession, root: str) -> DataFrame:
     """Per May day, every check a load depends on, before anything is written."""
-    recs = landed_records(spark, root)
-    sp = specs(spark, root)
-    flagged = None
-    for feed, spec in sp.items():
-        c = classify_records(recs.where(F.col("feed") == feed), spec).select(
-            "dt", F.col("_reason").isNotNull().alias("bad"))
-        flagged = c if flagged is None else flagged.unionByName(c)
-    events, _ = process_records(recs, sp)
-    return quality.day_quality_report(flagged, events, days_between(FIRST_DAY, LAST_DAY))
+    from daybook.operators.transform import classify_all
+    classified = classify_all(landed_records(spark, root), specs(spark, root))
+    return quality.quality_report_one_pass(classified, days_between(FIRST_DAY, LAST_DAY))
 
 
 def duplicate_event_ids(spark: SparkSession, root: str) -> DataFrame:
