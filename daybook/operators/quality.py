@@ -93,14 +93,18 @@ def _check_rows(df: DataFrame, key: str, checks: dict) -> DataFrame:
 
 
 def column_contract_report(rows: DataFrame, key: str = "dt") -> DataFrame:
-    """Per ``key`` value: null_id, too_long and repeated_id counts (passed when 0)."""
-    per_row = rows.groupBy(key).agg(
-        F.count_if(F.col("id").isNull()).alias("null_id"),
-        F.count_if(longest_string() > MAX_STRING_LENGTH).alias("too_long"))
-    repeated = (rows.where(F.col("id").isNotNull()).groupBy(key, "id").agg(F.count(F.lit(1)).alias("_n"))
-                .groupBy(key).agg(F.count_if(F.col("_n") > 1).alias("repeated_id")))
-    joined = per_row.join(repeated, key, "left").fillna(0, ["repeated_id"])
-    return _check_rows(joined, key, {"null_id": 1, "too_long": 1, "repeated_id": 1})
+    """Per ``key`` value: null_id, too_long and repeated_id counts (passed when 0).
+
+    One pass: rows are reduced per (key, id), then per key, both combining map-side.
+    """
+    per_id = rows.groupBy(key, "id").agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.count_if(longest_string() > MAX_STRING_LENGTH).alias("_long"))
+    per_key = per_id.groupBy(key).agg(
+        F.sum(F.when(F.col("id").isNull(), F.col("_n")).otherwise(0)).alias("null_id"),
+        F.sum("_long").alias("too_long"),
+        F.count_if(F.col("id").isNotNull() & (F.col("_n") > 1)).alias("repeated_id"))
+    return _check_rows(per_key, key, {"null_id": 1, "too_long": 1, "repeated_id": 1})
 
 
 CONTRACT_FATAL = ("null_id", "too_long")
