@@ -20,10 +20,18 @@ def seconds_between(start: Column, end: Column) -> Column:
 
 
 def daily_event_counts(event: DataFrame) -> DataFrame:
-    return event.groupBy("event_date", "event_source", "event_type").agg(
-        F.count(F.lit(1)).alias("events"),
-        F.countDistinct("id").alias("distinct_ids"),
-        F.count("user_id").alias("identified"))
+    """Rows, distinct ids and identified rows per (event_date, event_source, event_type).
+
+    Two-level aggregation (per group and id, then per group) instead of a distinct count
+    next to plain counts, so rows are not duplicated and both levels combine map-side.
+    """
+    keys = ["event_date", "event_source", "event_type"]
+    per_id = event.groupBy(*keys, "id").agg(
+        F.count(F.lit(1)).alias("_n"), F.count("user_id").alias("_u"))
+    return per_id.groupBy(*keys).agg(
+        F.sum("_n").cast("long").alias("events"),
+        F.count("id").alias("distinct_ids"),
+        F.sum("_u").cast("long").alias("identified"))
 
 
 def _per_scope(event: DataFrame, count_distinct) -> DataFrame:
