@@ -12,9 +12,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from daybook.llm.words import bind, window_hashes
 from daybook.session import new_work_dir
 
-WINDOW = 8
+DOUBLINGS = 3
+WINDOW = 2**DOUBLINGS
 MAX_BROADCAST_WINDOWS = 1_000_000
 NUMBER = r"\p{N}+(?:[.,]\p{N}+)*"
 UNITS = "km|cm|mm|m|kg|g|mg|lb|oz|l|ml|mph|kmh|s|sec|min|h|hours?|minutes?|seconds?|days?|weeks?|months?|years?|miles?|dollars?|euros?|cents?|percent"
@@ -36,44 +38,43 @@ def tokens(text: Column) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(TOKEN), F.lit(0))
 
 
-def windows(table: DataFrame, id_col: str, window: int) -> DataFrame:
+def windows(table: DataFrame, id_col: str) -> DataFrame:
     """(id, place, h) of every template window of a table with a ``text`` column."""
-    t = F.col("template")
-    hashes = F.transform(F.sequence(F.lit(1), F.size(t) - window + 1), lambda i: F.xxhash64(F.slice(t, i, window)))
-    return (table.select(F.col(id_col).alias("id"), template(F.coalesce("text", F.lit(""))).alias("template"))
-            .where(F.size("template") >= window).select("id", F.posexplode(hashes).alias("place", "h")))
+    hashes = bind(template(F.coalesce("text", F.lit(""))), lambda t: window_hashes(t, DOUBLINGS))
+    # The outer form keeps the optimizer from computing the hashes again to filter empty ones.
+    return table.select(F.col(id_col).alias("id"), F.posexplode_outer(hashes).alias("place", "h"))
 
 
-def find_leaks(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, min_tokens: int = 13) -> DataFrame:
+def find_leaks(docs: DataFrame, benchmark: DataFrame, min_tokens: int = 13) -> DataFrame:
     """One row per document and benchmark item found in it: doc_id, item_id, start (token in
     the document), n_tokens (matched length), coverage (of the item) and n_changed (values
     that differ from the item's).
 
     A passage counts from ``min_tokens`` tokens on, or when it covers a whole shorter item.
-    Items with fewer than ``window`` tokens and NULL texts match nothing.  Repeated rows
+    Items with fewer than ``WINDOW`` tokens and NULL texts match nothing.  Repeated rows
     give one result per document and item.
     """
     spark = docs.sparkSession
     work = new_work_dir(spark, "leaks")
-    windows(benchmark.dropDuplicates(["item_id"]), "item_id", window).write.parquet(f"{work}/items")
+    windows(benchmark.dropDuplicates(["item_id"]), "item_id").write.parquet(f"{work}/items")
     items = spark.read.parquet(f"{work}/items")
-    size = items.groupBy("id").agg((F.max("place") + window).alias("item_tokens"))
+    size = items.groupBy("id").agg((F.max("place") + WINDOW).alias("item_tokens"))
     wanted = items.select(F.col("id").alias("item_id"), F.col("place").alias("item_place"), "h")
     if wanted.count() <= MAX_BROADCAST_WINDOWS:
         wanted = F.broadcast(wanted)
-    runs = (windows(docs, "doc_id", window).join(wanted, "h")
+    runs = (windows(docs, "doc_id").join(wanted, "h")
             .groupBy("id", "item_id", (F.col("place") - F.col("item_place")).alias("shift"))
             .agg(F.countDistinct("place").alias("n"), F.min("place").alias("first"), F.max("place").alias("last"))
             .join(size.withColumnRenamed("id", "item_id"), "item_id")
-            .where(F.col("n") + window - 1 >= F.least(F.lit(min_tokens), "item_tokens")))
+            .where(F.col("n") + WINDOW - 1 >= F.least(F.lit(min_tokens), "item_tokens")))
     runs.write.parquet(f"{work}/runs")
     runs = spark.read.parquet(f"{work}/runs")
-    return _consistent(runs, docs, benchmark, window)
+    return _consistent(runs, docs, benchmark)
 
 
-def _consistent(runs: DataFrame, docs: DataFrame, benchmark: DataFrame, window: int) -> DataFrame:
+def _consistent(runs: DataFrame, docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Keep passages in which each replaced value of the item maps to one value of the document."""
-    length = F.col("last") - F.col("first") + window
+    length = F.col("last") - F.col("first") + WINDOW
     texts = lambda table, key, name: table.select(key, F.coalesce("text", F.lit("")).alias(name))
     matched = (runs.withColumnRenamed("id", "doc_id").join(texts(docs, "doc_id", "doc_text"), "doc_id")
                .join(texts(benchmark.dropDuplicates(["item_id"]), "item_id", "item_text"), "item_id"))

@@ -15,7 +15,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from daybook.llm.words import SPACES, count_of, split_words
+from daybook.llm.words import SPACES, bind, count_of, split_words
 
 SYMBOLS = "#*$%&|<>"
 SEPARATORS = "|>»•·"
@@ -38,7 +38,7 @@ def line_passes(line: Column) -> Column:
     return ~((marked & (crowded | navigation)) | broken_off | boilerplate) | (F.btrim(line, F.lit(SPACES)) == "")
 
 
-def window_hashes(words: Column) -> Column:
+def triple_hashes(words: Column) -> Column:
     """A hash for every window of three words."""
     pairs = F.zip_with(words, F.slice(words, 2, MANY), lambda a, b: F.xxhash64(a, b))
     triples = F.zip_with(pairs, F.slice(words, 3, MANY), lambda a, b: F.xxhash64(a, b))
@@ -52,6 +52,10 @@ def repeated_words(hashes: Column) -> Column:
     numbers puts equal windows side by side (about 60 - log2(n) hash bits are left, enough
     to tell the windows of one text apart).
     """
+    return bind(hashes, _covered_words)
+
+
+def _covered_words(hashes: Column) -> Column:
     n = F.size(hashes)
     packed = F.sort_array(F.transform(hashes, lambda h, i: F.shiftright(h, 2) - F.pmod(F.shiftright(h, 2), n) + i))
 
@@ -64,10 +68,7 @@ def repeated_words(hashes: Column) -> Column:
         places = F.array_distinct(F.transform(equal, lambda x: F.pmod(x, n)))
         return F.size(F.array_distinct(F.flatten(F.transform(places, lambda x: F.array(x, x + 1, x + 2)))))
 
-    # A one-element array binds the sorted windows to a lambda variable: sorted once, and
-    # only for texts that repeat a window.
-    once = F.get(F.transform(F.array(packed), covered), F.lit(0))
-    return F.when(F.size(F.array_distinct(hashes)) == n, F.lit(0)).otherwise(once)
+    return F.when(F.size(F.array_distinct(hashes)) == n, F.lit(0)).otherwise(bind(packed, covered))
 
 
 def apply_rules(docs: DataFrame, min_words: int = 50, max_repeat: float = 0.5, max_lost: float = 0.5) -> DataFrame:
@@ -82,7 +83,7 @@ def apply_rules(docs: DataFrame, min_words: int = 50, max_repeat: float = 0.5, m
                         split_words(F.col("text")).alias("words"), F.split(body, "\n").alias("lines"))
     hashed = split.select(
         "row", "body", "words", "lines",
-        window_hashes(F.col("words")).alias("windows"),
+        triple_hashes(F.col("words")).alias("windows"),
         F.filter("lines", lambda x: F.btrim(x, F.lit(SPACES)) != "").alias("full_lines"),
         F.filter("lines", line_passes).alias("good_lines"))
     measured = hashed.select(
@@ -96,3 +97,10 @@ def apply_rules(docs: DataFrame, min_words: int = 50, max_repeat: float = 0.5, m
     lost = F.col("chars") - F.length("clean_text")
     return measured.select("*", failed.alias("base_failed"),
                            (~failed & (lost <= max_lost * F.col("chars"))).alias("kept")).drop("chars")
+
+
+def kept_rows(judged: DataFrame) -> DataFrame:
+    """The documents that :func:`apply_rules` keeps.  A filter on the exploded verdict, unlike
+    one on the verdict, does not make the optimizer compute all measures a second time."""
+    once = F.explode_outer(F.array("kept")).alias("_kept")
+    return judged.select("row", "clean_text", once).where("_kept").drop("_kept")

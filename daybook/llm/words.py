@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -18,3 +20,18 @@ def split_words(text: Column) -> Column:
 def count_of(text: Column, characters: str) -> Column:
     """How many of the given characters a text holds; meant for rare ones."""
     return F.regexp_count(text, F.lit("[" + "".join(f"\\{c}" for c in characters) + "]"))
+
+
+def bind(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)`` with the value computed once, also where the optimizer merges
+    projections and would otherwise repeat it for every element of a nested lambda."""
+    return F.get(F.transform(F.array(value), body), F.lit(0))
+
+
+def window_hashes(words: Column, doublings: int) -> Column:
+    """A hash for every window of 2 ** ``doublings`` words, from hashes of its halves."""
+    hashes, step = words, 1
+    for _ in range(doublings):
+        hashes = bind(hashes, lambda h, step=step: F.zip_with(h, F.slice(h, step + 1, 2**31 - 1), lambda a, b: F.xxhash64(a, b)))
+        step *= 2
+    return F.slice(hashes, 1, F.greatest(F.size(words) - step + 1, F.lit(0)))
