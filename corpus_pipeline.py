@@ -24,8 +24,8 @@ def with_text(columns: list[str], text: Column) -> list[Column]:
 
 def clean_lines(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop navigation, boilerplate and broken lines, and documents that fail."""
-    judged = quality_rules.apply_rules(docs).where("kept")
-    return judged.select(with_text(docs.columns, F.col("clean_text")))
+    kept = quality_rules.kept_rows(quality_rules.apply_rules(docs))
+    return kept.select(with_text(docs.columns, F.col("clean_text")))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
