@@ -79,15 +79,15 @@ def _consistent(runs: DataFrame, docs: DataFrame, benchmark: DataFrame) -> DataF
     matched = (runs.withColumnRenamed("id", "doc_id").join(texts(docs, "doc_id", "doc_text"), "doc_id")
                .join(texts(benchmark.dropDuplicates(["item_id"]), "item_id", "item_text"), "item_id"))
     item_from = F.col("first") - F.col("shift") + 1
-    aligned = matched.select(
-        "doc_id", "item_id", "first", "item_tokens", length.alias("length"), F.arrays_zip(
-            F.slice(template(F.col("item_text")), item_from, length).alias("kind"),
-            F.slice(tokens(F.col("item_text")), item_from, length).alias("item"),
-            F.slice(tokens(F.col("doc_text")), F.col("first") + 1, length).alias("doc")).alias("tokens"))
-    slots = F.array_distinct(F.transform(
-        F.filter("tokens", lambda t: t["kind"].isin(NUM, UNIT, NAME)),
-        lambda t: F.struct(t["item"].alias("item"), t["doc"].alias("doc"))))
-    return (aligned.withColumn("slots", slots)
+    aligned = F.arrays_zip(F.slice(template(F.col("item_text")), item_from, length).alias("kind"),
+                           F.slice(tokens(F.col("item_text")), item_from, length).alias("item"),
+                           F.slice(tokens(F.col("doc_text")), F.col("first") + 1, length).alias("doc"))
+    slots = bind(aligned, lambda all_tokens: F.array_distinct(F.transform(
+        F.filter(all_tokens, lambda t: t["kind"].isin(NUM, UNIT, NAME)),
+        lambda t: F.struct(t["item"].alias("item"), t["doc"].alias("doc")))))
+    # Exploding a one-element array keeps later filters from computing the slots again.
+    return (matched.select("doc_id", "item_id", "first", "item_tokens", length.alias("length"),
+                           F.explode_outer(F.array(slots)).alias("slots"))
             .where(F.size("slots") == F.size(F.array_distinct(F.transform("slots", lambda x: x["item"]))))
             .groupBy("doc_id", "item_id")
             .agg(F.min("first").alias("start"), F.max("length").alias("n_tokens"),

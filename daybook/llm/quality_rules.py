@@ -19,7 +19,7 @@ from daybook.llm.words import SPACES, bind, count_of, split_words
 
 SYMBOLS = "#*$%&|<>"
 SEPARATORS = "|>»•·"
-MANY = 2**31 - 1
+MANY = 2**30
 END_MARKS = r"""[.!?:;…。！？)\]"'”’»]\s*$"""
 BOILERPLATE = ("all rights reserved", "terms of use", "terms of service", "privacy policy", "cookie policy",
                "accept cookies", "enable javascript", "click here", "sign up for", "subscribe to our",

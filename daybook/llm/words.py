@@ -31,7 +31,11 @@ def bind(value: Column, body: Callable[[Column], Column]) -> Column:
 def window_hashes(words: Column, doublings: int) -> Column:
     """A hash for every window of 2 ** ``doublings`` words, from hashes of its halves."""
     hashes, step = words, 1
+
+    def halves_joined(h: Column) -> Column:
+        return F.zip_with(h, F.slice(h, step + 1, 2**30), lambda a, b: F.xxhash64(a, b))
+
     for _ in range(doublings):
-        hashes = bind(hashes, lambda h, step=step: F.zip_with(h, F.slice(h, step + 1, 2**31 - 1), lambda a, b: F.xxhash64(a, b)))
+        hashes = bind(hashes, halves_joined)
         step *= 2
     return F.slice(hashes, 1, F.greatest(F.size(words) - step + 1, F.lit(0)))
