@@ -8,9 +8,12 @@ possible repeats are shuffled:
 1. Every edge has an anchor, the smallest hash among its short word k-mers.  Equal edges have
    equal anchors, and neighbouring edges mostly share one, so anchors are few.  Anchors seen
    once rule out their edges; a fixed-size bit filter carries the others to the next scan.
-2. The remaining edges are grouped by a 128-bit hash to find each one's earliest source.
-3. Runs of neighbouring edges that follow the same source at the same distance compact into
-   one span, which keeps its source coordinates.
+2. A stretch of neighbouring edges with one anchor is a path.  Paths compact first: joined by a
+   128-bit hash of their words, every later copy of a path is a repeat of its first one.
+3. Where several different paths share an anchor the graph branches.  Only there, and only for
+   the first copy of each path, single edges are compared to find their earliest source.
+4. Neighbouring pieces that follow the same source at the same distance merge into one span,
+   which keeps its source coordinates.
 
 Repeats inside one document are found while its text is cut, without a shuffle.
 """
@@ -23,7 +26,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from daybook.session import new_work_dir, ship_package
@@ -135,8 +138,8 @@ def _filter(anchors: DataFrame) -> np.ndarray:
     return table
 
 
-def _edges(docs: DataFrame, length: int, seen: np.ndarray) -> DataFrame:
-    """(doc_id, at, h1, h2) of the edges whose anchor occurs more than once."""
+def _paths(docs: DataFrame, length: int, seen: np.ndarray) -> DataFrame:
+    """(doc_id, at, anchor, h1, h2, edges) of every path whose anchor occurs more than once."""
     shared = docs.sparkSession.sparkContext.broadcast(seen)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -144,17 +147,39 @@ def _edges(docs: DataFrame, length: int, seen: np.ndarray) -> DataFrame:
         for batch in batches:
             for ids, texts in chunks(batch):
                 stream = WordStream(texts)
-                place = stream.anchors(length) >> np.uint64(64 - FILTER_BITS)
+                anchor, whole = stream.anchors(length), np.flatnonzero(stream.whole(length))
+                if not len(whole):
+                    continue
+                place = anchor[whole] >> np.uint64(64 - FILTER_BITS)
                 hit = (table[(place >> np.uint64(6)).astype(np.int64)] >> (place & np.uint64(63)).astype(np.int64)) & 1
-                rows = np.flatnonzero(hit.astype(bool) & stream.whole(length)) if len(place) else []
-                if len(rows):
-                    yield pa.record_batch({
-                        "doc_id": np.array(ids, dtype=np.int64)[stream.doc[rows]],
-                        "at": (rows - stream.first[stream.doc[rows]]).astype(np.int32),
-                        "h1": stream.windows(length)[rows].view(np.int64),
-                        "h2": stream.windows(length, key=2)[rows].view(np.int64)})
-
-    return docs.mapInArrow(scan, "doc_id bigint, at int, h1 bigint, h2 bigint")
+                rows = whole[hit.astype(bool)]
+                if not len(rows):
+                    continue
+                doc, edges = stream.doc[rows], stream.windows(length)[rows]
+                new = np.concatenate(([True], (anchor[rows][1:] != anchor[rows][:-1]) | (doc[1:] != doc[:-1])))
+                first = np.flatnonzero(new)
+                size = np.diff(np.append(first, len(rows)))
+                # A path's hash mixes its edges' hashes with their places in it.
+                order = (np.arange(len(rows)) - np.repeat(first, size)).astype(np.uint64)
+                second = stream.windows(length, key=2)[rows]
+                yield pa.record_batch({
+                    "doc_id": np.array(ids, dtype=np.int64)[doc[first]],
+                    "at": (rows[first] - stream.first[doc[first]]).astype(np.int32),
+                    "anchor": anchor[rows[first]].view(np.int64),
+                    "h1": np.add.reduceat(mix(edges + order), first).view(np.int64),
+                    "h2": np.add.reduceat(mix(second + order), first).view(np.int64),
+                    "edges": pa.ListArray.from_arrays(np.append(first, len(rows)).astype(np.int32), edges.view(np.int64))})
+
+    return docs.mapInArrow(scan, "doc_id bigint, at int, anchor bigint, h1 bigint, h2 bigint, edges array<bigint>")
+
+
+def _later(pieces: DataFrame, keys: list[str], n: Column) -> DataFrame:
+    """Pieces (doc_id, at and ``keys``) that an earlier document holds, with their source."""
+    source = (pieces.groupBy(*keys).agg(F.min("doc_id").alias("source_id"), F.max("doc_id").alias("_last"),
+                                        F.min_by("at", "doc_id").alias("source_at"))
+              .where("_last > source_id").drop("_last"))
+    return (pieces.join(source, keys).where("doc_id > source_id")
+            .select("doc_id", "at", n.cast("int").alias("n"), "source_id", (F.col("source_at") - F.col("at")).alias("shift")))
 
 
 def repeated_spans(docs: DataFrame, length: int = 20) -> DataFrame:
@@ -164,20 +189,25 @@ def repeated_spans(docs: DataFrame, length: int = 20) -> DataFrame:
     ``docs`` has doc_id and text as binary, neither NULL.
     """
     work = new_work_dir(docs.sparkSession, "repeats")
-    _edges(docs, length, _filter(_anchors(docs, length))).write.parquet(f"{work}/edges")
-    edges = docs.sparkSession.read.parquet(f"{work}/edges")
-    source = (edges.groupBy("h1", "h2").agg(F.min("doc_id").alias("source_id"), F.max("doc_id").alias("_last"),
-                                           F.min_by("at", "doc_id").alias("source_at"))
-              .where("_last > source_id").drop("_last"))
-    source.write.parquet(f"{work}/sources")
-    source = docs.sparkSession.read.parquet(f"{work}/sources")
-    later = (edges.join(source, ["h1", "h2"]).where("doc_id > source_id")
-             .select("doc_id", "at", "source_id", (F.col("source_at") - F.col("at")).alias("shift")))
-    # Neighbouring edges with one source and distance are a path without branches.
-    order = Window.partitionBy("doc_id", "source_id", "shift").orderBy("at")
-    return (later.repartition("doc_id").withColumn("path", F.col("at") - F.row_number().over(order))
-            .groupBy("doc_id", "source_id", "shift", "path").agg(F.min("at").alias("start"), F.count(F.lit(1)).alias("n"))
-            .select("doc_id", "start", (F.col("n") + length - 1).cast("int").alias("n_words"), "source_id",
+    _paths(docs, length, _filter(_anchors(docs, length))).write.parquet(f"{work}/paths")
+    paths = docs.sparkSession.read.parquet(f"{work}/paths")
+    copies = _later(paths.select("doc_id", "at", "h1", "h2", F.size("edges").alias("n")), ["h1", "h2"], F.col("n"))
+
+    kinds = paths.groupBy("anchor", "h1", "h2").agg(F.min("doc_id").alias("doc_id"))
+    branching = kinds.groupBy("anchor").count().where("count > 1").select("anchor")
+    kinds.join(branching, "anchor").write.parquet(f"{work}/branches")
+    first = docs.sparkSession.read.parquet(f"{work}/branches")
+    edges = (paths.join(first, ["anchor", "h1", "h2", "doc_id"])
+             .select("doc_id", "at", F.posexplode("edges").alias("i", "edge"))
+             .select("doc_id", (F.col("at") + F.col("i")).alias("at"), "edge"))
+    pieces = copies.unionAll(_later(edges, ["edge"], F.lit(1)))
+
+    # Pieces that follow each other have one start once the edges before them are taken off.
+    before = (Window.partitionBy("doc_id", "source_id", "shift").orderBy("at")
+              .rowsBetween(Window.unboundedPreceding, -1))
+    return (pieces.repartition("doc_id").withColumn("run", F.col("at") - F.coalesce(F.sum("n").over(before), F.lit(0)))
+            .groupBy("doc_id", "source_id", "shift", "run").agg(F.min("at").alias("start"), F.max(F.col("at") + F.col("n")).alias("end"))
+            .select("doc_id", "start", (F.col("end") - F.col("start") + length - 1).cast("int").alias("n_words"), "source_id",
                     (F.col("start") + F.col("shift")).alias("source_start")))
 
 
