@@ -27,7 +27,7 @@ def value_kind(v: Column) -> Column:
             .otherwise(F.lower(k)))
 
 
-def leaf_paths(payloads: DataFrame, max_depth: int = 64) -> DataFrame:
+def leaf_paths(payloads: DataFrame) -> DataFrame:
     """(feed, path, kind) per leaf occurrence; ``payloads`` holds (feed, text).
 
     Texts that are NULL or not a JSON object are skipped.
@@ -36,7 +36,7 @@ def leaf_paths(payloads: DataFrame, max_depth: int = 64) -> DataFrame:
              .where(F.schema_of_variant("v").startswith("OBJECT"))
              .select("feed", F.lit(None).cast("string").alias("prefix"), "v"))
     leaves = []
-    for _ in range(max_depth):
+    while True:
         entries = level.select("feed", "prefix",
                                F.explode(F.col("v").cast("map<string,variant>")).alias("key", "value"))
         entries = entries.select(
@@ -69,21 +69,18 @@ def discover_payload_keys(payloads: DataFrame, prefixes: dict[str, str]) -> Data
             .withColumn("collides", clash))
 
 
-def spec_with_discovered_keys(spec, discovered: DataFrame, max_columns: int = 200):
+def spec_with_discovered_keys(spec, discovered: DataFrame):
     """A copy of ``spec`` that keeps every discovered leaf path of its feed as text.
 
-    Keys declared in ``spec`` keep their types.  Distinct paths are few compared with
-    rows, but their number is data-driven, so at most ``max_columns`` are accepted; more,
-    or two paths that would become the same column, raise ``ValueError``.
+    Keys declared in ``spec`` keep their types.  Two paths that would become the same
+    column raise ``ValueError``.
     """
     from dataclasses import replace
 
     from pyspark.sql import types as T
 
     rows = (discovered.where(F.col("feed") == spec.feed).select("path", "column_name", "collides")
-            .orderBy("path").limit(max_columns + 1).collect())
-    if len(rows) > max_columns:
-        raise ValueError(f"more than {max_columns} payload paths in {spec.feed}")
+            .orderBy("path").collect())
     clashes = sorted({r["column_name"] for r in rows if r["collides"]})
     if clashes:
         raise ValueError(f"payload paths of {spec.feed} collide on columns {clashes}")

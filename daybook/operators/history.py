@@ -107,30 +107,19 @@ def semi_join_increment(target: DataFrame, increment: DataFrame) -> DataFrame:
     return target.select("id").join(inc_ids, "id", "left_semi")
 
 
-def row_fingerprint(cols: list[str] = EVENT_NAMES) -> Column:
-    """A hash of the business columns where NULLs are equal to each other."""
-    return F.xxhash64(*[F.struct(F.col(c).isNull(), F.col(c)) for c in cols])
-
-
 def replace_day_diff(old: DataFrame, new: DataFrame) -> DataFrame:
     """Per id on either side of a day replacement: added, removed, same or changed.
 
-    Each side is reduced per id to its row count and two order-free sums of its row
-    hashes (a multiset digest that aggregates map-side), then the two sides are joined.
+    Equal rows are counted per side, so ``same`` means that both sides hold exactly the same
+    rows equally often, however many an id has.
     """
-    def side(df: DataFrame, tag: str) -> DataFrame:
-        h = row_fingerprint()
-        return (df.select("id", h.alias("_h")).groupBy("id").agg(
-            F.count(F.lit(1)).alias(f"{tag}_rows"),
-            F.sum(F.col("_h").cast("decimal(38,0)")).alias(f"{tag}_s1"),
-            F.sum(F.pmod(F.col("_h"), F.lit(1000000007)) * F.pmod(F.col("_h"), F.lit(998244353))).alias(f"{tag}_s2"),
-        ))
-    o, n = side(old, "old"), side(new, "new")
-    j = o.join(n, "id", "full_outer")
-    same = ((F.col("old_rows") == F.col("new_rows")) & (F.col("old_s1") == F.col("new_s1"))
-            & (F.col("old_s2") == F.col("new_s2")))
-    status = (F.when(F.col("old_rows").isNull(), "added").when(F.col("new_rows").isNull(), "removed")
-              .when(same, "same").otherwise("changed"))
-    return j.select("id", status.alias("status"),
-                    F.coalesce("old_rows", F.lit(0)).cast("long").alias("old_rows"),
-                    F.coalesce("new_rows", F.lit(0)).cast("long").alias("new_rows"))
+    def side(df: DataFrame, in_old: int) -> DataFrame:
+        return df.select(*EVENT_NAMES, F.lit(in_old).cast("long").alias("_old"), F.lit(1 - in_old).cast("long").alias("_new"))
+
+    rows = (side(old, 1).unionByName(side(new, 0)).groupBy(*EVENT_NAMES)
+            .agg(F.sum("_old").alias("_old"), F.sum("_new").alias("_new")))
+    per_id = rows.groupBy("id").agg(F.sum("_old").alias("old_rows"), F.sum("_new").alias("new_rows"),
+                                    F.max(F.col("_old") != F.col("_new")).alias("_differs"))
+    status = (F.when(F.col("old_rows") == 0, "added").when(F.col("new_rows") == 0, "removed")
+              .when(F.col("_differs"), "changed").otherwise("same"))
+    return per_id.select("id", status.alias("status"), "old_rows", "new_rows")

@@ -94,11 +94,12 @@ def union_feeds(spark: SparkSession, root: str) -> DataFrame:
 
 
 def parse_timestamp(spark: SparkSession, root: str) -> DataFrame:
-    """Every record's CREATED_AT with its UTC instant and whether it is readable."""
+    """Every record's event-time text with its UTC instant and whether it is readable."""
     parts = []
     for feed in (APP_FEED, WEB_FEED):
         recs = read_table(spark, root, RECORD_TABLES[feed], ["record_id", "response_id", "CREATED_AT"])
-        parts.append(recs.select(F.lit(feed).alias("feed"), "record_id", "response_id", "CREATED_AT",
+        parts.append(recs.select(F.lit(feed).alias("feed"), "record_id", "response_id",
+                                 F.col("CREATED_AT").alias("created_at_text"),
                                  parse_event_time(F.col("CREATED_AT")).alias("created_at"),
                                  event_time_readable(F.col("CREATED_AT")).alias("readable")))
     return parts[0].union(parts[1])

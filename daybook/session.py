@@ -20,12 +20,16 @@ def shared_dir(spark: SparkSession) -> str:
     """Folder shared by all executors, taken from ``spark.checkpoint.dir``.
 
     On a cluster that setting names shared storage, and RDD checkpoints go there too.
-    Only when neither it nor a checkpoint directory is set (local runs, tests) is a fresh
-    local folder made and registered as the checkpoint directory.
+    Only when neither it nor a checkpoint directory is set and the master is local is a
+    fresh local folder made and registered as the checkpoint directory; on a cluster that
+    raises, since executors would not see each other's files.
     """
     base = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not base:
         jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
+        master = spark.sparkContext.master
+        if not jdir.isDefined() and not (master == "local" or master.startswith("local[")):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         base = jdir.get() if jdir.isDefined() else tempfile.mkdtemp(prefix="daybook-")
     jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
     if not jdir.isDefined():

@@ -39,9 +39,6 @@ PAGES_SCHEMA = StructType([
     StructField("body", StringType()),
 ])
 
-# Pages followed per fetch before giving up, so a looping token cannot run forever.
-MAX_PAGES = 10_000
-
 
 class FeedDay(InputPartition):
     def __init__(self, feed: str, day: str):
@@ -94,6 +91,7 @@ class HttpTransport:
         self.retries = retries
 
     def _get(self, feed: str, day: str, offset: str | None) -> dict:
+        import urllib.error
         import urllib.parse
         import urllib.request
         end = str(_dt.date.fromisoformat(day) + _dt.timedelta(days=1))
@@ -107,6 +105,13 @@ class HttpTransport:
             try:
                 with urllib.request.urlopen(req, timeout=self.timeout) as resp:
                     return json.loads(resp.read().decode("utf-8"))
+            except urllib.error.HTTPError as answer:
+                # Other client errors are the service's answer and reach the guard as a page.
+                if answer.code < 500 and answer.code != 429:
+                    return {"records": [], "error": answer.read().decode("utf-8", "replace") or str(answer.code), "offset": None}
+                if attempt == self.retries:
+                    raise
+                time.sleep(2 ** attempt)
             except OSError:
                 if attempt == self.retries:
                     raise
@@ -114,14 +119,15 @@ class HttpTransport:
         raise RuntimeError("unreachable")
 
     def pages(self, feed: str, day: str) -> Iterator[dict]:
-        offset = None
-        for _ in range(MAX_PAGES):
+        offset, followed = None, set()
+        while offset not in followed:
+            followed.add(offset)
             page = self._get(feed, day, offset)
             yield page
             offset = page.get("offset")
             if page.get("error") is not None or not offset:
                 return
-        raise RuntimeError(f"fetch of {feed} {day} did not end after {MAX_PAGES} pages")
+        raise RuntimeError(f"fetch of {feed} {day} repeats the continuation token {offset!r}")
 
 
 def make_transport(options: dict):

@@ -3,23 +3,33 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-
 def dedup_stream(spark: SparkSession, source: str, schema: T.StructType, checkpoint: str, out: str,
-                 columns: list[str], key: str = "id", max_files: int | None = 1) -> DataFrame:
-    """Emit each ``key`` once; seen keys live in the checkpointed state store.
+                 columns: list[str], key: str = "id", arrival: str = "insert_dtime", max_files: int | None = 1) -> DataFrame:
+    """Emit each ``key`` once, as its row with the earliest ``arrival``.
 
-    Files arrive in load order and each micro-batch takes one file by default, so rows
-    of one batch share their arrival and any of them may stand for the key.  For very many keys, run the session with the RocksDB
-    state store provider so the seen-key set lives on local disk, not in memory.
+    Files arrive in load order.  A micro-batch first picks the earliest row of each key, then
+    drops keys that earlier batches wrote.  Each batch has a folder of its own, so a batch
+    that runs again replaces its rows instead of adding them twice.
     """
+    result = T.StructType([schema[c] for c in columns])
+
+    def written() -> DataFrame:
+        return spark.read.schema(T.StructType([*result.fields, T.StructField("batch", T.LongType())])).parquet(out)
+
+    def add(batch: DataFrame, number: int) -> None:
+        first = (batch.groupBy(key).agg(F.min_by(F.struct(*columns), F.coalesce(arrival, F.lit("9999-12-31").cast("timestamp_ntz"))).alias("row"))
+                 .select("row.*"))
+        if number:
+            first = first.join(written().where(F.col("batch") < number).select(key), key, "left_anti").select(*columns)
+        first.write.mode("overwrite").parquet(f"{out}/batch={number}")
+
     reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    stream = reader.parquet(source).select(*columns).dropDuplicates([key])
-    (stream.writeStream.format("parquet").option("path", out)
-     .option("checkpointLocation", checkpoint).outputMode("append")
-     .trigger(availableNow=True).start().awaitTermination())
-    return spark.read.schema(stream.schema).parquet(out)
+    (reader.parquet(source).select(*columns).writeStream.foreachBatch(add)
+     .option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination())
+    return written().select(*columns)

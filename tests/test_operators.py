@@ -230,3 +230,19 @@ def test_dedup_keeps_latest_version_per_id(spark, data_dir):
     best = hist.groupBy("id").agg(F.max("insert_dtime").alias("m"))
     assert out.join(best, "id").where(F.col("insert_dtime") != F.col("m")).count() == 0
     assert out.exceptAll(hist).count() == 0
+
+
+def test_long_device_paths_are_one_component(spark):
+    from daybook.operators.components import device_user_components
+    # user k shares device k with user k + 1; the smallest ids sit at both ends
+    rows = [(f"u{(i * 37) % 300:03d}", f"d{d}") for i in range(300) for d in (i, i + 1)]
+    got = device_user_components(spark.createDataFrame(rows, "user_id string, device_id string")).collect()
+    assert len(got) == 300 and {(r["component"], r["users"], r["devices"]) for r in got} == {("u000", 300, 301)}
+
+
+def test_circular_links_raise(spark):
+    import pytest
+    from daybook.operators.linked_list import rank_chains
+    ring = spark.createDataFrame([("a", "u", "b"), ("b", "u", "a")], "event_id string, user_id string, event_previous_id string")
+    with pytest.raises(ValueError):
+        rank_chains(ring)
