@@ -74,10 +74,11 @@ class BigramModel:
         return out
 
 
-def train(trusted: DataFrame, sample_docs: int = 4000) -> BigramModel:
-    """Fit the model on at most ``sample_docs`` of the trusted documents (doc_id and text),
-    spread over the table by a hash of the doc_id."""
-    trusted = trusted.where("text IS NOT NULL")
+def train(docs: DataFrame, trusted_ids: DataFrame, sample_docs: int = 4000) -> BigramModel:
+    """Fit the model on at most ``sample_docs`` of the trusted documents, spread over the table
+    by a hash of the doc_id.  Only ids are shuffled to choose them."""
+    readable = docs.where("text IS NOT NULL")
+    trusted = readable.select("doc_id").join(trusted_ids, "doc_id", "left_semi")
     chosen = trusted.groupBy(F.pmod(F.xxhash64("doc_id"), F.lit(sample_docs))).agg(F.min("doc_id").alias("doc_id")).select("doc_id")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -88,7 +89,7 @@ def train(trusted: DataFrame, sample_docs: int = 4000) -> BigramModel:
                 yield pa.record_batch({"a": stream.words[rows].view(np.int64), "b": stream.words[rows + 1].view(np.int64),
                                        "pair": stream.windows(2)[rows].view(np.int64)})
 
-    pairs = (trusted.join(F.broadcast(chosen), "doc_id").select("doc_id", F.col("text").cast("binary"))
+    pairs = (readable.join(F.broadcast(chosen), "doc_id").select("doc_id", F.col("text").cast("binary"))
              .mapInArrow(count, "a bigint, b bigint, pair bigint").groupBy("a", "b", "pair").count().toArrow())
     a, b, pair = (pairs.column(c).to_numpy().view(np.uint64) for c in ("a", "b", "pair"))
     return BigramModel.fit(a, b, pair, pairs.column("count").to_numpy())
@@ -123,7 +124,7 @@ def judge(docs: DataFrame, trusted_ids: DataFrame, quantile: float = 0.995, samp
     spark = docs.sparkSession
     ship_package(spark)
     trusted_ids = trusted_ids.select("doc_id").distinct()
-    model = train(docs.select("doc_id", "text").join(trusted_ids, "doc_id", "left_semi"), sample_docs)
+    model = train(docs.select("doc_id", "text"), trusted_ids, sample_docs)
     path = f"{new_work_dir(spark, 'perplexity')}/all"
     perplexities(docs, model).write.parquet(path)
     measured = spark.read.parquet(path).join(docs.select("doc_id", "lang").distinct(), "doc_id", "left")
