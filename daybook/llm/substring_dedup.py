@@ -127,17 +127,27 @@ def _anchors(docs: DataFrame, length: int) -> DataFrame:
 
 
 def _filter(anchors: DataFrame) -> np.ndarray:
-    """Bits of the anchors that occur twice or more; never more than 2 ** FILTER_BITS bits.
-    A bit shared by chance only lets an edge through to the exact comparison."""
+    """Bits of the anchors that occur twice or more, in a table sized by their number and never
+    above 2 ** FILTER_BITS bits.  A bit shared by chance only lets an edge through to the exact
+    comparison."""
     place = F.shiftrightunsigned("anchor", 64 - FILTER_BITS)
     bit = F.expr("shiftleft(1L, cast(place & 63 as int))")
     words = (anchors.groupBy("anchor").count().where("count > 1").select(place.alias("place"))
              .groupBy(F.shiftright("place", 6).alias("word")).agg(F.bit_or(bit).alias("bits")).toArrow())
-    table = np.zeros(1 << (FILTER_BITS - 6), dtype=np.int64)
-    table[words.column("word").to_numpy()] = words.column("bits").to_numpy()
+    # Some 64 bits an anchor keep chance hits near one in 64.
+    size = min(max(words.num_rows, 1024).bit_length(), FILTER_BITS - 6)
+    table = np.zeros(1 << size, dtype=np.int64)
+    np.bitwise_or.at(table, words.column("word").to_numpy() & (len(table) - 1), words.column("bits").to_numpy())
     return table
 
 
+def _passes(table: np.ndarray, anchors: np.ndarray) -> np.ndarray:
+    """Which anchors have their bit set in a table of ``_filter``."""
+    place = anchors >> np.uint64(64 - FILTER_BITS)
+    word = (place >> np.uint64(6)) & np.uint64(len(table) - 1)
+    return ((table[word.astype(np.int64)] >> (place & np.uint64(63)).astype(np.int64)) & 1).astype(bool)
+
+
 def _paths(docs: DataFrame, length: int, seen: np.ndarray) -> DataFrame:
     """(doc_id, at, anchor, h1, h2, edges) of every path whose anchor occurs more than once."""
     shared = docs.sparkSession.sparkContext.broadcast(seen)
@@ -150,9 +160,7 @@ def _paths(docs: DataFrame, length: int, seen: np.ndarray) -> DataFrame:
                 anchor, whole = stream.anchors(length), np.flatnonzero(stream.whole(length))
                 if not len(whole):
                     continue
-                place = anchor[whole] >> np.uint64(64 - FILTER_BITS)
-                hit = (table[(place >> np.uint64(6)).astype(np.int64)] >> (place & np.uint64(63)).astype(np.int64)) & 1
-                rows = whole[hit.astype(bool)]
+                rows = whole[_passes(table, anchor[whole])]
                 if not len(rows):
                     continue
                 doc, edges = stream.doc[rows], stream.windows(length)[rows]
