@@ -1,9 +1,9 @@
 """Discover the key paths present in payloads, with value kinds and column-name clashes.
 
-Payloads are parsed as VARIANT and walked one object level per step: every step casts
-the objects of the current level to ``map<string, variant>`` and explodes them.  The
-loop ends when no value of the new level is an object, so any depth is reached; each
-step is one distributed projection and only a row count reaches the driver.
+Payloads are parsed once as VARIANT and walked one object level per step.  A record keeps
+its paths in one row, so a path that it holds twice counts once and nothing is shuffled
+before the final count.  Every step is stored in the checkpoint folder, so no level is
+parsed again.  The walk ends when no value left is an object, whatever the depth.
 """
 
 from __future__ import annotations
@@ -11,14 +11,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from daybook.functions.payloads import parse_payload
+from daybook.functions.payloads import INTEGER_KINDS, parse_payload
+from daybook.session import shared_dir
 
 
 def value_kind(v: Column) -> Column:
     """JSON kind of a variant value: string, integer, number, boolean, array, object, null."""
     k = F.schema_of_variant(v)
+    # Integers too long for BIGINT are decimals of 19 or more digits; 5.0 is a short decimal.
     return (F.when(k == "STRING", "string")
-            .when(k.isin("BIGINT", "INT", "SMALLINT", "TINYINT") | k.rlike(r"^DECIMAL\(\d+,0\)$"), "integer")
+            .when(k.isin(*INTEGER_KINDS) | k.rlike(r"^DECIMAL\((19|[23]\d),0\)$"), "integer")
             .when(k.startswith("DECIMAL") | k.isin("DOUBLE", "FLOAT"), "number")
             .when(k == "BOOLEAN", "boolean")
             .when(k.startswith("ARRAY"), "array")
@@ -28,30 +30,36 @@ def value_kind(v: Column) -> Column:
 
 
 def leaf_paths(payloads: DataFrame) -> DataFrame:
-    """(feed, path, kind) per leaf occurrence; ``payloads`` holds (feed, text).
+    """(feed, path, kind) per record and leaf path; ``payloads`` holds (feed, text).
 
-    Texts that are NULL or not a JSON object are skipped.
+    Texts that are NULL or not a JSON object are skipped.  A path that one record holds with
+    several kinds of values has the kind 'mixed'.
     """
-    level = (payloads.select("feed", parse_payload(F.col("text")).alias("v"))
+    shared_dir(payloads.sparkSession)
+    none = F.array().cast("array<struct<path:string,kind:string>>")
+
+    def entries(path: Column | None, value: Column) -> Column:
+        """Keys of an object as (path, kind, value)."""
+        return F.transform(F.map_entries(value.cast("map<string,variant>")), lambda e: F.struct(
+            (e["key"] if path is None else F.concat_ws(".", path, e["key"])).alias("path"),
+            value_kind(e["value"]).alias("kind"), e["value"].alias("value")))
+
+    found = (payloads.select("feed", parse_payload(F.col("text")).alias("v"))
              .where(F.schema_of_variant("v").startswith("OBJECT"))
-             .select("feed", F.lit(None).cast("string").alias("prefix"), "v"))
-    leaves = []
+             .select("feed", none.alias("leaves"), entries(None, F.col("v")).alias("level")))
     while True:
-        entries = level.select("feed", "prefix",
-                               F.explode(F.col("v").cast("map<string,variant>")).alias("key", "value"))
-        entries = entries.select(
-            "feed",
-            F.when(F.col("prefix").isNull(), F.col("key")).otherwise(F.concat_ws(".", "prefix", "key")).alias("path"),
-            "value", value_kind(F.col("value")).alias("kind"))
-        leaves.append(entries.where(F.col("kind") != "object").select("feed", "path", "kind"))
-        level = entries.where(F.col("kind") == "object").select("feed", F.col("path").alias("prefix"),
-                                                                 F.col("value").alias("v"))
-        if level.limit(1).count() == 0:
+        is_object = lambda e: e["kind"] == "object"
+        new = F.transform(F.filter("level", lambda e: ~is_object(e)), lambda e: F.struct(e["path"], e["kind"]))
+        found = found.select("feed", F.concat("leaves", new).alias("leaves"),
+                             F.filter("level", is_object).alias("level")).checkpoint()
+        if found.where(F.size("level") > 0).limit(1).count() == 0:
             break
-    out = leaves[0]
-    for part in leaves[1:]:
-        out = out.unionByName(part)
-    return out
+        found = found.withColumn("level", F.flatten(F.transform("level", lambda e: entries(e["path"], e["value"]))))
+    held_as = lambda p: F.filter(F.array_distinct("leaves"), lambda x: x["path"] == p)
+    paths = F.array_distinct(F.transform("leaves", lambda x: x["path"]))
+    return found.select("feed", F.explode(F.transform(paths, lambda p: F.struct(
+        p.alias("path"), F.when(F.size(held_as(p)) == 1, held_as(p)[0]["kind"]).otherwise("mixed").alias("kind")))).alias("leaf")
+    ).select("feed", "leaf.path", "leaf.kind")
 
 
 def discover_payload_keys(payloads: DataFrame, prefixes: dict[str, str]) -> DataFrame:

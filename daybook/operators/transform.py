@@ -112,7 +112,7 @@ def typed_exprs(spec: FeedSpec) -> dict[str, Column]:
             value = F.when(F.col(_kind_column(path)) == "BOOLEAN",
                            F.try_variant_get(F.col("_payload"), json_path(path), "boolean"))
         else:
-            value = read_key(F.col("_payload"), path, dtype)
+            value = read_key(F.col("_payload"), path, dtype, F.col(spec.payload_field))
         exprs[spec.column_for(path)] = value
     return {n: exprs[n].cast(types[n]) for n in event_columns(spec)}
 

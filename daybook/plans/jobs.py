@@ -119,7 +119,7 @@ def parse_json_payload(spark: SparkSession, root: str) -> DataFrame:
     status = (F.when(F.col("EVENT_PROPERTIES").isNull(), "absent")
               .when(~F.coalesce(is_object(vv), F.lit(False)), "malformed")
               .when(mistyped, "mistyped").otherwise("ok"))
-    cols = [F.when(F.col("status") == "ok", read_key(vv, p, t)).cast(t).alias(spec.column_for(p))
+    cols = [F.when(F.col("status") == "ok", read_key(vv, p, t, F.col("EVENT_PROPERTIES"))).cast(t).alias(spec.column_for(p))
             for p, t in spec.payload_keys.items()]
     return parsed.withColumn("status", status).select("record_id", "response_id", "status", *cols)
 

@@ -92,7 +92,8 @@ def test_discover_payload_keys(spark):
     # made-up payloads for the test
     rows = [("App events", '{"a":1,"b":{"c":"x","d":[1,2]},"A":true}'),
             ("App events", '{"a":"one","b":{"c":null}}'), ("App events", "{bad"), ("App events", None),
-            ("Web events", '{"page.url":"u","page":{"url":"v"}}')]
+            ("Web events", '{"page.url":"u","page":{"url":"v"}}'),
+            ("Web events", '{"deep":' + '{"k":' * 70 + "5.0" + "}" * 71)]
     df = spark.createDataFrame(rows, "feed string, text string")
     got = {(r["feed"], r["path"]): (r["column_name"], r["value_kind"], r["n_rows"], r["collides"])
            for r in discover_payload_keys(df, {"App events": "ep_", "Web events": "meta_"}).collect()}
@@ -101,7 +102,8 @@ def test_discover_payload_keys(spark):
         ("App events", "A"): ("ep_a", "boolean", 1, True),
         ("App events", "b.c"): ("ep_b_c", "mixed", 2, False),
         ("App events", "b.d"): ("ep_b_d", "array", 1, False),
-        ("Web events", "page.url"): ("meta_page_url", "string", 2, False),
+        ("Web events", "page.url"): ("meta_page_url", "string", 1, False),
+        ("Web events", "deep" + ".k" * 70): ("meta_deep" + "_k" * 70, "number", 1, False),
     }
 
 
