@@ -28,6 +28,7 @@ def build_parser() -> argparse.ArgumentParser:
         c.add_argument("--store", required=True, help="folder of the zones and tables")
         if name == "run-daily":
             c.add_argument("--run-id", type=int, required=True)
+            c.add_argument("--strict", action="store_true", help="stop on NULL ids and over-long strings")
         if name in ("backfill", "resume"):
             c.add_argument("--start", required=True)
             c.add_argument("--end", required=True)
@@ -58,7 +59,7 @@ def main(argv: list[str] | None = None) -> int:
     if args.command == "seed":
         seed_event_table(store, jobs.event_history(spark, args.root))
     elif args.command == "run-daily":
-        print(pipeline.run_daily(spark, args.root, store, args.run_id))
+        print(pipeline.run_daily(spark, args.root, store, args.run_id, strict=args.strict))
     elif args.command == "backfill":
         pipeline.backfill(spark, args.root, store, args.start, args.end)
     elif args.command == "resume":

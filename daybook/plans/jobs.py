@@ -17,7 +17,7 @@ from daybook.functions.dates import data_day, dt_key, window_end, window_start
 from daybook.functions.payloads import has_kind, is_object, parse_payload, present_at, read_key
 from daybook.functions.records_json import record_json
 from daybook.functions.timestamps import event_time_readable, parse_event_time
-from daybook.operators import analytics, audit, quality
+from daybook.operators import analytics, audit, journeys, quality
 from daybook.operators import history as hist
 from daybook.operators.chains import event_position as chain_event_position
 from daybook.operators.chains import event_sequence as chain_event_sequence
@@ -595,6 +595,38 @@ def user_sessions(spark: SparkSession, root: str, gap_minutes: float = 30.0) ->
     return sessions_of(event_history(spark, root), gap_minutes * 60.0)
 
 
+def sequence_gap_sessions_by_feed(spark: SparkSession, root: str) -> DataFrame:
+    """Sessions of identified users, stored by the feed they start in."""
+    from daybook.operators.sessions import user_sessions as sessions_of
+    timed = event_history(spark, root).where("created_at IS NOT NULL")
+    report = sessions_of(timed, carry=["event_source"]).select(
+        F.col("start_event_source").alias("start_source"), "user_id", F.col("start_at").alias("started_at"),
+        F.col("end_at").alias("ended_at"), "n_events", "duration_seconds")
+    path = f"{new_work_dir(spark, 'sessions_by_feed')}/sessions"
+    write_partitions(report, path, "start_source")
+    return spark.read.schema(report.schema).parquet(path).select(report.columns)
+
+
+def funnel_conversion(spark: SparkSession, root: str) -> DataFrame:
+    """Share of users who view a page, start a form and submit it within one session."""
+    return journeys.funnel(read_table(spark, root, "visit_events"), ["page_view", "form_start", "form_submit"])
+
+
+def weekly_retention(spark: SparkSession, root: str) -> DataFrame:
+    """How many users first seen in a week return in later weeks, after all of May is loaded."""
+    return journeys.weekly_retention(backfill(spark, root))
+
+
+def campaign_attribution(spark: SparkSession, root: str) -> DataFrame:
+    """Quotes completed in the app, credited to the campaign of the latest web visit before."""
+    return journeys.campaign_attribution(event_history(spark, root))
+
+
+def stitched_event_sequence(spark: SparkSession, root: str) -> DataFrame:
+    """Chains that include anonymous events of the user last seen on the same device."""
+    return journeys.stitched_event_sequence(event_history(spark, root))
+
+
 def fetch_latency_report(spark: SparkSession, root: str) -> DataFrame:
     """How late, and after how many tries, each data day got its defining fetch."""
     return audit.fetch_latency(fetch_summary(read_responses(spark, root)), read_table(spark, root, "run_log"))

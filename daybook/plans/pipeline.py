@@ -23,7 +23,7 @@ from daybook.plans.store import (
     EventStore, days_between, read_event, read_or_empty, read_processed, read_staging, write_partitions,
 )
 from daybook.schema import APP_FEED, EVENT_NAMES, WEB_FEED
-from daybook.session import load_time_literal
+from daybook.session import load_time_literal, new_work_dir
 from daybook.sources.fetches import FETCH_KEY, fetch_summary, landed_records, read_responses, records_of_fetches
 from daybook.sources.raw_zone import envelopes, scan_raw, write_envelopes
 
@@ -77,16 +77,16 @@ def process_days(store: EventStore, records: DataFrame, days: Sequence[str]) ->
     """Typed events to the processed zone and bad records to the quarantine.
 
     Only the ``days`` partitions are replaced; a processed day without rows is cleared.
-    Records are parsed once: the classified frame is persisted for the two writes.
+    Records are parsed once: the classified rows are stored in the shared folder, which both
+    writes read.
     """
-    classified = classify_all(records).persist()
-    try:
-        good = classified.where(F.col("reason").isNull()).select(*EVENT_NAMES, "dt")
-        bad = quarantine_of(classified)
-        write_partitions(good, store.processed, "dt", days)
-        write_partitions(bad, store.quarantine, "dt", days)
-    finally:
-        classified.unpersist()
+    spark = records.sparkSession
+    path = f"{new_work_dir(spark, 'classified')}/records"
+    classify_all(records).write.parquet(path)
+    classified = spark.read.parquet(path)
+    good = classified.where(F.col("reason").isNull()).select(*EVENT_NAMES, "dt")
+    write_partitions(good, store.processed, "dt", days)
+    write_partitions(quarantine_of(classified), store.quarantine, "dt", days)
 
 
 def stage_day(spark: SparkSession, store: EventStore, day: str, allow_empty: bool = False) -> DataFrame:
@@ -99,22 +99,24 @@ def stage_day(spark: SparkSession, store: EventStore, day: str, allow_empty: boo
 # --- loading ---------------------------------------------------------------------------
 
 def load_increment(spark: SparkSession, store: EventStore, increment: DataFrame, days: Sequence[str],
-                   load_time: Column, day_col: Column | None = None, fixed_day: str | None = None) -> DataFrame:
+                   load_time: Column, day_col: Column | None = None, fixed_day: str | None = None,
+                   strict: bool = False) -> DataFrame:
     """Admit increment rows and replace the ``days`` partitions of the event table.
 
     Rows with a NULL id, an over-long string or a time outside their day are written to
-    ``rejected`` with their reason.  The column contract is checked on the admitted rows
-    before anything is written; repeated ids are reported and kept.  Returns the contract
+    ``rejected`` with their reason.  The column contract is checked on all increment rows
+    before anything is written.  With ``strict``, NULL ids and over-long strings stop the load
+    and leave the table as it was.  Repeated ids are reported and kept.  Returns the contract
     report.
     """
     day = F.lit(fixed_day).cast("date") if fixed_day is not None else day_col
     inc = increment.withColumn("_day", day)
     accepted, rejected = admit_increment(inc, F.col("_day"), keep=("_day",))
-    report = quality.column_contract_report(accepted.withColumnRenamed("_day", "day"), key="day")
+    report = quality.column_contract_report(inc.withColumnRenamed("_day", "day"), key="day")
     # The report has three rows per loaded day, so it is collected once and reused.
     rows = report.collect()
     failed = [r.asDict() for r in rows if not r["passed"] and r["check"] in quality.CONTRACT_FATAL]
-    if failed:
+    if failed and strict:
         raise quality.GateFailed("enforce_column_contract", failed)
     report = spark.createDataFrame(rows, report.schema)
     # Keep the report (repeated ids included) beside the tables, one partition per day.
@@ -122,7 +124,7 @@ def load_increment(spark: SparkSession, store: EventStore, increment: DataFrame,
                      present={r["day"] for r in rows})
     stamped = stamp(accepted, load_time, F.col("_day"))
     write_partitions(rejected.withColumnRenamed("_day", "day"), store.rejected, "day", days)
-    write_partitions(stamped, store.event, "event_date", days, present={r["day"] for r in rows})
+    write_partitions(stamped, store.event, "event_date", days)
     return report
 
 
@@ -152,14 +154,17 @@ def rebuild_sequence(spark: SparkSession, store: EventStore, load_time: Column,
 # --- jobs ------------------------------------------------------------------------------
 
 def run_daily(spark: SparkSession, root: str, store: EventStore, run_id: int,
-              load_time: Column | None = None) -> str:
-    """One scheduled run end to end; stops at the first failed step.  Returns the day."""
+              load_time: Column | None = None, strict: bool = False) -> str:
+    """One scheduled run end to end; stops at the first failed step.  Returns the day.
+
+    With ``strict``, rows that break the column contract stop the load instead of being set aside.
+    """
     load_time = load_time if load_time is not None else load_time_literal()
     day = land_run(spark, root, store, run_id)
     records = scan_raw(spark, store.raw, [day], run_id=run_id)
     process_days(store, records, [day])
     stage_day(spark, store, day, allow_empty=False)
-    load_increment(spark, store, read_staging(spark, store), [day], load_time, fixed_day=day)
+    load_increment(spark, store, read_staging(spark, store), [day], load_time, fixed_day=day, strict=strict)
     loaded_check(spark, store, day, mode="all")
     rebuild_sequence(spark, store, load_time)
     return day

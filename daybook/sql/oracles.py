@@ -476,6 +476,70 @@ WITHOUT_LOAD_TIME = {
 }
 
 
+SEQUENCE_GAP_SESSIONS_BY_FEED = """
+WITH r AS (
+  SELECT *, row_number() OVER w AS n, lag(created_at) OVER w AS before
+  FROM event_history WHERE user_id IS NOT NULL AND created_at IS NOT NULL
+  WINDOW w AS (PARTITION BY user_id ORDER BY created_at, id, event_source)),
+s AS (
+  SELECT *, sum(CASE WHEN before IS NULL OR created_at - before > INTERVAL 30 MINUTE THEN 1 ELSE 0 END)
+            OVER (PARTITION BY user_id ORDER BY n) AS session FROM r)
+SELECT arg_min(event_source, n) AS start_source, user_id, min(created_at) AS started_at, max(created_at) AS ended_at,
+       count(*) AS n_events, epoch_us(max(created_at) - min(created_at)) / 1e6 AS duration_seconds
+FROM s GROUP BY user_id, session"""
+
+FUNNEL_CONVERSION = """
+WITH r AS (
+  SELECT *, row_number() OVER w AS n, lag(created_at) OVER w AS before
+  FROM visit_events WHERE user_id IS NOT NULL AND created_at IS NOT NULL
+  WINDOW w AS (PARTITION BY user_id ORDER BY created_at, id, event_type)),
+s AS (
+  SELECT *, sum(CASE WHEN before IS NULL OR created_at - before > INTERVAL 30 MINUTE THEN 1 ELSE 0 END)
+            OVER (PARTITION BY user_id ORDER BY n) AS session FROM r),
+a AS (SELECT user_id, session, min(n) AS n FROM s WHERE event_type = 'page_view' GROUP BY ALL),
+b AS (SELECT s.user_id, s.session, min(s.n) AS n FROM s JOIN a USING (user_id, session)
+      WHERE event_type = 'form_start' AND s.n > a.n GROUP BY ALL),
+c AS (SELECT s.user_id, s.session, min(s.n) AS n FROM s JOIN b USING (user_id, session)
+      WHERE event_type = 'form_submit' AND s.n > b.n GROUP BY ALL),
+u AS (SELECT 1 AS step, 'page_view' AS event_type, count(DISTINCT user_id) AS users FROM a
+      UNION ALL SELECT 2, 'form_start', count(DISTINCT user_id) FROM b
+      UNION ALL SELECT 3, 'form_submit', count(DISTINCT user_id) FROM c)
+SELECT step, event_type, users, users / nullif((SELECT count(DISTINCT user_id) FROM visit_events), 0) AS share FROM u"""
+
+WEEKLY_RETENTION = f"""
+WITH w AS (SELECT DISTINCT user_id, CAST(date_trunc('week', event_date) AS DATE) AS week FROM ({BACKFILL_ROWS})
+           WHERE user_id IS NOT NULL AND event_date IS NOT NULL),
+c AS (SELECT user_id, min(week) AS cohort_week FROM w GROUP BY user_id),
+n AS (SELECT cohort_week, count(*) AS cohort_users FROM c GROUP BY cohort_week)
+SELECT cohort_week, CAST((week - cohort_week) / 7 AS INTEGER) AS weeks_later, cohort_users, count(*) AS active_users,
+       count(*) / cohort_users AS retention
+FROM w JOIN c USING (user_id) JOIN n USING (cohort_week) GROUP BY cohort_week, week, cohort_users"""
+
+CAMPAIGN_ATTRIBUTION = r"""
+WITH t AS (
+  SELECT user_id, created_at, min(campaign) AS campaign FROM (
+    SELECT user_id, created_at, nullif(list_filter(string_split(regexp_replace(meta_page_search, '^\?', ''), '&'),
+             lambda p: starts_with(p, 'utm_campaign='))[1][14:], '') AS campaign
+    FROM event_history WHERE event_source = 'WEB' AND user_id IS NOT NULL AND created_at IS NOT NULL)
+  WHERE campaign IS NOT NULL GROUP BY user_id, created_at),
+c AS (SELECT * FROM event_history WHERE event_source = 'APP' AND event_type = 'quote_completed'
+        AND user_id IS NOT NULL AND created_at IS NOT NULL)
+SELECT t.campaign, count(DISTINCT c.id) AS conversions, count(DISTINCT c.user_id) AS users
+FROM c ASOF LEFT JOIN t ON c.user_id = t.user_id AND c.created_at >= t.created_at GROUP BY t.campaign"""
+
+STITCHED_EVENT_SEQUENCE = """
+WITH k AS (SELECT device_id, created_at, min(user_id) AS user_id FROM event_history
+           WHERE user_id IS NOT NULL AND device_id IS NOT NULL AND created_at IS NOT NULL GROUP BY ALL),
+r AS (
+  SELECT id, user_id, created_at, false AS claimed FROM event_history WHERE user_id IS NOT NULL
+  UNION ALL
+  SELECT e.id, k.user_id, e.created_at, true
+  FROM (SELECT * FROM event_history WHERE user_id IS NULL) e
+  ASOF JOIN k ON e.device_id = k.device_id AND e.created_at >= k.created_at)
+SELECT id AS event_id, user_id, claimed, lag(id) OVER w AS event_previous_id, lead(id) OVER w AS event_next_id
+FROM r WINDOW w AS (PARTITION BY user_id ORDER BY created_at NULLS LAST, id NULLS LAST, claimed)"""
+
+
 def all_sql() -> dict[str, str]:
     """Job name -> reference SQL, for every job that has one."""
     return {
@@ -519,6 +583,11 @@ def all_sql() -> dict[str, str]:
         "duplicate_event_ids": DUPLICATE_EVENT_IDS,
         "run_sql_steps": RUN_SQL_STEPS,
         "user_sessions": USER_SESSIONS,
+        "sequence_gap_sessions_by_feed": SEQUENCE_GAP_SESSIONS_BY_FEED,
+        "funnel_conversion": FUNNEL_CONVERSION,
+        "weekly_retention": WEEKLY_RETENTION,
+        "campaign_attribution": CAMPAIGN_ATTRIBUTION,
+        "stitched_event_sequence": STITCHED_EVENT_SEQUENCE,
         "quality_report": QUALITY_REPORT,
         "parse_json_payload": PARSE_JSON_PAYLOAD,
         "record_edits": RECORD_EDITS,

@@ -7,7 +7,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ["app_records", "web_records", "feed_responses", "event_history", "run_log", "feeds"]
+TABLES = ["app_records", "web_records", "feed_responses", "event_history", "run_log", "feeds", "visit_events"]
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:

@@ -41,9 +41,9 @@ def store_with_history(spark):
     return store
 
 
-def load(spark, store, rows, day):
+def load(spark, store, rows, day, **options):
     inc = event_rows(spark, rows)
-    pipeline.load_increment(spark, store, inc, [day], load_time_literal(), fixed_day=day)
+    pipeline.load_increment(spark, store, inc, [day], load_time_literal(), fixed_day=day, **options)
 
 
 def content(spark, store):
@@ -124,6 +124,20 @@ def test_contract_report_is_kept(spark):
     assert rep == {"null_id": 0, "too_long": 0, "repeated_id": 1}
 
 
+def test_strict_load_stops_before_writing(spark):
+    store = store_with_history(spark)
+    before = sorted(map(tuple, read_event(spark, store).select("id", "event_date").collect()), key=str)
+    rows = [(None, ts(D1, 2), "u1"), ("x" * 257, ts(D1, 3), "u1"), ("n1", ts(D1, 4), "u1")]
+    with pytest.raises(quality.GateFailed) as stop:
+        load(spark, store, rows, D1, strict=True)
+    assert {(r["check"], r["observed"]) for r in stop.value.rows} == {("null_id", 1), ("too_long", 1)}
+    assert sorted(map(tuple, read_event(spark, store).select("id", "event_date").collect()), key=str) == before
+    load(spark, store, rows, D1)
+    assert [i for i, day in content(spark, store) if day == D1] == ["n1"]
+    rep = {r["check"]: r["observed"] for r in spark.read.parquet(store.path("reports/column_contract")).collect()}
+    assert rep == {"null_id": 1, "too_long": 1, "repeated_id": 0}
+
+
 def test_day_order_does_not_matter(spark, data_dir):
     from daybook.plans import jobs
     root = f"{data_dir}/sf0.001"
