@@ -183,6 +183,8 @@ def _paths(docs: DataFrame, length: int, seen: np.ndarray) -> DataFrame:
 
 def _later(pieces: DataFrame, keys: list[str], n: Column) -> DataFrame:
     """Pieces (doc_id, at and ``keys``) that an earlier document holds, with their source."""
+    # One shuffle serves the grouping and the join: both read the same columns and rows.
+    pieces = pieces.dropna(subset=["doc_id", *keys]).repartition(*keys)
     source = (pieces.groupBy(*keys).agg(F.min("doc_id").alias("source_id"), F.max("doc_id").alias("_last"),
                                         F.min_by("at", "doc_id").alias("source_at"))
               .where("_last > source_id").drop("_last"))
@@ -199,7 +201,7 @@ def repeated_spans(docs: DataFrame, length: int = 20) -> DataFrame:
     work = new_work_dir(docs.sparkSession, "repeats")
     _paths(docs, length, _filter(_anchors(docs, length))).write.parquet(f"{work}/paths")
     paths = docs.sparkSession.read.parquet(f"{work}/paths")
-    copies = _later(paths.select("doc_id", "at", "h1", "h2", F.size("edges").alias("n")), ["h1", "h2"], F.col("n"))
+    copies = _later(paths.select("doc_id", "at", "h1", "h2", F.size("edges").alias("n")), ["h1", "h2", "n"], F.col("n"))
 
     kinds = paths.groupBy("anchor", "h1", "h2").agg(F.min("doc_id").alias("doc_id"))
     branching = kinds.groupBy("anchor").count().where("count > 1").select("anchor")
