@@ -4,7 +4,11 @@ A trie of byte contexts, counted over all training texts, predicts each byte of
 up to ``ORDER`` bytes before it.  A byte that a context never saw costs an escape to the
 next shorter context, where the symbols just ruled out are excluded.  Contexts start at the
 beginning of a word, so a word costs the same wherever it stands: each distinct word of the
-corpus is coded once, and a text's score is the sum over its words and its end.
+corpus is coded once, and a text's code length is the sum over its words and its end.
+
+Each common kind of training text, such as a language, has a trie of its own.  A text's kind
+is never looked at when it is scored: its probability is the mean of what all tries give it,
+so the trie that fits the text decides.
 """
 
 from __future__ import annotations
@@ -32,6 +36,16 @@ MIN_SHARE = 1 / 2**20
 #: Words with at least this share of all tokens are looked up while a text is cut, without a
 #: shuffle; there are at most 1 / share of them.
 COMMON_SHARE = 1 / 300_000
+#: The commonest kinds of text have a trie each; all other texts share one more.
+MOST_KINDS = 7
+#: The trie's number stands above the packed bytes.
+TRIE_SHIFT = 56
+TRIE_BITS = 127 << TRIE_SHIFT
+
+
+def low_bytes(n: int) -> int:
+    """Mask that keeps the last ``n`` bytes of a gram and its trie."""
+    return TRIE_BITS | (1 << 8 * n) - 1
 
 
 def byte_grams(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -81,7 +95,7 @@ def build_levels(table: pd.DataFrame) -> list[Level]:
         kinds = np.diff(np.append(first, len(grams))).astype(np.float64)
         excluded = np.zeros(len(contexts))
         if k and len(grams):
-            at, _ = find(levels[-1].grams, grams & ((1 << 8 * k) - 1))
+            at, _ = find(levels[-1].grams, grams & low_bytes(k))
             excluded = np.add.reduceat(levels[-1].counts[at], first)
         levels.append(Level(grams, counts, contexts, totals, kinds, excluded))
     return levels
@@ -93,7 +107,7 @@ def code_lengths(levels: list[Level], grams: np.ndarray) -> np.ndarray:
     todo = np.arange(len(grams))
     lost_count, lost_kinds = np.zeros(len(grams)), np.zeros(len(grams))  # symbols excluded so far
     for k in range(ORDER, -1, -1):
-        level, keys = levels[k], grams[todo] & ((1 << 8 * (k + 1)) - 1)
+        level, keys = levels[k], grams[todo] & low_bytes(k + 1)
         context, known = find(level.contexts, keys >> 8)
         if not len(level.contexts):
             continue
@@ -110,22 +124,26 @@ def code_lengths(levels: list[Level], grams: np.ndarray) -> np.ndarray:
     return out
 
 
-def train_levels(vocabulary: DataFrame, ends: int) -> list[Level]:
-    """The trie's counts from (word, c), and ``ends`` texts that end."""
+def train_levels(vocabulary: DataFrame, ends: list[int]) -> list[Level]:
+    """The tries' counts from (word, c0, c1, ...), a count for each trie, and how many texts of
+    each end."""
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             grams, owner = byte_grams(batch["word"].tolist())
-            unique, place = np.unique(grams, return_inverse=True)
-            yield pd.DataFrame({"gram": unique, "n": np.bincount(place, batch["c"].to_numpy()[owner]).astype(np.int64)})
+            for trie in range(len(ends)):
+                n = batch[f"c{trie}"].to_numpy()[owner]
+                unique, place = np.unique(grams[n > 0] | trie << TRIE_SHIFT, return_inverse=True)
+                yield pd.DataFrame({"gram": unique, "n": np.bincount(place, n[n > 0], len(unique)).astype(np.int64)})
 
     spark = vocabulary.sparkSession
     work = new_work_dir(spark, "contexts")
-    (vocabulary.where("c > 0").select("word", "c").mapInPandas(count, "gram bigint, n bigint")
-     .unionAll(spark.createDataFrame([(END_GRAM, ends)], "gram bigint, n bigint").where("n > 0"))
+    end_rows = [(END_GRAM | trie << TRIE_SHIFT, n) for trie, n in enumerate(ends)]
+    (vocabulary.where("c > 0").select("word", *[f"c{trie}" for trie in range(len(ends))]).mapInPandas(count, "gram bigint, n bigint")
+     .unionAll(spark.createDataFrame(end_rows, "gram bigint, n bigint").where("n > 0"))
      .groupBy("gram").agg(F.sum("n").alias("n")).write.parquet(f"{work}/grams"))
     grams = spark.read.parquet(f"{work}/grams")
     least = (grams.agg(F.sum("n")).first()[0] or 0) * MIN_SHARE
-    masks = F.explode(F.array(*[F.struct(F.lit(k).alias("level"), F.lit((1 << 8 * (k + 1)) - 1).alias("mask")) for k in range(ORDER + 1)]))
+    masks = F.explode(F.array(*[F.struct(F.lit(k).alias("level"), F.lit(low_bytes(k + 1)).alias("mask")) for k in range(ORDER + 1)]))
     (grams.select("gram", "n", masks.alias("m")).groupBy("m.level", F.col("gram").bitwiseAND(F.col("m.mask")).alias("gram"))
      .agg(F.sum("n").alias("n")).write.parquet(f"{work}/levels"))
     table = spark.read.parquet(f"{work}/levels").withColumn("context", F.shiftright("gram", 8))
@@ -133,30 +151,32 @@ def train_levels(vocabulary: DataFrame, ends: int) -> list[Level]:
     return build_levels(table.join(kept, ["level", "context"]).select("level", "gram", "n").toArrow().to_pandas())
 
 
-def count_words(docs: DataFrame) -> DataFrame:
-    """(word, c, uses): occurrences of every word in training texts and in all texts."""
+def count_words(docs: DataFrame, tries: int) -> DataFrame:
+    """(word, c0, c1, ..., c, uses): occurrences of every word in the training texts of each
+    trie, in all training texts and in all texts."""
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            learned, other = Counter(), Counter()
-            for text, train in zip(batch["text"], batch["train"]):
-                (learned if train else other).update(text.lower().split())
-            for counter, share in ((learned, 1), (other, 0)):
-                n = np.fromiter(counter.values(), dtype=np.int64, count=len(counter))
-                yield pd.DataFrame({"word": list(counter), "c": n * share, "uses": n})
+            counters = [Counter() for _ in range(tries + 1)]  # the last one for texts not learned from
+            for text, train, trie in zip(batch["text"], batch["train"], batch["trie"]):
+                counters[trie if train else tries].update(text.lower().split())
+            for trie, counter in enumerate(counters):
+                yield pd.DataFrame({"word": list(counter), "trie": trie, "n": np.fromiter(counter.values(), dtype=np.int64, count=len(counter))})
 
-    return (docs.select("text", "train").mapInPandas(count, "word binary, c bigint, uses bigint")
-            .groupBy("word").agg(F.sum("c").alias("c"), F.sum("uses").alias("uses")))
+    learned = [F.sum(F.when(F.col("trie") == trie, F.col("n")).otherwise(0)).alias(f"c{trie}") for trie in range(tries)]
+    return (docs.select("text", "train", "trie").mapInPandas(count, "word binary, trie int, n bigint")
+            .groupBy("word").agg(*learned, F.sum(F.when(F.col("trie") < tries, F.col("n")).otherwise(0)).alias("c"), F.sum("n").alias("uses")))
 
 
 def split_sums(docs: DataFrame, common: pd.DataFrame) -> DataFrame:
-    """Per text one row with the sums over its ``common`` words (and its end), whose ``word``
-    is NULL, and one row for each other word."""
+    """Per text one row with the sums over its ``common`` words, whose ``word`` is NULL, and one
+    row for each other word.  ``common`` has the word and the columns to sum."""
     shared = docs.sparkSession.sparkContext.broadcast(common)
+    names = [c for c in common.columns if c != "word"]
 
     def look_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         table = shared.value
         place = dict(zip(table["word"], range(len(table))))
-        values = np.vstack([table[["known", "base", "p"]].to_numpy(np.float64), np.zeros(3)])
+        values = np.vstack([table[names].to_numpy(np.float64), np.zeros(len(names))])
         for batch in batches:
             rest, owner, sums, sizes = [], [], [], []
             for k, text in enumerate(batch["text"]):
@@ -168,54 +188,68 @@ def split_sums(docs: DataFrame, common: pd.DataFrame) -> DataFrame:
                 sums.append(values[at].sum(axis=0))
                 sizes.append(len(words) - len(other))
             ids = batch["doc_id"].to_numpy()
-            known, base, p = np.array(sums).T
-            yield pd.DataFrame({"doc_id": ids, "word": None, "n": sizes, "known": known.astype(np.int64), "base": base, "p": p})
-            yield pd.DataFrame({"doc_id": ids[owner], "word": rest, "n": 1, "known": 0, "base": 0.0, "p": 0.0})
+            yield pd.DataFrame({"doc_id": ids, "word": None, "n": sizes, **dict(zip(names, np.array(sums).T))})
+            yield pd.DataFrame({"doc_id": ids[owner], "word": rest, "n": 1, **dict.fromkeys(names, 0.0)})
 
     return docs.select("doc_id", "text").mapInPandas(
-        look_up, "doc_id bigint, word binary, n bigint, known bigint, base double, p double")
+        look_up, "doc_id bigint, word binary, n bigint, " + ", ".join(f"{c} double" for c in names))
 
 
 def score_documents(docs: DataFrame) -> DataFrame:
     """(doc_id, n_tokens, n_known, train_tokens, base_score, score) per row of ``docs``
-    (doc_id, text and the boolean ``train``).
+    (doc_id, text, the boolean ``train`` and, if texts are of several kinds, ``kind``).
 
     Tokens are the words (ASCII letters lower-cased) and one end per text; NULL text is empty.
     ``n_known`` tokens occur in training texts, ``base_score`` sums their smoothed log10
-    frequencies and ``score`` the log10 probabilities of the PPM model.  Rows that share a
-    doc_id are scored as one text in several parts.
+    frequencies and ``score`` is the log10 probability of the text under the PPM tries.
+    ``kind`` only sorts training texts into tries; texts of unknown or rare kinds share one.
+    Rows that share a doc_id are scored as one text in several parts.
     """
     spark = docs.sparkSession
     ship_package(spark)
     work = new_work_dir(spark, "scores")
+    kind = F.col("kind").cast("string") if "kind" in docs.columns else F.lit(None).cast("string")
     docs = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).cast("binary").alias("text"),
-                       F.coalesce("train", F.lit(False)).alias("train"))
-    count_words(docs).write.parquet(f"{work}/counts")
+                       F.coalesce("train", F.lit(False)).alias("train"), kind.alias("kind"))
+    learned = docs.where("train")
+    kinds = (learned.where("kind IS NOT NULL").groupBy("kind").count().orderBy(F.desc("count"), "kind").limit(MOST_KINDS).collect())
+    ends = learned.count()
+    texts = [r["count"] for r in kinds]
+    if not kinds or sum(texts) < ends:
+        texts.append(ends - sum(texts))
+    trie = F.coalesce(*[F.when(F.col("kind") == r["kind"], i) for i, r in enumerate(kinds)], F.lit(len(texts) - 1))
+    count_words(docs.withColumn("trie", trie), len(texts)).write.parquet(f"{work}/counts")
     counts = spark.read.parquet(f"{work}/counts")
-    ends = docs.where("train").count()
     seen, distinct, uses = counts.agg(F.sum("c"), F.count(F.when(F.col("c") > 0, 1)), F.sum("uses")).first()
-    total, kinds = (seen or 0) + ends, distinct + (ends > 0)
+    total, vocabulary = (seen or 0) + ends, distinct + (ends > 0)
 
-    levels = train_levels(counts, ends)
+    levels = train_levels(counts, texts)
     shared = spark.sparkContext.broadcast(levels)
+    tries = [f"p{i}" for i in range(len(texts))]
 
     def code(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             grams, owner = byte_grams(batch["word"].tolist())
-            yield batch.assign(p=np.bincount(owner, code_lengths(shared.value, grams), len(batch)))
+            grams, place = np.unique(grams, return_inverse=True)
+            yield batch.assign(**{p: np.bincount(owner, code_lengths(shared.value, grams | i << TRIE_SHIFT)[place], len(batch))
+                                  for i, p in enumerate(tries)})
 
-    base = lambda c: F.log10((c + 0.5) / (total + 0.5 * (kinds + 1)))
-    (counts.mapInPandas(code, "word binary, c bigint, uses bigint, p double")
-     .select("word", "uses", (F.col("c") > 0).cast("long").alias("known"), base(F.col("c")).alias("base"), "p")
+    base = lambda c: F.log10((c + 0.5) / (total + 0.5 * (vocabulary + 1)))
+    (counts.select("word", "c", "uses").mapInPandas(code, "word binary, c bigint, uses bigint, " + ", ".join(f"{p} double" for p in tries))
+     .select("word", "uses", (F.col("c") > 0).cast("double").alias("known"), base(F.col("c")).alias("base"), *tries)
      .write.parquet(f"{work}/coded"))
     coded = spark.read.parquet(f"{work}/coded")
     is_common = F.col("uses") >= math.ceil((uses or 0) * COMMON_SHARE)
     split_sums(docs, coded.where(is_common).drop("uses").toArrow().to_pandas()).write.parquet(f"{work}/sums")
     sums = spark.read.parquet(f"{work}/sums")
-    rare = (sums.where("word IS NOT NULL").select("doc_id", "word", "n")
-            .join(coded.where(~is_common), "word").select("doc_id", "n", "known", "base", "p"))
-    end = docs.select("doc_id", F.lit(1).cast("long").alias("n"), F.lit(int(ends > 0)).cast("long").alias("known"),
-                      base(F.lit(ends)).alias("base"), F.lit(float(code_lengths(levels, np.array([END_GRAM]))[0])).alias("p"))
-    return (sums.where("word IS NULL").drop("word").unionAll(rare).unionAll(end).groupBy("doc_id")
-            .agg(F.sum("n").alias("n_tokens"), F.sum("known").alias("n_known"), F.lit(total).cast("long").alias("train_tokens"),
-                 F.sum("base").alias("base_score"), F.sum("p").alias("score")))
+    columns = ["doc_id", "n", "known", "base", *tries]
+    rare = sums.where("word IS NOT NULL").select("doc_id", "word", "n").join(coded.where(~is_common), "word").select(columns)
+    last = [float(code_lengths(levels, np.array([END_GRAM | i << TRIE_SHIFT]))[0]) for i in range(len(tries))]
+    end = docs.select("doc_id", F.lit(1).cast("long").alias("n"), F.lit(float(ends > 0)).alias("known"),
+                      base(F.lit(ends)).alias("base"), *[F.lit(x).alias(p) for x, p in zip(last, tries)])
+    per_text = (sums.where("word IS NULL").select(columns).unionAll(rare).unionAll(end).groupBy("doc_id")
+                .agg(*[F.sum(c).alias(c) for c in columns[1:]]).withColumn("best", F.array_max(F.array(*tries))))
+    shares = sum((F.pow(F.lit(10.0), F.col(p) - F.col("best")) for p in tries), F.lit(0.0))
+    return per_text.select("doc_id", F.col("n").alias("n_tokens"), F.col("known").cast("long").alias("n_known"),
+                           F.lit(total).cast("long").alias("train_tokens"), F.col("base").alias("base_score"),
+                           (F.col("best") + F.log10(shares / len(tries))).alias("score"))

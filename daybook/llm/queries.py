@@ -79,7 +79,8 @@ def repeated_passages_removed(spark: SparkSession, root: str) -> DataFrame:
 def text_scores(spark: SparkSession, root: str) -> DataFrame:
     """Word-frequency and PPM scores of every document; a fifth of them is never learned from."""
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 1
-    scores = compression_model.score_documents(documents(spark, root).withColumn("train", ~held_out))
+    docs = read_table(spark, root, "documents", ["doc_id", "text", "lang"]).withColumnRenamed("lang", "kind")
+    scores = compression_model.score_documents(docs.withColumn("train", ~held_out))
     return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
 
 
