@@ -124,9 +124,9 @@ def code_lengths(levels: list[Level], grams: np.ndarray) -> np.ndarray:
     return out
 
 
-def train_levels(vocabulary: DataFrame, ends: list[int]) -> list[Level]:
+def train_levels(vocabulary: DataFrame, ends: list[int], symbols: int) -> list[Level]:
     """The tries' counts from (word, c0, c1, ...), a count for each trie, and how many texts of
-    each end."""
+    each end; ``symbols`` is the sum of all counts."""
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             grams, owner = byte_grams(batch["word"].tolist())
@@ -138,16 +138,14 @@ def train_levels(vocabulary: DataFrame, ends: list[int]) -> list[Level]:
     spark = vocabulary.sparkSession
     work = new_work_dir(spark, "contexts")
     end_rows = [(END_GRAM | trie << TRIE_SHIFT, n) for trie, n in enumerate(ends)]
-    (vocabulary.where("c > 0").select("word", *[f"c{trie}" for trie in range(len(ends))]).mapInPandas(count, "gram bigint, n bigint")
-     .unionAll(spark.createDataFrame(end_rows, "gram bigint, n bigint").where("n > 0"))
-     .groupBy("gram").agg(F.sum("n").alias("n")).write.parquet(f"{work}/grams"))
-    grams = spark.read.parquet(f"{work}/grams")
-    least = (grams.agg(F.sum("n")).first()[0] or 0) * MIN_SHARE
+    grams = (vocabulary.where("c > 0").select("word", *[f"c{trie}" for trie in range(len(ends))]).mapInPandas(count, "gram bigint, n bigint")
+             .unionAll(spark.createDataFrame(end_rows, "gram bigint, n bigint").where("n > 0"))
+             .groupBy("gram").agg(F.sum("n").alias("n")))
     masks = F.explode(F.array(*[F.struct(F.lit(k).alias("level"), F.lit(low_bytes(k + 1)).alias("mask")) for k in range(ORDER + 1)]))
     (grams.select("gram", "n", masks.alias("m")).groupBy("m.level", F.col("gram").bitwiseAND(F.col("m.mask")).alias("gram"))
      .agg(F.sum("n").alias("n")).write.parquet(f"{work}/levels"))
     table = spark.read.parquet(f"{work}/levels").withColumn("context", F.shiftright("gram", 8))
-    kept = table.groupBy("level", "context").agg(F.sum("n").alias("total")).where(F.col("total") >= least)
+    kept = table.groupBy("level", "context").agg(F.sum("n").alias("total")).where(F.col("total") >= symbols * MIN_SHARE)
     return build_levels(table.join(kept, ["level", "context"]).select("level", "gram", "n").toArrow().to_pandas())
 
 
@@ -220,10 +218,11 @@ def score_documents(docs: DataFrame) -> DataFrame:
     trie = F.coalesce(*[F.when(F.col("kind") == r["kind"], i) for i, r in enumerate(kinds)], F.lit(len(texts) - 1))
     count_words(docs.withColumn("trie", trie), len(texts)).write.parquet(f"{work}/counts")
     counts = spark.read.parquet(f"{work}/counts")
-    seen, distinct, uses = counts.agg(F.sum("c"), F.count(F.when(F.col("c") > 0, 1)), F.sum("uses")).first()
+    seen, distinct, uses, symbols = counts.agg(F.sum("c"), F.count(F.when(F.col("c") > 0, 1)), F.sum("uses"),
+                                               F.sum(F.col("c") * (F.length("word") + 1))).first()
     total, vocabulary = (seen or 0) + ends, distinct + (ends > 0)
 
-    levels = train_levels(counts, texts)
+    levels = train_levels(counts, texts, (symbols or 0) + ends)
     shared = spark.sparkContext.broadcast(levels)
     tries = [f"p{i}" for i in range(len(texts))]
 
@@ -235,15 +234,16 @@ def score_documents(docs: DataFrame) -> DataFrame:
                                   for i, p in enumerate(tries)})
 
     base = lambda c: F.log10((c + 0.5) / (total + 0.5 * (vocabulary + 1)))
-    (counts.select("word", "c", "uses").mapInPandas(code, "word binary, c bigint, uses bigint, " + ", ".join(f"{p} double" for p in tries))
-     .select("word", "uses", (F.col("c") > 0).cast("double").alias("known"), base(F.col("c")).alias("base"), *tries)
+    (counts.select("word", "c", "uses").mapInPandas(code, "word binary, c bigint, uses bigint, " + ", ".join(f"{p} float" for p in tries))
      .write.parquet(f"{work}/coded"))
     coded = spark.read.parquet(f"{work}/coded")
     is_common = F.col("uses") >= math.ceil((uses or 0) * COMMON_SHARE)
-    split_sums(docs, coded.where(is_common).drop("uses").toArrow().to_pandas()).write.parquet(f"{work}/sums")
+    measures = [(F.col("c") > 0).cast("double").alias("known"), base(F.col("c")).alias("base"), *tries]
+    split_sums(docs, coded.where(is_common).select("word", *measures).toArrow().to_pandas()).write.parquet(f"{work}/sums")
     sums = spark.read.parquet(f"{work}/sums")
     columns = ["doc_id", "n", "known", "base", *tries]
-    rare = sums.where("word IS NOT NULL").select("doc_id", "word", "n").join(coded.where(~is_common), "word").select(columns)
+    rare = (sums.where("word IS NOT NULL").select("doc_id", "word", "n")
+            .join(coded.where(~is_common).drop("uses"), "word").select("doc_id", "n", *measures))
     last = [float(code_lengths(levels, np.array([END_GRAM | i << TRIE_SHIFT]))[0]) for i in range(len(tries))]
     end = docs.select("doc_id", F.lit(1).cast("long").alias("n"), F.lit(float(ends > 0)).alias("known"),
                       base(F.lit(ends)).alias("base"), *[F.lit(x).alias(p) for x, p in zip(last, tries)])

@@ -145,6 +145,16 @@ def test_scores(docs, empty):
     assert compression_model.score_documents(empty).count() == 0
 
 
+def test_tries_by_kind_fit_better(spark):
+    make = lambda letters: " ".join("".join(rng.choices(letters, k=3)) for _ in range(200))
+    rows = [(i, make("abcd" if i % 2 else "wxyz"), i < 40, "ab" if i % 2 else "wx") for i in range(60)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, train boolean, kind string")
+    one, two = (sum(r["score"] for r in compression_model.score_documents(t).collect() if r["doc_id"] >= 40)
+                for t in (table.drop("kind"), table))
+    # Knowing the kind saves one of two equally common choices for every word.
+    assert two - one > 0.8 * 20 * 200 * np.log10(2)
+
+
 def test_languages_of_unseen_texts(spark, empty):
     make = lambda letters: " ".join("".join(rng.choices(letters, k=5)) for _ in range(60))
     rows = [(i, make("abcde" if i % 2 else "vwxyz"), "ab" if i % 2 else "vw") for i in range(60)]
