@@ -3,6 +3,7 @@
 Commands:
 
 - ``run-daily --root R --store S --run-id N``: one scheduled run end to end
+- ``fetch --store S --url U --workspace W --start D --end D``: fetch days from the feed service and load them
 - ``backfill --root R --store S --start D --end D``: load a day range, rebuild the sequence
 - ``resume --root R --store S --start D --end D``: finish a stopped backfill
 - ``replay --root R --store S``: run every logged run in start order
@@ -32,6 +33,14 @@ def build_parser() -> argparse.ArgumentParser:
         if name in ("backfill", "resume"):
             c.add_argument("--start", required=True)
             c.add_argument("--end", required=True)
+    c = sub.add_parser("fetch")
+    c.add_argument("--store", required=True)
+    c.add_argument("--url", required=True, help="address of the feed service")
+    c.add_argument("--workspace", action="append", required=True, help="may be given several times")
+    c.add_argument("--token-env", default="FEED_TOKEN", help="environment variable that holds the access token")
+    c.add_argument("--start", required=True)
+    c.add_argument("--end", required=True)
+    c.add_argument("--run-id", type=int, default=None)
     c = sub.add_parser("catch-up")
     c.add_argument("--store", required=True)
     c.add_argument("--max-files", type=int, default=None)
@@ -60,6 +69,12 @@ def main(argv: list[str] | None = None) -> int:
         seed_event_table(store, jobs.event_history(spark, args.root))
     elif args.command == "run-daily":
         print(pipeline.run_daily(spark, args.root, store, args.run_id, strict=args.strict))
+    elif args.command == "fetch":
+        from daybook.plans.store import days_between
+        from daybook.sources.feed_api import fetch_pages
+        run = {} if args.run_id is None else {"run_id": str(args.run_id)}
+        pages = fetch_pages(spark, args.start, args.end, args.workspace, url=args.url, token_env=args.token_env, **run)
+        pipeline.load_from_source(spark, store, pages, days_between(args.start, args.end))
     elif args.command == "backfill":
         pipeline.backfill(spark, args.root, store, args.start, args.end)
     elif args.command == "resume":

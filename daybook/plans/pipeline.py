@@ -239,22 +239,33 @@ def replay_run_log(spark: SparkSession, root: str, store: EventStore,
     return outcomes
 
 
+def land_source_pages(spark: SparkSession, store: EventStore, pages: DataFrame) -> None:
+    """Land pages read with the ``feed_pages`` data source.
 
-def land_source_pages(spark: SparkSession, store: EventStore, pages: DataFrame, workspace: str) -> None:
-    """Land pages read with the ``feed_pages`` data source for one workspace.
-
-    Any page carrying an error fails the landing before anything is written (the raw
-    data of those days stays as it was); otherwise each page body is written as one
-    envelope line, replacing the days' raw partitions.
+    The pages are fetched once and kept in the shared folder.  Any page carrying an error
+    fails the landing before the raw zone is written; otherwise each page body is written as
+    one envelope line, replacing the raw partitions of its workspace, feed and day.
+    """
+    path = f"{new_work_dir(spark, 'pages')}/pages"
+    pages.write.parquet(path)
+    answers = spark.read.schema(pages.schema).parquet(path)
+    error = F.get_json_object("body", "$.error")
+    errors = answers.where(error.isNotNull()).select("workspace", "feed", "dt", "page", error.alias("error")).limit(20).collect()
+    if errors:
+        raise quality.GateFailed("source_error_guard", [r.asDict() for r in errors])
+    write_envelopes(answers.select(F.col("body").alias("value"), "dt", "feed", "workspace"), store.raw)
+
+
+def load_from_source(spark: SparkSession, store: EventStore, pages: DataFrame, days: Sequence[str],
+                     load_time: Column | None = None) -> None:
+    """Fetch, guard, land, process and load ``days`` from the feed service, then rebuild the sequence.
+
+    ``pages`` comes from ``fetch_pages`` for the same days.  An error answer, "not found"
+    included, stops the load before anything is landed.
     """
-    bodies = pages.select("feed", "dt", "page", "body").persist()
-    try:
-        errors = (bodies.where(F.get_json_object("body", "$.error").isNotNull())
-                  .select("feed", "dt", "page", F.get_json_object("body", "$.error").alias("error"))
-                  .limit(20).collect())
-        if errors:
-            raise quality.GateFailed("source_error_guard", [r.asDict() for r in errors])
-        lines = bodies.select(F.col("body").alias("value"), "dt", "feed", F.lit(workspace).alias("workspace"))
-        write_envelopes(lines, store.raw)
-    finally:
-        bodies.unpersist()
+    load_time = load_time if load_time is not None else load_time_literal()
+    land_source_pages(spark, store, pages)
+    process_days(store, scan_raw(spark, store.raw, days), days)
+    load_increment(spark, store, read_processed(spark, store, days), days, load_time, day_col=F.col("dt"))
+    mark_complete(spark, store, days)
+    rebuild_sequence(spark, store, load_time)

@@ -1,38 +1,34 @@
-"""Read a feed service as a Spark data source: one input partition per (feed, day).
+"""Read a feed service as a Spark data source: one input partition per (workspace, feed, day).
 
-Executors fetch the pages, not the driver: each partition asks its transport for the
-first page of its (feed, day), follows the continuation token until the last page, and
-returns one row per page ``(feed, dt, page, body)`` with the response as JSON text.
-Error pages are returned like any other page, so the error guard can inspect them before
-anything lands.  Usage::
+Executors fetch the pages, not the driver: each partition asks its transport for the first
+page of its day, follows the continuation token until the last page, and returns one row per
+page ``(workspace, feed, dt, page, body)`` with the response as JSON text.  Error pages are
+returned like any other page, so the error guard can inspect them before anything lands::
 
-    register(spark)
-    pages = (spark.read.format("feed_pages")
-             .option("feeds", "App events,Web events")
-             .option("start", "2021-05-01").option("end", "2021-05-31")
-             .option("transport", "recorded").option("root", "/data/feeds").load())
-
-Transports:
-
-- ``recorded``: replays recorded responses (``feed_responses`` with the record tables under
-  ``root``) for one workspace, taking each day's defining fetch; reads only its slice.
-- ``http``: GETs ``<url>/<feed>?from=<day>&to=<day+1>[&offset=<token>]`` with a bearer
-  token read from the environment variable named by ``token_env`` (never from options),
-  a timeout and bounded retries.
+    pages = fetch_pages(spark, "2021-05-01", "2021-05-31", workspaces=["main"], run_id="2021060101",
+                        url="https://service.example/v0", token_env="FEED_TOKEN")
+
+The default transport, ``http``, GETs ``<url>/<workspace>/<feed>?from=<day>&to=<day+1>
+[&offset=<token>]`` with a bearer token read from the environment variable named by
+``token_env`` (never from options), a timeout and bounded retries.  ``transport`` may also name
+another subclass of ``Transport`` as ``module:class``; it is made from the reader's options.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
+import importlib
 import json
 import os
 import time
 from collections.abc import Iterator
 
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 from pyspark.sql.types import DateType, IntegerType, StringType, StructField, StructType
 
 PAGES_SCHEMA = StructType([
+    StructField("workspace", StringType()),
     StructField("feed", StringType()),
     StructField("dt", DateType()),
     StructField("page", IntegerType()),
@@ -41,48 +37,34 @@ PAGES_SCHEMA = StructType([
 
 
 class FeedDay(InputPartition):
-    def __init__(self, feed: str, day: str):
+    def __init__(self, workspace: str, feed: str, day: str):
+        self.workspace = workspace
         self.feed = feed
         self.day = day
 
 
-class RecordedTransport:
-    """Serves one workspace's recorded pages: the defining fetch of each (feed, day)."""
+class Transport:
+    """Asks a feed service for the pages of one day."""
 
-    def __init__(self, root: str, workspace: str | None = None):
-        self.root = root.rstrip("/")
-        self.workspace = workspace
+    def get(self, workspace: str, feed: str, day: str, offset: str | None) -> dict:
+        """The page that ``offset`` continues, or the first one."""
+        raise NotImplementedError
+
+    def pages(self, workspace: str, feed: str, day: str) -> Iterator[dict]:
+        """All pages up to the last one or the first error."""
+        offset, followed = None, set()
+        while offset not in followed:
+            followed.add(offset)
+            page = self.get(workspace, feed, day, offset)
+            yield page
+            offset = page.get("offset")
+            if page.get("error") is not None or not offset:
+                return
+        raise RuntimeError(f"fetch of {feed} {day} repeats the continuation token {offset!r}")
 
-    def pages(self, feed: str, day: str) -> Iterator[dict]:
-        import pyarrow.compute as pc
-        import pyarrow.dataset as ds
-        resp = ds.dataset(f"{self.root}/feed_responses.parquet").to_table(
-            filter=(pc.field("feed") == feed) & (pc.field("dt") == _dt.date.fromisoformat(day))).to_pylist()
-        if self.workspace is not None:
-            resp = [r for r in resp if r["workspace"] == self.workspace]
-        if not resp:
-            yield {"error": "NOT_FOUND", "records": [], "offset": None}
-            return
-        by_run: dict[tuple, list[dict]] = {}
-        for r in resp:
-            by_run.setdefault((r["workspace"], r["run_id"]), []).append(r)
-        # the most recent fetch of the day is what the service answers now
-        latest = max(by_run.values(), key=lambda rs: min(r["fetched_at"] for r in rs))
-        latest.sort(key=lambda r: r["page"])
-        table = "app_records" if feed.startswith("App") else "web_records"
-        ids = [r["response_id"] for r in latest]
-        recs = ds.dataset(f"{self.root}/{table}.parquet").to_table(
-            filter=pc.field("response_id").isin(ids)).to_pylist()
-        per_page: dict[int, list[dict]] = {}
-        for rec in recs:
-            fields = {k: v for k, v in rec.items() if k.isupper() and v is not None}
-            per_page.setdefault(rec["response_id"], []).append({"id": rec["record_id"], "fields": fields})
-        for r in latest:
-            yield {"records": per_page.get(r["response_id"], []), "error": r["error"], "offset": r["offset"]}
-
-
-class HttpTransport:
-    """GETs pages over HTTPS, following the ``offset`` continuation token."""
+
+class HttpTransport(Transport):
+    """GETs pages over HTTPS."""
 
     def __init__(self, url: str, token_env: str | None, timeout: float = 30.0, retries: int = 3):
         self.url = url.rstrip("/")
@@ -90,7 +72,7 @@ class HttpTransport:
         self.timeout = timeout
         self.retries = retries
 
-    def _get(self, feed: str, day: str, offset: str | None) -> dict:
+    def get(self, workspace: str, feed: str, day: str, offset: str | None) -> dict:
         import urllib.error
         import urllib.parse
         import urllib.request
@@ -98,7 +80,7 @@ class HttpTransport:
         query = {"from": day, "to": end}
         if offset:
             query["offset"] = offset
-        req = urllib.request.Request(f"{self.url}/{urllib.parse.quote(feed)}?{urllib.parse.urlencode(query)}")
+        req = urllib.request.Request(f"{self.url}/{urllib.parse.quote(workspace, safe='')}/{urllib.parse.quote(feed, safe='')}?{urllib.parse.urlencode(query)}")
         if self.token_env and os.environ.get(self.token_env):
             req.add_header("Authorization", f"Bearer {os.environ[self.token_env]}")
         for attempt in range(self.retries + 1):
@@ -118,26 +100,14 @@ class HttpTransport:
                 time.sleep(2 ** attempt)
         raise RuntimeError("unreachable")
 
-    def pages(self, feed: str, day: str) -> Iterator[dict]:
-        offset, followed = None, set()
-        while offset not in followed:
-            followed.add(offset)
-            page = self._get(feed, day, offset)
-            yield page
-            offset = page.get("offset")
-            if page.get("error") is not None or not offset:
-                return
-        raise RuntimeError(f"fetch of {feed} {day} repeats the continuation token {offset!r}")
-
 
-def make_transport(options: dict):
-    kind = options.get("transport", "recorded")
-    if kind == "recorded":
-        return RecordedTransport(options["root"], options.get("workspace"))
+def make_transport(options: dict) -> Transport:
+    kind = options.get("transport", "http")
     if kind == "http":
         return HttpTransport(options["url"], options.get("token_env"),
                              float(options.get("timeout", 30)), int(options.get("retries", 3)))
-    raise ValueError(f"unknown transport {kind}")
+    module, _, name = kind.partition(":")
+    return getattr(importlib.import_module(module), name)(options)
 
 
 class FeedPagesReader(DataSourceReader):
@@ -149,13 +119,16 @@ class FeedPagesReader(DataSourceReader):
         start = _dt.date.fromisoformat(self.options["start"])
         end = _dt.date.fromisoformat(self.options.get("end", self.options["start"]))
         days = [str(start + _dt.timedelta(days=i)) for i in range((end - start).days + 1)]
-        return [FeedDay(f, d) for f in feeds for d in days]
+        workspaces = json.loads(self.options["workspaces"])
+        return [FeedDay(w, f, d) for w in workspaces for f in feeds for d in days]
 
     def read(self, partition: FeedDay):
         transport = make_transport(self.options)
         day = _dt.date.fromisoformat(partition.day)
-        for i, page in enumerate(transport.pages(partition.feed, partition.day)):
-            yield (partition.feed, day, i, json.dumps(page, ensure_ascii=False, default=str))
+        run_id = self.options.get("run_id")
+        for i, page in enumerate(transport.pages(partition.workspace, partition.feed, partition.day)):
+            body = {**page, "page": i, "run_id": None if run_id is None else int(run_id)}
+            yield (partition.workspace, partition.feed, day, i, json.dumps(body, ensure_ascii=False, default=str))
 
 
 def register(spark) -> None:
@@ -177,3 +150,11 @@ class FeedPagesSource(DataSource):
 
     def reader(self, schema: StructType) -> DataSourceReader:
         return FeedPagesReader(self.options)
+
+
+def fetch_pages(spark: SparkSession, start: str, end: str, workspaces: list[str],
+                feeds: str = "App events,Web events", **options: str) -> DataFrame:
+    """Pages of every workspace, feed and day of [start, end]; ``options`` as in the module text."""
+    register(spark)
+    return (spark.read.format("feed_pages").options(start=start, end=end, feeds=feeds, workspaces=json.dumps(workspaces), **options)
+            .load())

@@ -1,45 +1,40 @@
-"""The feed data source fetches pages on executors and lands them in the raw zone."""
+"""The feed data source fetches pages on executors; they land in the raw zone and load."""
+
+from pathlib import Path
 
 import pytest
-from pyspark.sql import functions as F
 
 from daybook.operators.quality import GateFailed
 from daybook.plans import pipeline
-from daybook.plans.store import EventStore
+from daybook.plans.store import EventStore, read_event, read_sequence
 from daybook.session import new_work_dir
-from daybook.sources.feed_api import HttpTransport, register
+from daybook.sources.feed_api import HttpTransport, fetch_pages
 from daybook.sources.raw_zone import scan_raw
 
 
-def read_pages(spark, root, start, end):
-    register(spark)
-    return (spark.read.format("feed_pages").option("feeds", "App events,Web events")
-            .option("start", start).option("end", end)
-            .option("transport", "recorded").option("root", root).load())
+def read_pages(spark, start, end):
+    spark.sparkContext.addPyFile(str(Path(__file__).with_name("made_up_service.py")))
+    return fetch_pages(spark, start, end, ["main", "007"], transport="made_up_service:MadeUpService", run_id="5")
 
 
-def test_pages_land_and_read_back(spark, data_dir):
-    root = f"{data_dir}/sf0.01"
-    pages = read_pages(spark, root, "2021-05-01", "2021-05-03")
-    assert {r["dt"].isoformat() for r in pages.select("dt").distinct().collect()} == \
-        {"2021-05-01", "2021-05-02", "2021-05-03"}
+def test_days_load_from_the_service(spark):
     store = EventStore(new_work_dir(spark, "feed-source"))
-    ws = spark.read.parquet(f"{root}/feed_responses.parquet").select("workspace").first()[0]
-    pipeline.land_source_pages(spark, store, pages, ws)
-    landed = scan_raw(spark, store.raw, ["2021-05-02"])
-    expected = pages.where(F.col("dt") == F.lit("2021-05-02").cast("date")).select(
-        F.explode(F.from_json("body", "struct<records:array<struct<id:string>>>").records).alias("r"))
-    assert landed.count() == expected.count() > 0
-
-
-def test_error_pages_stop_the_landing(spark, data_dir):
-    root = f"{data_dir}/sf0.01"
+    days = ["2021-05-01", "2021-05-02"]
+    for _ in range(2):  # loading again changes nothing
+        pipeline.load_from_source(spark, store, read_pages(spark, *days), days)
+        landed = scan_raw(spark, store.raw, days, run_id=5).collect()
+        assert {r["workspace"] for r in landed} == {"main", "007"} and len(landed) == 2 * 2 * 2 * 3
+        # Three records a day, feed and workspace, one of them without an id.
+        events = read_event(spark, store).collect()
+        assert len(events) == 2 * 2 * 2 * 2 and {str(r["event_date"]) for r in events} == set(days)
+        assert read_sequence(spark, store).count() == len(events)
+
+
+def test_error_pages_stop_the_landing(spark):
     store = EventStore(new_work_dir(spark, "feed-source-error"))
-    # a day that is not in the recorded service answers NOT_FOUND
-    pages = read_pages(spark, root, "2030-01-01", "2030-01-01")
-    with pytest.raises(GateFailed):
-        pipeline.land_source_pages(spark, store, pages, "ws")
-    assert scan_raw(spark, store.raw, ["2030-01-01"]).count() == 0
+    with pytest.raises(GateFailed):  # the service does not know the second day
+        pipeline.load_from_source(spark, store, read_pages(spark, "2021-05-31", "2021-06-01"), ["2021-05-31", "2021-06-01"])
+    assert scan_raw(spark, store.raw, ["2021-05-31"]).count() == 0
 
 
 def test_http_transport_follows_continuation_tokens(monkeypatch):
@@ -48,10 +43,10 @@ def test_http_transport_follows_continuation_tokens(monkeypatch):
                "t1": {"records": [{"id": "r2"}], "offset": "t2"},
                "t2": {"records": [], "offset": None}}
     t = HttpTransport("https://service.invalid", token_env=None)
-    monkeypatch.setattr(t, "_get", lambda feed, day, offset: answers[offset])
-    assert [p["records"] for p in t.pages("App events", "2021-05-01")] == [[{"id": "r1"}], [{"id": "r2"}], []]
+    monkeypatch.setattr(t, "get", lambda workspace, feed, day, offset: answers[offset])
+    assert [p["records"] for p in t.pages("main", "App events", "2021-05-01")] == [[{"id": "r1"}], [{"id": "r2"}], []]
     answers["t1"] = {"error": {"type": "INVALID"}, "records": []}
-    assert len(list(t.pages("App events", "2021-05-01"))) == 2
+    assert len(list(t.pages("main", "App events", "2021-05-01"))) == 2
 
 
 def test_http_transport_retries_then_gives_up(monkeypatch):
@@ -80,8 +75,8 @@ def test_http_transport_retries_then_gives_up(monkeypatch):
     monkeypatch.setattr("urllib.request.urlopen", flaky)
     monkeypatch.setattr(api.time, "sleep", lambda s: None)
     t = HttpTransport("https://service.invalid", token_env=None, retries=3)
-    assert list(t.pages("Web events", "2021-05-01")) == [{"records": [], "offset": None}]
+    assert list(t.pages("main", "Web events", "2021-05-01")) == [{"records": [], "offset": None}]
     assert calls["n"] == 3
     calls["n"] = -10
     with pytest.raises(OSError):
-        list(HttpTransport("https://service.invalid", token_env=None, retries=1).pages("Web events", "2021-05-01"))
+        list(HttpTransport("https://service.invalid", token_env=None, retries=1).pages("main", "Web events", "2021-05-01"))
