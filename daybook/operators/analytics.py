@@ -39,14 +39,25 @@ def _per_scope(event: DataFrame, count_distinct) -> DataFrame:
     users["ALL"] = F.col("user_id")
     per_day = event.where(F.col("event_date").isNotNull()).groupBy("event_date").agg(
         *[count_distinct(users[s]).alias(s) for s in SCOPES])
+    return _stack_scopes(per_day)
+
+
+def _stack_scopes(per_day: DataFrame) -> DataFrame:
     stacked = F.explode(F.array(*[F.struct(F.lit(s).alias("scope"), F.col(s).alias("n")) for s in SCOPES]))
     return per_day.select("event_date", stacked.alias("_s")).select("event_date", "_s.scope", "_s.n")
 
 
 def daily_active_users(event: DataFrame) -> DataFrame:
-    """Exact distinct users per day and scope (APP, WEB, ALL); 0 where none."""
-    out = _per_scope(event, F.countDistinct)
-    return out.select("event_date", "scope", F.col("n").cast("long").alias("users"))
+    """Exact distinct users per day and scope (APP, WEB, ALL); 0 where none.
+
+    Rows are first reduced to one per day and user, so no row is expanded for a scope.
+    """
+    per_user = event.where(F.col("event_date").isNotNull()).groupBy("event_date", "user_id").agg(
+        *[F.bool_or(F.col("event_source") == s).alias(s) for s in ("APP", "WEB")])
+    known = F.col("user_id").isNotNull()
+    per_day = per_user.groupBy("event_date").agg(
+        F.count_if(known & F.col("APP")).alias("APP"), F.count_if(known & F.col("WEB")).alias("WEB"), F.count_if(known).alias("ALL"))
+    return _stack_scopes(per_day).select("event_date", "scope", F.col("n").cast("long").alias("users"))
 
 
 def approx_daily_active_users(event: DataFrame, rsd: float = 0.01) -> DataFrame:
