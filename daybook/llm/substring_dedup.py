@@ -164,7 +164,8 @@ def _paths(docs: DataFrame, length: int, seen: np.ndarray) -> DataFrame:
                 if not len(rows):
                     continue
                 doc, edges = stream.doc[rows], stream.windows(length)[rows]
-                new = np.concatenate(([True], (anchor[rows][1:] != anchor[rows][:-1]) | (doc[1:] != doc[:-1])))
+                new = np.concatenate(([True], (anchor[rows][1:] != anchor[rows][:-1]) | (doc[1:] != doc[:-1])
+                                      | (rows[1:] != rows[:-1] + 1)))
                 first = np.flatnonzero(new)
                 size = np.diff(np.append(first, len(rows)))
                 # A path's hash mixes its edges' hashes with their places in it.

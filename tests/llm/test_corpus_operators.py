@@ -119,6 +119,31 @@ def test_repeated_passages(docs, empty):
     assert substring_dedup.remove_repeats(empty).count() == 0
 
 
+def test_short_passage_twice_in_one_document(spark):
+    # made-up texts: 24 shared words stand once in the first document and twice, apart, in others
+    def apart(n: int) -> str:
+        return " ".join(f"u{rng.random()}" for _ in range(n))
+
+    shared = [" ".join(rng.choices(VOCABULARY, k=24)) for _ in range(40)]
+    texts = [apart(5) + " " + s + " " + apart(5) for s in shared]
+    for s in shared:
+        words = s.split()
+        edited = " ".join(words[:12] + ["edited"] + words[13:])
+        texts += [f"{apart(3)} {s} {apart(k)} {s} {apart(3)}" for k in (1, 2, 30)] + [f"{s} {edited} {s}"]
+    seen, expected = set(), {}
+    for i, text in enumerate(texts):
+        words = text.split()
+        keep = [True] * len(words)
+        for k in range(len(words) - 19):
+            window = tuple(words[k:k + 20])
+            if window in seen:
+                keep[k:k + 20] = [False] * 20
+            seen.add(window)
+        expected[i] = " ".join(w for w, k in zip(words, keep) if k)
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r["doc_id"]: r["kept_text"] for r in substring_dedup.remove_repeats(table).collect()} == expected
+
+
 def test_packing_fills_sequences():
     lengths = np.random.default_rng(3).integers(1, 1024, 5000)
     fills = np.bincount(packing.pack(lengths, 1024), lengths)
