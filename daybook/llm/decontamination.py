@@ -1,8 +1,8 @@
 """Find benchmark items in training documents, also with their numbers or names changed.
 
-Texts turn into templates: numbers, units after numbers and names inside sentences become
-typed placeholders.  Hashes of eight-token template windows join documents with benchmark
-items.  Matching windows that lie on one diagonal (same distance between both places) form a
+Texts turn into templates: numbers, units after numbers and capitalised words become typed
+placeholders.  Hashes of eight-token template windows join documents with benchmark items,
+whose windows also exist in lower case.  Matching windows that lie on one diagonal (same distance between both places) form a
 passage.  The replaced values must then be consistent: one value of the item always stands
 for one value in the document, as in a re-parameterised question.  Only SQL expressions.
 """
@@ -27,7 +27,7 @@ TOKEN = rf"{NUMBER}|[\p{{L}}\p{{M}}]+"
 
 def template(text: Column) -> Column:
     """Lower-case tokens with placeholders, one for each token of :func:`tokens`."""
-    named = F.regexp_replace(text, r"(?<=[\p{Ll},;]\x20)\p{Lu}\p{Ll}+(?![\p{L}\p{M}])", NAME)
+    named = F.regexp_replace(text, r"(?<![\p{L}\p{M}])\p{Lu}\p{Ll}+(?![\p{L}\p{M}])", NAME)
     united = F.regexp_replace(named, rf"(?<=\p{{N}}\x20?)(?:{UNITS})(?![\p{{L}}\p{{M}}])", UNIT)
     numbered = F.regexp_replace(united, NUMBER, NUM)
     return F.regexp_extract_all(F.lower(numbered), F.lit(rf"[{NUM}{UNIT}{NAME}]|[\p{{L}}\p{{M}}]+"), F.lit(0))
@@ -56,7 +56,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_tokens: int = 13) -> D
     """
     spark = docs.sparkSession
     work = new_work_dir(spark, "leaks")
-    windows(benchmark.dropDuplicates(["item_id"]), "item_id").write.parquet(f"{work}/items")
+    texts = benchmark.dropDuplicates(["item_id"])
+    lowered = texts.withColumn("text", F.lower("text"))
+    windows(texts, "item_id").unionAll(windows(lowered, "item_id")).distinct().write.parquet(f"{work}/items")
     items = spark.read.parquet(f"{work}/items")
     size = items.groupBy("id").agg((F.max("place") + WINDOW).alias("item_tokens"))
     wanted = items.select(F.col("id").alias("item_id"), F.col("place").alias("item_place"), "h")

@@ -104,6 +104,20 @@ def test_changed_benchmark_questions(spark, empty):
     assert decontamination.find_leaks(empty, items).count() == 0
 
 
+def leaks(spark, item, texts):
+    items = spark.createDataFrame([(1, item)], "item_id long, text string")
+    found = decontamination.find_leaks(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), items)
+    return sorted((r["doc_id"], r["start"], r["n_tokens"], r["n_changed"]) for r in found.collect())
+
+
+def test_renamed_questions_with_short_sentences(spark):
+    # a made-up question; copies with another name and numbers, in lower case and wrapped anew
+    ask = "{0} has {1} apples. {0} eats {2} of them. {0} buys {3} more at noon. How many apples does {0} have now?"
+    item = ask.format("Tom", 6, 8, 10)
+    copies = [ask.format("Eva", 7, 9, 11), item.lower(), item.replace(" ", "\n"), prose(40)]
+    assert leaks(spark, item, copies) == [(0, 0, 22, 4), (1, 0, 22, 0), (2, 0, 22, 0)]
+
+
 def test_repeated_passages(docs, empty):
     seen, expected = set(), {}
     for i, text in enumerate(TEXTS):
