@@ -2,14 +2,16 @@
 
 Texts turn into templates: numbers, units after numbers and capitalised words become typed
 placeholders.  Hashes of eight-token template windows join documents with benchmark items,
-whose windows also exist in lower case.  Matching windows that lie on one diagonal (same distance between both places) form a
-passage.  The replaced values must then be consistent: one value of the item always stands
-for one value in the document, as in a re-parameterised question.  Only SQL expressions.
+whose windows also exist in lower case.  A matching window fixes a diagonal (the distance
+between both places), along which all tokens are compared.  Tokens that match without a gap
+form a stretch.  Its replaced values must be consistent: one value of the item always stands
+for one value in the document, as in a re-parameterised question.  Of other stretches the
+verbatim parts count.  Only SQL expressions.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from daybook.llm.words import bind, window_hashes
@@ -46,52 +48,66 @@ def windows(table: DataFrame, id_col: str) -> DataFrame:
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, min_tokens: int = 13) -> DataFrame:
-    """One row per document and benchmark item found in it: doc_id, item_id, start (token in
+    """One row per passage of a benchmark item in a document: doc_id, item_id, start (token in
     the document), n_tokens (matched length), coverage (of the item) and n_changed (values
     that differ from the item's).
 
     A passage counts from ``min_tokens`` tokens on, or when it covers a whole shorter item.
     Items with fewer than ``WINDOW`` tokens and NULL texts match nothing.  Repeated rows
-    give one result per document and item.
+    give each passage once.
     """
     spark = docs.sparkSession
     work = new_work_dir(spark, "leaks")
-    texts = benchmark.dropDuplicates(["item_id"])
+    benchmark.dropDuplicates(["item_id"]).select("item_id", "text").write.parquet(f"{work}/texts")
+    texts = spark.read.parquet(f"{work}/texts")
     lowered = texts.withColumn("text", F.lower("text"))
     windows(texts, "item_id").unionAll(windows(lowered, "item_id")).distinct().write.parquet(f"{work}/items")
-    items = spark.read.parquet(f"{work}/items")
-    size = items.groupBy("id").agg((F.max("place") + WINDOW).alias("item_tokens"))
-    wanted = items.select(F.col("id").alias("item_id"), F.col("place").alias("item_place"), "h")
+    wanted = spark.read.parquet(f"{work}/items").select(F.col("id").alias("item_id"), F.col("place").alias("item_place"), "h")
     if wanted.count() <= MAX_BROADCAST_WINDOWS:
         wanted = F.broadcast(wanted)
-    runs = (windows(docs, "doc_id").join(wanted, "h")
-            .groupBy("id", "item_id", (F.col("place") - F.col("item_place")).alias("shift"))
-            .agg(F.countDistinct("place").alias("n"), F.min("place").alias("first"), F.max("place").alias("last"))
-            .join(size.withColumnRenamed("id", "item_id"), "item_id")
-            .where(F.col("n") + WINDOW - 1 >= F.least(F.lit(min_tokens), "item_tokens")))
-    runs.write.parquet(f"{work}/runs")
-    runs = spark.read.parquet(f"{work}/runs")
-    return _consistent(runs, docs, benchmark)
-
-
-def _consistent(runs: DataFrame, docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """Keep passages in which each replaced value of the item maps to one value of the document."""
-    length = F.col("last") - F.col("first") + WINDOW
-    texts = lambda table, key, name: table.select(key, F.coalesce("text", F.lit("")).alias(name))
-    matched = (runs.withColumnRenamed("id", "doc_id").join(texts(docs, "doc_id", "doc_text"), "doc_id")
-               .join(texts(benchmark.dropDuplicates(["item_id"]), "item_id", "item_text"), "item_id"))
-    item_from = F.col("first") - F.col("shift") + 1
-    aligned = F.arrays_zip(F.slice(template(F.col("item_text")), item_from, length).alias("kind"),
-                           F.slice(tokens(F.col("item_text")), item_from, length).alias("item"),
-                           F.slice(tokens(F.col("doc_text")), F.col("first") + 1, length).alias("doc"))
-    slots = bind(aligned, lambda all_tokens: F.array_distinct(F.transform(
-        F.filter(all_tokens, lambda t: t["kind"].isin(NUM, UNIT, NAME)),
-        lambda t: F.struct(t["item"].alias("item"), t["doc"].alias("doc")))))
-    # Exploding a one-element array keeps later filters from computing the slots again.
-    return (matched.select("doc_id", "item_id", "first", "item_tokens", length.alias("length"),
-                           F.explode_outer(F.array(slots)).alias("slots"))
-            .where(F.size("slots") == F.size(F.array_distinct(F.transform("slots", lambda x: x["item"]))))
-            .groupBy("doc_id", "item_id")
-            .agg(F.min("first").alias("start"), F.max("length").alias("n_tokens"),
-                 F.max(F.col("length") / F.col("item_tokens")).alias("coverage"),
-                 F.min(F.size(F.filter("slots", lambda x: x["item"] != x["doc"]))).alias("n_changed")))
+    (windows(docs, "doc_id").join(wanted, "h")
+     .select(F.col("id").alias("doc_id"), "item_id", (F.col("place") - F.col("item_place")).alias("shift"))
+     .distinct().write.parquet(f"{work}/diagonals"))
+    _aligned(spark.read.parquet(f"{work}/diagonals"), docs, texts).write.parquet(f"{work}/aligned")
+    return _passages(spark.read.parquet(f"{work}/aligned"), min_tokens)
+
+
+def _aligned(diagonals: DataFrame, docs: DataFrame, items: DataFrame) -> DataFrame:
+    """The token pairs along each diagonal: whether they are ``equal``, and how many pairs up
+    to each one do not match (``gaps``) or differ (``edits``)."""
+    first = F.greatest("shift", F.lit(0))
+    size = F.size("item_values")
+    items = items.select("item_id", template(F.col("text")).alias("item_kinds"), tokens(F.col("text")).alias("item_values"))
+    pairs = F.arrays_zip(F.slice("item_kinds", first - F.col("shift") + 1, size).alias("item_kind"),
+                         F.slice("item_values", first - F.col("shift") + 1, size).alias("item"),
+                         F.slice(template(F.col("text")), first + 1, size).alias("doc_kind"),
+                         F.slice(tokens(F.col("text")), first + 1, size).alias("doc"))
+    rows = (diagonals.join(docs.select("doc_id", "text"), "doc_id").join(items, "item_id")
+            .select("doc_id", "item_id", size.alias("item_tokens"), first.alias("first"),
+                    F.monotonically_increasing_id().alias("diagonal"), pairs.alias("pairs"))
+            .select("doc_id", "item_id", "item_tokens", "first", "diagonal", F.posexplode("pairs").alias("i", "t"))
+            .select("*", "t.*").drop("t"))
+    equal = F.coalesce(F.col("item") == F.col("doc"), F.lit(False))
+    alike = equal | F.coalesce(F.col("item_kind") == F.col("doc_kind"), F.lit(False))
+    so_far = Window.partitionBy("diagonal").orderBy("i")
+    return (rows.select("diagonal", "doc_id", "item_id", "item_tokens", (F.col("first") + F.col("i")).alias("place"), "i",
+                        "item", "doc", F.col("item_kind").isin(NUM, UNIT, NAME).alias("slot"), equal.alias("equal"), alike.alias("alike"))
+            .withColumn("gaps", F.sum((~F.col("alike")).cast("int")).over(so_far))
+            .withColumn("edits", F.sum((~F.col("equal")).cast("int")).over(so_far))
+            .where("alike"))
+
+
+def _passages(aligned: DataFrame, min_tokens: int) -> DataFrame:
+    """Stretches in which each replaced value of the item maps to one value of the document,
+    and the verbatim parts of all others."""
+    keys = ["diagonal", "doc_id", "item_id", "item_tokens", "gaps"]
+    long_enough = F.col("n_tokens") >= F.least(F.lit(min_tokens), "item_tokens")
+    measures = [F.min("place").alias("start"), F.count("*").cast("int").alias("n_tokens")]
+    slots = F.collect_set(F.when(F.col("slot"), F.struct("item", "doc")))
+    stretches = aligned.groupBy(*keys).agg(*measures, slots.alias("slots")).where(long_enough)
+    consistent = F.size("slots") == F.size(F.array_distinct(F.transform("slots", lambda x: x["item"])))
+    whole = stretches.where(consistent).withColumn("n_changed", F.size(F.filter("slots", lambda x: x["item"] != x["doc"])))
+    verbatim = (aligned.where("equal").join(stretches.where(~consistent).select("diagonal", "gaps"), ["diagonal", "gaps"], "left_semi")
+                .groupBy(*keys, "edits").agg(*measures).where(long_enough).withColumn("n_changed", F.lit(0)))
+    columns = ["doc_id", "item_id", "start", "n_tokens", (F.col("n_tokens") / F.col("item_tokens")).alias("coverage"), "n_changed"]
+    return whole.select(columns).unionAll(verbatim.select(columns)).distinct()

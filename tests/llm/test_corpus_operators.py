@@ -118,6 +118,15 @@ def test_renamed_questions_with_short_sentences(spark):
     assert leaks(spark, item, copies) == [(0, 0, 22, 4), (1, 0, 22, 0), (2, 0, 22, 0)]
 
 
+def test_parts_of_a_benchmark_item(spark):
+    # made-up texts: one of two equal numbers is altered; the middle is rewritten at equal length
+    a, b, c = (" ".join(rng.choices(VOCABULARY, k=20)) for _ in range(3))
+    item = f"{a} 12 {b} 12 {c}"
+    other = " ".join("new" for _ in b.split())
+    found = leaks(spark, item, [f"{a} 12 {b} 13 {c}", f"{a} 12 {other} 12 {c}"])
+    assert found == [(0, 0, 41, 0), (0, 42, 20, 0), (1, 0, 21, 0), (1, 41, 21, 0)]
+
+
 def test_repeated_passages(docs, empty):
     seen, expected = set(), {}
     for i, text in enumerate(TEXTS):
