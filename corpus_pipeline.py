@@ -28,16 +28,28 @@ def clean_lines(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     return kept.select(with_text(docs.columns, F.col("clean_text")))
 
 
+def numbered_rows(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """A stored copy of the rows with a unique ``_row``, since a doc_id may be NULL or repeated."""
+    path = f"{new_work_dir(spark, 'rows')}/docs"
+    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep the first document of every near-duplicate group."""
-    groups = simhash.near_duplicate_groups(docs)
-    return docs.join(groups.where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+    """Keep one row of every near-duplicate group: that of the smallest doc_id, if it has any."""
+    rows = numbered_rows(spark, docs)
+    groups = simhash.near_duplicate_groups(rows.select(F.col("_row").alias("doc_id"), "text"))
+    first = (groups.select(F.col("doc_id").alias("_row"), "component_id").join(rows.select("_row", "doc_id"), "_row")
+             .groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row")).alias("first")))
+    return rows.join(first.select("first._row"), "_row", "left_semi").select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents that hold a benchmark item."""
-    leaks = decontamination.find_leaks(docs, read_table(spark, root, "benchmark", ["item_id", "text"]))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    rows = numbered_rows(spark, docs)
+    leaks = decontamination.find_leaks(rows.select(F.col("_row").alias("doc_id"), "text"),
+                                       read_table(spark, root, "benchmark", ["item_id", "text"]))
+    return rows.join(leaks.select(F.col("doc_id").alias("_row")).distinct(), "_row", "left_anti").select(docs.columns)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
