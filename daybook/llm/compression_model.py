@@ -6,6 +6,10 @@ next shorter context, where the symbols just ruled out are excluded.  Contexts s
 beginning of a word, so a word costs the same wherever it stands: each distinct word of the
 corpus is coded once, and a text's code length is the sum over its words and its end.
 
+All counted contexts are kept, in a stored table.  It is joined with the words' symbols by the
+last two bytes of the context, so a task sees every longer context it needs.  Only contexts
+of one byte or none, and those at the start of a word, are few enough to be sent to all tasks.
+
 Each common kind of training text, such as a language, has a trie of its own.  A text's kind
 is never looked at when it is scored: its probability is the mean of what all tries give it,
 so the trie that fits the text decides.
@@ -30,9 +34,8 @@ ORDER = 6
 BEFORE, AFTER, END = 9, 32, 10
 #: What each symbol seen after a context gives up to the escape.
 DISCOUNT = 0.5
-#: A context is kept when it makes up at least this share of all symbols, so each order has
-#: at most 1 / MIN_SHARE contexts at any corpus size.
-MIN_SHARE = 1 / 2**20
+#: Contexts shorter than this many bytes are sent to all tasks; longer ones are joined.
+JOINED = 2
 #: Words with at least this share of all tokens are looked up while a text is cut, without a
 #: shuffle; there are at most 1 / share of them.
 COMMON_SHARE = 1 / 300_000
@@ -84,10 +87,10 @@ def find(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return at, keys[at] == wanted
 
 
-def build_levels(table: pd.DataFrame) -> list[Level]:
-    """Levels by context length from rows (level, gram, n)."""
-    levels: list[Level] = []
-    for k in range(ORDER + 1):
+def build_levels(table: pd.DataFrame, shorter: list[Level] | None = None) -> list[Level]:
+    """Levels by context length from rows (level, gram, n), after those of ``shorter`` contexts."""
+    levels = list(shorter or [])
+    for k in range(len(levels), int(table["level"].max()) + 1 if len(table) else ORDER + 1):
         rows = table[table["level"] == k].sort_values("gram")
         grams, counts = rows["gram"].to_numpy(np.int64), rows["n"].to_numpy(np.float64)
         contexts, first = np.unique(grams >> 8, return_index=True)
@@ -124,9 +127,18 @@ def code_lengths(levels: list[Level], grams: np.ndarray) -> np.ndarray:
     return out
 
 
-def train_levels(vocabulary: DataFrame, ends: list[int], symbols: int) -> list[Level]:
-    """The tries' counts from (word, c0, c1, ...), a count for each trie, and how many texts of
-    each end; ``symbols`` is the sum of all counts."""
+def rows_by_level(grams: np.ndarray, counts: np.ndarray, lengths: range) -> pd.DataFrame:
+    """Rows (level, gram, n) for each context length from the counts of longer grams."""
+    parts = []
+    for k in lengths:
+        unique, place = np.unique(grams & low_bytes(k + 1), return_inverse=True)
+        parts.append(pd.DataFrame({"level": k, "gram": unique, "n": np.bincount(place, counts, len(unique))}))
+    return pd.concat(parts)
+
+
+def count_grams(vocabulary: DataFrame, ends: list[int]) -> DataFrame:
+    """(gram, n) of all tries from (word, c0, c1, ...), a count for each trie, and how many texts
+    of each end."""
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             grams, owner = byte_grams(batch["word"].tolist())
@@ -135,18 +147,51 @@ def train_levels(vocabulary: DataFrame, ends: list[int], symbols: int) -> list[L
                 unique, place = np.unique(grams[n > 0] | trie << TRIE_SHIFT, return_inverse=True)
                 yield pd.DataFrame({"gram": unique, "n": np.bincount(place, n[n > 0], len(unique)).astype(np.int64)})
 
-    spark = vocabulary.sparkSession
-    work = new_work_dir(spark, "contexts")
     end_rows = [(END_GRAM | trie << TRIE_SHIFT, n) for trie, n in enumerate(ends)]
-    grams = (vocabulary.where("c > 0").select("word", *[f"c{trie}" for trie in range(len(ends))]).mapInPandas(count, "gram bigint, n bigint")
-             .unionAll(spark.createDataFrame(end_rows, "gram bigint, n bigint").where("n > 0"))
-             .groupBy("gram").agg(F.sum("n").alias("n")))
-    masks = F.explode(F.array(*[F.struct(F.lit(k).alias("level"), F.lit(low_bytes(k + 1)).alias("mask")) for k in range(ORDER + 1)]))
-    (grams.select("gram", "n", masks.alias("m")).groupBy("m.level", F.col("gram").bitwiseAND(F.col("m.mask")).alias("gram"))
-     .agg(F.sum("n").alias("n")).write.parquet(f"{work}/levels"))
-    table = spark.read.parquet(f"{work}/levels").withColumn("context", F.shiftright("gram", 8))
-    kept = table.groupBy("level", "context").agg(F.sum("n").alias("total")).where(F.col("total") >= symbols * MIN_SHARE)
-    return build_levels(table.join(kept, ["level", "context"]).select("level", "gram", "n").toArrow().to_pandas())
+    return (vocabulary.where("c > 0").select("word", *[f"c{trie}" for trie in range(len(ends))]).mapInPandas(count, "gram bigint, n bigint")
+            .unionAll(vocabulary.sparkSession.createDataFrame(end_rows, "gram bigint, n bigint").where("n > 0"))
+            .groupBy("gram").agg(F.sum("n").alias("n")))
+
+
+def code_words(words: DataFrame, grams: DataFrame, tries: int) -> tuple[DataFrame, list[float]]:
+    """(id, p0, p1, ...) for each row of ``words`` (id and word), its log10 probability under each
+    trie of ``grams``; and the log10 probability of a text's end."""
+    spark = words.sparkSession
+    names = [f"p{i}" for i in range(tries)]
+    near = F.shiftright("gram", 8).bitwiseAND(F.lit((1 << 8 * JOINED) - 1)).cast("int")
+    short = (grams.groupBy(F.col("gram").bitwiseAND(F.lit(low_bytes(JOINED))).alias("gram")).agg(F.sum("n").alias("n")).toArrow().to_pandas())
+    levels = build_levels(rows_by_level(short["gram"].to_numpy(np.int64), short["n"].to_numpy(np.float64), range(JOINED)))
+    shared = spark.sparkContext.broadcast(levels)
+
+    def all_levels(table: pd.DataFrame, shorter: list[Level]) -> list[Level]:
+        return build_levels(rows_by_level(table["gram"].to_numpy(np.int64), table["n"].to_numpy(np.float64), range(JOINED, ORDER + 1)), shorter)
+
+    # All words begin in one context; its few symbols are coded here instead of in one task.
+    start = int.from_bytes(bytes([BEFORE] * JOINED), "big")
+    begin = all_levels(grams.where(near == start).toArrow().to_pandas(), levels)
+    symbols = (END_GRAM >> 8 << 8) + np.arange(256)
+    first = np.array([code_lengths(begin, symbols | i << TRIE_SHIFT) for i in range(tries)])
+    first_bytes = spark.createDataFrame([(f"{b:02X}", *map(float, first[:, b])) for b in range(256)],
+                                        "byte string, " + ", ".join(f"{p} float" for p in names))
+
+    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            found, owner = byte_grams(batch["word"].tolist())
+            later = found >> 8 != END_GRAM >> 8
+            yield pd.DataFrame({"id": batch["id"].to_numpy()[owner[later]], "gram": found[later]})
+
+    def code(table: pd.DataFrame, wanted: pd.DataFrame) -> pd.DataFrame:
+        known = all_levels(table, shared.value)
+        unique, place = np.unique(wanted["gram"].to_numpy(np.int64), return_inverse=True)
+        return pd.DataFrame({"id": wanted["id"], **{p: code_lengths(known, unique | i << TRIE_SHIFT)[place] for i, p in enumerate(names)}})
+
+    schema = "id bigint, " + ", ".join(f"{p} float" for p in names)
+    later = (grams.withColumn("near", near).groupBy("near")
+             .cogroup(words.select("id", "word").mapInPandas(cut, "id bigint, gram bigint").withColumn("near", near).groupBy("near"))
+             .applyInPandas(code, schema))
+    begun = words.select("id", F.hex(F.substring("word", 1, 1)).alias("byte")).join(F.broadcast(first_bytes), "byte").select("id", *names)
+    sums = later.unionAll(begun).groupBy("id").agg(*[F.sum(p).cast("float").alias(p) for p in names])
+    return sums, [float(x) for x in first[:, END]]
 
 
 def count_words(docs: DataFrame, tries: int) -> DataFrame:
@@ -216,26 +261,17 @@ def score_documents(docs: DataFrame) -> DataFrame:
     if not kinds or sum(texts) < ends:
         texts.append(ends - sum(texts))
     trie = F.coalesce(*[F.when(F.col("kind") == r["kind"], i) for i, r in enumerate(kinds)], F.lit(len(texts) - 1))
-    count_words(docs.withColumn("trie", trie), len(texts)).write.parquet(f"{work}/counts")
+    count_words(docs.withColumn("trie", trie), len(texts)).withColumn("id", F.monotonically_increasing_id()).write.parquet(f"{work}/counts")
     counts = spark.read.parquet(f"{work}/counts")
-    seen, distinct, uses, symbols = counts.agg(F.sum("c"), F.count(F.when(F.col("c") > 0, 1)), F.sum("uses"),
-                                               F.sum(F.col("c") * (F.length("word") + 1))).first()
+    seen, distinct, uses = counts.agg(F.sum("c"), F.count(F.when(F.col("c") > 0, 1)), F.sum("uses")).first()
     total, vocabulary = (seen or 0) + ends, distinct + (ends > 0)
 
-    levels = train_levels(counts, texts, (symbols or 0) + ends)
-    shared = spark.sparkContext.broadcast(levels)
     tries = [f"p{i}" for i in range(len(texts))]
-
-    def code(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            grams, owner = byte_grams(batch["word"].tolist())
-            grams, place = np.unique(grams, return_inverse=True)
-            yield batch.assign(**{p: np.bincount(owner, code_lengths(shared.value, grams | i << TRIE_SHIFT)[place], len(batch))
-                                  for i, p in enumerate(tries)})
+    count_grams(counts, texts).write.parquet(f"{work}/grams")
+    codes, last = code_words(counts, spark.read.parquet(f"{work}/grams"), len(tries))
 
     base = lambda c: F.log10((c + 0.5) / (total + 0.5 * (vocabulary + 1)))
-    (counts.select("word", "c", "uses").mapInPandas(code, "word binary, c bigint, uses bigint, " + ", ".join(f"{p} float" for p in tries))
-     .write.parquet(f"{work}/coded"))
+    counts.select("id", "word", "c", "uses").join(codes, "id").drop("id").write.parquet(f"{work}/coded")
     coded = spark.read.parquet(f"{work}/coded")
     is_common = F.col("uses") >= math.ceil((uses or 0) * COMMON_SHARE)
     measures = [(F.col("c") > 0).cast("double").alias("known"), base(F.col("c")).alias("base"), *tries]
@@ -244,7 +280,6 @@ def score_documents(docs: DataFrame) -> DataFrame:
     columns = ["doc_id", "n", "known", "base", *tries]
     rare = (sums.where("word IS NOT NULL").select("doc_id", "word", "n")
             .join(coded.where(~is_common).drop("uses"), "word").select("doc_id", "n", *measures))
-    last = [float(code_lengths(levels, np.array([END_GRAM | i << TRIE_SHIFT]))[0]) for i in range(len(tries))]
     end = docs.select("doc_id", F.lit(1).cast("long").alias("n"), F.lit(float(ends > 0)).alias("known"),
                       base(F.lit(ends)).alias("base"), *[F.lit(x).alias(p) for x, p in zip(last, tries)])
     per_text = (sums.where("word IS NULL").select(columns).unionAll(rare).unionAll(end).groupBy("doc_id")

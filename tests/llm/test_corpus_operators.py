@@ -193,6 +193,23 @@ def test_scores(docs, empty):
     assert compression_model.score_documents(empty).count() == 0
 
 
+def test_rare_contexts_are_kept(spark):
+    # made-up counts: beside a word seen ten million times, rare words keep their long contexts
+    words = [b"common", b"zebra", b"zebu", b"quartz", b"unseen"]
+    counts = [10**7, 3, 2, 1, 0]
+    table = spark.createDataFrame([(i, w, n, n) for i, (w, n) in enumerate(zip(words, counts))], "id long, word binary, c long, c0 long")
+    codes, end = compression_model.code_words(table, compression_model.count_grams(table, [5]), 1)
+    grams, owner = compression_model.byte_grams(words)
+    seen = np.append(grams, compression_model.END_GRAM), np.append(np.array(counts)[owner], 5)
+    keep = seen[1] > 0
+    levels = compression_model.build_levels(compression_model.rows_by_level(
+        seen[0][keep], seen[1][keep], range(compression_model.ORDER + 1)))
+    expected = np.bincount(owner, compression_model.code_lengths(levels, grams))
+    got = {r["id"]: r["p0"] for r in codes.collect()}
+    assert np.allclose([got[i] for i in range(len(words))], expected, atol=1e-4)
+    assert np.isclose(end[0], compression_model.code_lengths(levels, np.array([compression_model.END_GRAM]))[0])
+
+
 def test_tries_by_kind_fit_better(spark):
     make = lambda letters: " ".join("".join(rng.choices(letters, k=3)) for _ in range(200))
     rows = [(i, make("abcd" if i % 2 else "wxyz"), i < 40, "ab" if i % 2 else "wx") for i in range(60)]
