@@ -9,7 +9,6 @@ which raises the sum of squared fills until the emptiest sequences run out.
 
 from __future__ import annotations
 
-import base64
 import zlib
 from collections.abc import Iterator
 
@@ -18,37 +17,29 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from daybook.llm.encoders import ByteEncoder
 from daybook.session import new_work_dir, ship_package
 
-PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 GROUP_PIECES = 50_000
 PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint"
 
 
-def load_encoder(ranks: bytes):
-    """A byte-level BPE encoder from the content of a rank file (one token and id a line)."""
-    import tiktoken
-
-    table = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
-    return tiktoken.Encoding("corpus", pat_str=PATTERN, mergeable_ranks=table, special_tokens={})
-
-
 def cut(ids: np.ndarray, length: int) -> list[tuple[int, int]]:
     """(start, end) of each piece: the remainder first, then full pieces."""
     first = len(ids) % length or min(length, len(ids))
     return [(0, first)] + [(i, i + length) for i in range(first, len(ids), length)]
 
 
-def tokenize(docs: DataFrame, ranks: bytes, length: int, end_id: int) -> DataFrame:
+def tokenize(docs: DataFrame, ranks: bytes, special: dict[str, int], length: int, end_id: int) -> DataFrame:
     """The pieces of every document: place, length and checksum of their ids."""
     shared = docs.sparkSession.sparkContext.broadcast(ranks)
 
     def pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = load_encoder(shared.value)
+        encoder = ByteEncoder(shared.value, special)
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                ids = np.append(encoder.encode_to_numpy(text), end_id).astype("<u4")
+                ids = np.array([*encoder.encode(text), end_id], dtype="<u4")
                 rows += [(doc_id, k, a, b - a, zlib.crc32(ids[a:b])) for k, (a, b) in enumerate(cut(ids, length))]
             yield pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32"])
 
@@ -142,18 +133,20 @@ def exchange(bins: list[list[int]], room: list[int], lengths: np.ndarray, size:
         used, stuck = (used, stuck + 1) if bins[donor] else (used - 1, 0)
 
 
-def pack_documents(docs: DataFrame, ranks: bytes, length: int = 1024, end_id: int = 2) -> DataFrame:
+def pack_documents(docs: DataFrame, ranks: bytes, length: int = 1024, end_id: int = 2,
+                   special: dict[str, int] | None = None) -> DataFrame:
     """Per piece of every row of ``docs`` (doc_id and text): doc_id, piece, start, length,
     ids_crc32, sequence_id and offset.
 
-    ``ranks`` is the content of a byte-level BPE rank file; ``end_id`` closes each document.
+    ``ranks`` is the content of a byte-level BPE rank file; ``end_id`` closes each document;
+    ``special`` maps the texts of special tokens to their ids.
     A NULL or empty text is one piece holding just ``end_id``.  Rows that repeat a doc_id are
     packed separately.
     """
     spark = docs.sparkSession
     ship_package(spark)
     path = f"{new_work_dir(spark, 'packing')}/pieces"
-    tokenize(docs, ranks, length, end_id).write.parquet(path)
+    tokenize(docs, ranks, special or {}, length, end_id).write.parquet(path)
     pieces = spark.read.schema(PIECES).parquet(path)
     groups = max(1, -(-pieces.where(F.col("length") < length).count() // GROUP_PIECES))
 

@@ -9,19 +9,28 @@ from pyspark.sql import functions as F
 
 from daybook.llm import (
     compression_model, decontamination, language_id, ngram_quality, packing, quality_rules, secret_scan, sharding,
-    simhash, substring_dedup,
+    simhash, substring_dedup, target_sampling, token_alignment, toxicity,
 )
+from daybook.session import new_work_dir
 from daybook.sources.tables import read_table
 
+# Special tokens of the byte-level tokenizer.
+SPECIAL_TOKENS = {"<|endoftext|>": 50256}
+
 
 def documents(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "documents", ["doc_id", "text"])
 
 
+def tokenizer_file(name: str) -> bytes:
+    """A file of the folder that TOKENIZER_DIR names."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], name), "rb") as f:
+        return f.read()
+
+
 def rank_file() -> bytes:
     """The byte-level BPE rank file in the folder that TOKENIZER_DIR names."""
-    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb") as f:
-        return f.read()
+    return tokenizer_file("byte_bpe_50k.tiktoken")
 
 
 def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:
@@ -59,7 +68,7 @@ def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
     """The place of every document piece in sequences of 1024 tokens."""
-    return packing.pack_documents(documents(spark, root), rank_file(), length=1024, end_id=2)
+    return packing.pack_documents(documents(spark, root), rank_file(), length=1024, end_id=2, special=SPECIAL_TOKENS)
 
 
 def languages(spark: SparkSession, root: str) -> DataFrame:
@@ -89,3 +98,29 @@ def perplexity_verdicts(spark: SparkSession, root: str) -> DataFrame:
     labels = read_table(spark, root, "labels", ["doc_id", "quality", "toxic"])
     return ngram_quality.judge(read_table(spark, root, "documents", ["doc_id", "text", "lang"]),
                                labels.where("quality = 1 AND toxic = 0"))
+
+
+def aligned_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in every document, and how usual their links are."""
+    aligned = token_alignment.align_documents(documents(spark, root), rank_file(), tokenizer_file("piece_bpe_32k.model"))
+    path = f"{new_work_dir(spark, 'aligned-tokens')}/documents"
+    digest = F.when(F.col("n_a") > 0, F.sha2(F.col("groups").cast("binary"), 256)).otherwise("")
+    aligned.withColumn("groups_sha256", digest).drop("groups").write.parquet(path)
+    stored = spark.read.parquet(path)
+    known = lambda name: F.coalesce(name, F.lit(0)).cast("long").alias(name)
+    return stored.join(token_alignment.link_strength(stored), "row", "left").select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", known("n_best"), known("count_sum"), "groups_sha256")
+
+
+def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
+    """How toxic every document is; a fifth of the labels is never learned from."""
+    docs = read_table(spark, root, "documents", ["doc_id", "text", "lang"])
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    labels = read_table(spark, root, "labels", ["doc_id", "toxic"])
+    network = toxicity.train_network(docs.where(~held_out).join(labels, "doc_id"))
+    return toxicity.score_texts(docs, network).select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def documents_like_benchmark(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's likeness to the benchmark texts, and the rank of the drawn twentieth."""
+    return target_sampling.draw_like_target(documents(spark, root), read_table(spark, root, "benchmark", ["text"]))
