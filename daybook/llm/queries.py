@@ -116,8 +116,7 @@ def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
     """How toxic every document is; a fifth of the labels is never learned from."""
     docs = read_table(spark, root, "documents", ["doc_id", "text", "lang"])
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
-    labels = read_table(spark, root, "labels", ["doc_id", "toxic"])
-    network = toxicity.train_network(docs.where(~held_out).join(labels, "doc_id"))
+    network = toxicity.train_network(docs, read_table(spark, root, "labels", ["doc_id", "toxic"]).where(~held_out))
     return toxicity.score_texts(docs, network).select("doc_id", held_out.alias("held_out"), "score", "predicted")
 
 

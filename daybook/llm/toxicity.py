@@ -182,18 +182,18 @@ def best_cut(logits: np.ndarray, labels: np.ndarray) -> float:
     return float((edges[k] + edges[k + 1]) / 2)
 
 
-def train_network(labelled: DataFrame, per_label: int = 3000, words: int = 3000) -> WordNetwork | None:
-    """Fit a network on rows of (doc_id, text, lang, toxic); None unless both labels occur.
+def train_network(docs: DataFrame, labels: DataFrame, per_label: int = 3000, words: int = 3000) -> WordNetwork | None:
+    """Fit a network on the texts of ``docs`` (doc_id, text, lang) that ``labels`` (doc_id, toxic)
+    marks 0 or 1; None unless both occur.
 
     At most ``per_label`` texts of each label are used, and up to ``words`` words of each: a hash
     deals doc_ids into that many slots per label and the smallest doc_id of each slot is taken,
-    so the sample is spread over the table and the same on every run.  A fifth of it only sets
-    the thresholds.
+    so the sample is spread over the table and the same on every run.  It is drawn from the labels
+    alone, so that texts are read in place.  A fifth of it only sets the thresholds.
     """
-    known = labelled.where("text IS NOT NULL AND toxic IN (0, 1)")
-    chosen = (known.groupBy("toxic", F.pmod(F.xxhash64("doc_id"), F.lit(per_label)).alias("slot"))
+    chosen = (labels.where("toxic IN (0, 1)").groupBy("toxic", F.pmod(F.xxhash64("doc_id"), F.lit(per_label)).alias("slot"))
               .agg(F.min("doc_id").alias("doc_id")).select("toxic", "doc_id"))
-    rows = (known.join(F.broadcast(chosen), ["toxic", "doc_id"])
+    rows = (docs.select("doc_id", "text", "lang").where("text IS NOT NULL").join(F.broadcast(chosen), "doc_id")
             .select("doc_id", "toxic", F.coalesce("lang", F.lit("")).alias("lang"), F.substring("text", 1, 10 * words).alias("text")).collect())
     rows = sorted(rows, key=lambda r: (r["doc_id"], r["text"]))
     labels = np.array([r["toxic"] for r in rows], dtype=np.int64)
