@@ -9,9 +9,10 @@ two vocabularies stand for each other.
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 from collections.abc import Iterator
-from itertools import accumulate
+from itertools import accumulate, chain
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -49,32 +50,44 @@ def link_group(ids_a: list[int], ids_b: list[int], ends_a: list[int], ends_b: li
     return links
 
 
-class PairNames(dict):
-    """The text of a group of one token each, by id pair; forgets all when there are too many."""
-
-    def __missing__(self, pair: int) -> str:
-        if len(self) > 500_000:
-            self.clear()
-        self[pair] = name = f"{pair // PIECES}|{pair % PIECES}"
-        return name
+class Alignment(dict):
+    """Stretch of text -> (A tokens, B tokens, groups, the groups as ``a1,a2|b1;a3|b2``, links),
+    or None where a side does not reproduce the text.
 
+    Neither side has a token that goes on after a space between two words, so texts are cut
+    there and every word is aligned once; all words are forgotten when there are too many.
+    """
 
-def align(ids_a: list[int], ids_b: list[int], sizes_a: list[int], sizes_b: list[int], names: PairNames) -> tuple[int, str, list[int]]:
-    """(number of groups, the groups as ``a1,a2|b1;a3|b2``, all links) of one text."""
-    ends_a, ends_b = (list(accumulate(map(sizes.__getitem__, ids))) for sizes, ids in ((sizes_a, ids_a), (sizes_b, ids_b)))
-    groups, links = [], []
-    i = j = 0
-    for next_i, next_j in zip(*cut_groups(ends_a, ends_b)):
-        if next_i - i == 1 == next_j - j:
-            pair = ids_a[i] * PIECES + ids_b[j]
-            groups.append(names[pair])
-            links.append(pair)
-        else:
-            a, b = ids_a[i:next_i], ids_b[j:next_j]
-            groups.append(f"{','.join(map(str, a))}|{','.join(map(str, b))}")
-            links += link_group(a, b, ends_a[i:next_i], ends_b[j:next_j])
-        i, j = next_i, next_j
-    return len(groups), ";".join(groups), links
+    def __init__(self, byte_ranks: bytes, piece_model: bytes):
+        self.a, self.b = ByteEncoder(byte_ranks), PieceEncoder(piece_model)
+        # With pieces that hold a space after other characters, texts stay whole.
+        self.cuts = re.compile(r"(?<=\S) (?=\S)" if not any(b" " in t.lstrip(b" ") for t in self.b.tokens) else r"(?!)")
+
+    def __missing__(self, text: str) -> tuple[int, int, int, str, list[int]] | None:
+        ids_a, ids_b = self.a.encode(" " + text), self.b.encode(text)
+        tokens_a, tokens_b = [self.a.tokens[i] for i in ids_a], [self.b.tokens[i] for i in ids_b]
+        found = None
+        if b"".join(tokens_a) == b"".join(tokens_b) == b" " + text.encode():
+            ends_a, ends_b = list(accumulate(map(len, tokens_a))), list(accumulate(map(len, tokens_b)))
+            groups, links, i, j = [], [], 0, 0
+            for next_i, next_j in zip(*cut_groups(ends_a, ends_b)):
+                group_a, group_b = ids_a[i:next_i], ids_b[j:next_j]
+                groups.append(f"{','.join(map(str, group_a))}|{','.join(map(str, group_b))}")
+                links += link_group(group_a, group_b, ends_a[i:next_i], ends_b[j:next_j])
+                i, j = next_i, next_j
+            found = len(ids_a), len(ids_b), len(groups), ";".join(groups), links
+        if len(text) <= 40:
+            if len(self) >= 300_000:
+                self.clear()
+            self[text] = found
+        return found
+
+    def of_text(self, text: str | None) -> tuple[int, int, int, str, list[int]]:
+        parts = [self[part] for part in self.cuts.split(text)] if text else [None]
+        if None in parts:
+            return 0, 0, 0, "", []
+        n_a, n_b, n_groups, groups, links = zip(*parts)
+        return sum(n_a), sum(n_b), sum(n_groups), ";".join(groups), list(chain.from_iterable(links))
 
 
 def align_documents(docs: DataFrame, byte_ranks: bytes, piece_model: bytes) -> DataFrame:
@@ -91,18 +104,13 @@ def align_documents(docs: DataFrame, byte_ranks: bytes, piece_model: bytes) -> D
     shared = spark.sparkContext.broadcast((byte_ranks, piece_model))
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names, side_a, side_b = PairNames(), ByteEncoder(shared.value[0]), PieceEncoder(shared.value[1])
-        sizes_a, sizes_b = ([len(t) for t in side.tokens] for side in (side_a, side_b))
+        alignment = Alignment(*shared.value)
         for batch in batches:
             out, held = [], 0
             for row, doc_id, text in zip(*(c.to_pylist() for c in batch.columns)):
-                ids_a, ids_b = (side_a.encode(" " + text), side_b.encode(text)) if text else ([], [])
-                whole = b" " + (text or "").encode()
-                if any(b"".join(map(side.tokens.__getitem__, ids)) != whole for side, ids in ((side_a, ids_a), (side_b, ids_b))):
-                    ids_a = ids_b = []
-                n_groups, groups, links = align(ids_a, ids_b, sizes_a, sizes_b, names)
+                n_a, n_b, n_groups, groups, links = alignment.of_text(text)
                 times = Counter(links)
-                out.append((row, doc_id, len(ids_a), len(ids_b), n_groups, len(links), groups, list(times), list(times.values())))
+                out.append((row, doc_id, n_a, n_b, n_groups, len(links), groups, list(times), list(times.values())))
                 held += len(links)
                 if held > 1_000_000:
                     yield record_batch(out)

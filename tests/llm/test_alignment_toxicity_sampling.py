@@ -24,7 +24,7 @@ def prose(n: int) -> str:
     return " ".join(rng.choices(VOCABULARY, k=n)) + "."
 
 
-TEXTS = [None, "", " \n\t ", "one", "Naïve café — 東京 <|endoftext|> <0x41>", "block ▁ mark", prose(200), prose(25), prose(4000), "a" + " " * 30_000 + "b"]
+TEXTS = [None, "", " \n\t ", "one", "Naïve café — 東京 <|endoftext|> <0x41>", "block ▁ mark", prose(200), prose(25), prose(4000), "a" + " " * 30_000 + "b", " two  spaces\tand a tab \n x", "東京 は　日本 の"]
 TEXTS += [TEXTS[6], TEXTS[7]]
 
 
@@ -147,13 +147,13 @@ def test_toxicity_of_unseen_texts(spark):
         return i, " ".join(words), "xy"[i % 2], int(i % 4 == 0)
 
     table = spark.createDataFrame([sample(i) for i in range(600)], "doc_id long, text string, lang string, toxic int")
-    network = toxicity.train_network(table.where("doc_id < 400"))
+    network = toxicity.train_network(table, table.where("doc_id < 400"))
     odd = spark.createDataFrame([(900, None, None, 0), (901, "", "x", 0)], table.schema)
     got = {r["doc_id"]: r for r in toxicity.score_texts(table.where("doc_id >= 400").unionByName(odd), network).collect()}
     assert len(got) == 202 and not got[900]["predicted"] and not got[901]["predicted"]
     wrong = [i for i in range(400, 600) if got[i]["predicted"] != (i % 4 == 0)]
     assert len(wrong) <= 4 and all(0 <= r["score"] <= 1 for r in got.values())
-    assert toxicity.train_network(table.where("toxic = 0")) is None
+    assert toxicity.train_network(table, table.where("toxic = 0")) is None
     assert [r["score"] for r in toxicity.score_texts(odd, None).collect()] == [0, 0]
 
 
