@@ -169,8 +169,8 @@ def process_records(records: DataFrame, specs: dict[str, FeedSpec] | None = None
     return events, quarantine
 
 
-def classify_all(records: DataFrame, specs: dict[str, FeedSpec] | None = None) -> DataFrame:
-    """One frame of every record with its event columns and reason, for a single pass.
+def classify_all(records: DataFrame, specs: dict[str, FeedSpec] | None = None, keep: Iterable[str] = ()) -> DataFrame:
+    """One frame of every record with its event columns, reason and ``keep`` columns, for a single pass.
 
     Writers split this frame into the processed zone (reason NULL) and the quarantine;
     the source ``ID`` travels as ``source_id`` because column names are case-insensitive.
@@ -181,7 +181,7 @@ def classify_all(records: DataFrame, specs: dict[str, FeedSpec] | None = None) -
         c = classify_records(records.where(F.col("feed") == feed), spec)
         raw = F.when(F.col("_reason") == "created_at", F.col("CREATED_AT")).otherwise(F.col(spec.payload_field))
         good_cols = [F.when(F.col("_reason").isNull(), e).alias(n) for n, e in typed_exprs(spec).items()]
-        parts.append(c.select(*good_cols, "dt", "workspace", "feed", "record_id",
+        parts.append(c.select(*good_cols, *keep, "dt", "workspace", "feed", "record_id",
                               F.col("ID").alias("source_id"), F.col("_reason").alias("reason"), raw.alias("raw")))
     out = parts[0]
     for p in parts[1:]:

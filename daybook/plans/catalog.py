@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 from pyspark.sql import types as T
 
-from daybook.plans.store import EVENT_TABLE_SCHEMA, SEQUENCE_SCHEMA, STAGING_SCHEMA, EventStore
+from daybook.plans.store import EVENT_TABLE_SCHEMA, SEQUENCE_TABLE_SCHEMA, STAGING_SCHEMA, EventStore, partition_values
 
 
 def _columns(schema: T.StructType) -> str:
@@ -28,14 +28,14 @@ def create_tables(spark: SparkSession, store: EventStore, namespace: str = "dayb
     tables = {
         "event": (EVENT_TABLE_SCHEMA, store.event, "PARTITIONED BY (event_date)"),
         "event_inc": (STAGING_SCHEMA, store.staging, ""),
-        "event_sequence": (SEQUENCE_SCHEMA, store.sequence, ""),
+        "event_sequence": (SEQUENCE_TABLE_SCHEMA, store.sequence, "PARTITIONED BY (part)"),
     }
     names = []
     for name, (schema, path, extra) in tables.items():
         full = f"{namespace}.{name}"
         spark.sql(f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:t) ({_columns(schema)}) USING parquet {extra} "
                   f"LOCATION {_location(path)}", args={"t": full})
-        if extra:
+        if extra and partition_values(spark, path, extra.split("(")[1].rstrip(")")):
             spark.sql("MSCK REPAIR TABLE IDENTIFIER(:t)", args={"t": full})
         names.append(full)
     return names

@@ -33,6 +33,8 @@ from daybook.operators.transform import (
     union_feeds as stack_feeds,
 )
 from daybook.plans import pipeline, sql_steps
+from daybook.plans.links import relink_days, write_sequence
+from daybook.plans.replay import replay_runs
 from daybook.plans.store import (
     EventStore, days_between, read_event, read_processed, read_sequence, read_staging, seed_event_table,
     write_partitions,
@@ -334,17 +336,17 @@ def cluster_tables(spark: SparkSession, root: str) -> DataFrame:
     """Rewrite event spread by id, sorted by created_at, and the sequence by event_id,
     sorted by user_id; the rows do not change."""
     store = fresh_store(spark, root, "cluster_tables", seed=False)
-    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))  # replaced below
     (event_history(spark, root).repartition(n, "id").sortWithinPartitions("event_date", "created_at")
         .write.mode("overwrite").partitionBy("event_date").parquet(store.event))
-    pipeline.rebuild_sequence(spark, store, load_time_literal(), partitions=n)
+    pipeline.rebuild_sequence(spark, store, load_time_literal())
     return read_event(spark, store)
 
 
 def rebuild_event_sequence(spark: SparkSession, root: str) -> DataFrame:
     """Rebuild event_sequence from the history; return it with its rebuild time."""
-    store = fresh_store(spark, root, "rebuild_event_sequence")
-    pipeline.rebuild_sequence(spark, store, load_time_literal())
+    store = fresh_store(spark, root, "rebuild_event_sequence", seed=False)
+    write_sequence(spark, store, event_history(spark, root), load_time_literal())
     return read_sequence(spark, store)
 
 
@@ -372,27 +374,19 @@ def backfill_event_sequence(spark: SparkSession, root: str) -> DataFrame:
 def replay_run_log(spark: SparkSession, root: str) -> DataFrame:
     """Run every logged run in start order on a copy of the history; return the event table."""
     store = fresh_store(spark, root, "replay_run_log")
-    pipeline.replay_run_log(spark, root, store)
+    replay_runs(spark, root, store)
     return read_event(spark, store)
 
 
 def refresh_sequence_for_day(spark: SparkSession, root: str, day: str = FIRST_DAY) -> DataFrame:
-    """Replace a day, then rewrite only the chains of users with rows in the old or new day."""
+    """Replace a day, then relink only the parts of event_sequence whose users it touches."""
     store = fresh_store(spark, root, "refresh_sequence_for_day")
     load_time = load_time_literal()
     pipeline.rebuild_sequence(spark, store, load_time)
-    d = F.lit(day).cast("date")
-    old_users = read_event(spark, store).where(F.col("event_date") == d).select("user_id").checkpoint()
     pipeline.process_days(store, landed_records(spark, root, [day]), [day])
     pipeline.stage_day(spark, store, day, allow_empty=True)
     pipeline.load_increment(spark, store, read_staging(spark, store), [day], load_time, fixed_day=day)
-    event = read_event(spark, store)
-    new_users = event.where(F.col("event_date") == d).select("user_id")
-    affected = old_users.unionByName(new_users).where(F.col("user_id").isNotNull()).distinct()
-    kept = read_sequence(spark, store).join(affected, "user_id", "left_anti").select(*SEQUENCE_NAMES, "insert_dtime")
-    relinked = chain_event_sequence(event.join(affected, "user_id", "left_semi")).withColumn("insert_dtime", load_time)
-    refreshed = kept.unionByName(relinked).checkpoint()
-    refreshed.write.mode("overwrite").parquet(store.sequence)
+    relink_days(spark, store, [day], load_time)
     return read_sequence(spark, store).select(*SEQUENCE_NAMES)
 
 
@@ -584,7 +578,7 @@ def catch_up_stream(spark: SparkSession, root: str) -> DataFrame:
     from daybook.streaming.catch_up import catch_up_stream as run_catch_up
     store = fresh_store(spark, root, "catch_up_stream")
     pipeline.land_defining_fetches(spark, root, store)
-    return run_catch_up(spark, store, store.path("_catch_up_checkpoint"), max_files=16)
+    return run_catch_up(spark, store, store.path("_catch_up_checkpoint"), days_at_once=16)
 
 
 # --- further reports -------------------------------------------------------------------
@@ -614,7 +608,9 @@ def funnel_conversion(spark: SparkSession, root: str) -> DataFrame:
 
 def weekly_retention(spark: SparkSession, root: str) -> DataFrame:
     """How many users first seen in a week return in later weeks, after all of May is loaded."""
-    return journeys.weekly_retention(backfill(spark, root))
+    store = fresh_store(spark, root, "weekly_retention")
+    pipeline.backfill(spark, root, store, FIRST_DAY, LAST_DAY, rebuild=False)
+    return journeys.weekly_retention(read_event(spark, store))
 
 
 def campaign_attribution(spark: SparkSession, root: str) -> DataFrame:

@@ -10,15 +10,17 @@ any step can be rerun after a failure or a lost executor.
 from __future__ import annotations
 
 import datetime as _dt
-from collections.abc import Sequence
+import uuid
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from daybook.operators import quality
-from daybook.operators.chains import event_sequence
 from daybook.operators.history import admit_increment, stamp
 from daybook.operators.transform import classify_all, quarantine_of
+from daybook.plans.links import write_sequence
 from daybook.plans.store import (
     EventStore, days_between, read_event, read_or_empty, read_processed, read_staging, write_partitions,
 )
@@ -39,6 +41,17 @@ def land_fetches(spark: SparkSession, root: str, store: EventStore, fetches: Dat
     records = records_of_fetches(spark, root, fetches, responses, FEEDS,
                                  pages=pages.select("response_id", *FETCH_KEY))
     write_envelopes(envelopes(pages, records), store.raw)
+    note_landing(store, pages.select("dt"))
+
+
+def note_landing(store: EventStore, days: DataFrame) -> None:
+    """Add one row, in a file of its own, for each landed day; the catch-up stream reads them.
+
+    Written once the raw zone holds the whole day.  Landing names sort by time.
+    """
+    landing = f"{_dt.datetime.now(_dt.timezone.utc).isoformat()}-{uuid.uuid4().hex[:8]}"
+    (days.select("dt").distinct().coalesce(1).withColumn("landing", F.lit(landing))
+     .write.mode("append").partitionBy("dt").parquet(store.landed))
 
 
 def land_run(spark: SparkSession, root: str, store: EventStore, run_id: int) -> str:
@@ -135,20 +148,9 @@ def loaded_check(spark: SparkSession, store: EventStore, day: str, mode: str = "
     return quality.assert_passed(report, "check_increment_loaded")
 
 
-def rebuild_sequence(spark: SparkSession, store: EventStore, load_time: Column,
-                     partitions: int | None = None) -> None:
-    """Overwrite event_sequence from the whole event table; fail first if it would be empty.
-
-    The emptiness gate is a one-row probe of the event table, so the old sequence stays
-    when it fails.  The table is written spread by event_id and sorted by user_id.
-    """
-    event = read_event(spark, store)
-    if event.where(F.col("user_id").isNotNull()).limit(1).count() == 0:
-        raise quality.GateFailed("check_tables_nonempty", [{"subject": "event_sequence", "observed": 0}])
-    seq = event_sequence(event).withColumn("insert_dtime", load_time)
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    (seq.repartition(n, "event_id").sortWithinPartitions("user_id")
-        .write.mode("overwrite").parquet(store.sequence))
+def rebuild_sequence(spark: SparkSession, store: EventStore, load_time: Column) -> None:
+    """Overwrite event_sequence from the whole event table; fail first if it would be empty."""
+    write_sequence(spark, store, read_event(spark, store), load_time)
 
 
 # --- jobs ------------------------------------------------------------------------------
@@ -172,45 +174,54 @@ def run_daily(spark: SparkSession, root: str, store: EventStore, run_id: int,
 
 def backfill(spark: SparkSession, root: str, store: EventStore, start: str, end: str,
              load_time: Column | None = None, days: Sequence[str] | None = None,
-             rebuild: bool = True) -> list[str]:
-    """Load every day of [start, end] in one job, then rebuild the sequence once.
+             rebuild: bool = True, days_at_once: int = 8) -> list[str]:
+    """Load every day of [start, end], then rebuild the sequence once.
 
-    Each day comes from its defining fetches.  Days whose records are all empty clear
-    their partition.  Completed days are recorded in the store's state folder.
+    Each day comes from its defining fetches.  All records are processed in one job; then
+    ``days_at_once`` days at a time are loaded and marked as done, so that a stopped backfill
+    resumes after the last group.  Days whose records are all empty clear their partition.
     """
     load_time = load_time if load_time is not None else load_time_literal()
     days = list(days) if days is not None else days_between(start, end)
-    records = landed_records(spark, root, days)
-    process_days(store, records, days)
-    increment = read_processed(spark, store, days)
-    load_increment(spark, store, increment, days, load_time, day_col=F.col("dt"))
-    mark_complete(spark, store, days)
+    process_days(store, landed_records(spark, root, days), days)
+    for at in range(0, len(days), days_at_once):
+        publish_days(spark, store, days[at:at + days_at_once], load_time)
     if rebuild:
         rebuild_sequence(spark, store, load_time)
     return days
 
 
-def mark_complete(spark: SparkSession, store: EventStore, days: Sequence[str]) -> None:
-    """Record days whose partitions were fully written (one marker partition per day)."""
-    stamp_text = _dt.datetime.now(_dt.timezone.utc).isoformat()
-    df = spark.createDataFrame([(d, stamp_text) for d in days], "day string, completed_at string")
-    write_partitions(df, f"{store.state}/complete", "day")
+DAY_STATES = T.StructType([T.StructField("state", T.StringType()), T.StructField("landing", T.StringType()), T.StructField("day", T.DateType())])
+
+
+def publish_days(spark: SparkSession, store: EventStore, days: Sequence[str], load_time: Column,
+                 landings: Mapping[str, str] | None = None) -> None:
+    """Load processed days into the event table and mark them done; until then they count as
+    unfinished, also if they were done before.  ``landings`` names the landing each day comes from."""
+    mark_days(spark, store, days, "loading", landings)
+    load_increment(spark, store, read_processed(spark, store, days), days, load_time, day_col=F.col("dt"))
+    mark_days(spark, store, days, "done", landings)
+
 
+def mark_days(spark: SparkSession, store: EventStore, days: Sequence[str], state: str, landings: Mapping[str, str] | None = None) -> None:
+    """Record the state of some days (one small partition per day)."""
+    rows = [(state, (landings or {}).get(d), _dt.date.fromisoformat(d)) for d in days]
+    write_partitions(spark.createDataFrame(rows, DAY_STATES).coalesce(1), f"{store.state}/days", "day")
 
-def completed_days(spark: SparkSession, store: EventStore) -> set[str]:
-    from pyspark.sql import types as T
-    schema = T.StructType([T.StructField("completed_at", T.StringType()), T.StructField("day", T.StringType())])
-    df = read_or_empty(spark, f"{store.state}/complete", schema)
-    return {str(r["day"]) for r in df.select("day").distinct().collect()}
+
+def done_days(spark: SparkSession, store: EventStore) -> dict[str, str | None]:
+    """The fully loaded days and the landing each was loaded from, if known."""
+    states = read_or_empty(spark, f"{store.state}/days", DAY_STATES).where("state = 'done'")
+    return {str(r["day"]): r["landing"] for r in states.collect()}
 
 
 def resume_backfill(spark: SparkSession, root: str, store: EventStore, start: str, end: str,
                     load_time: Column | None = None) -> list[str]:
-    """Finish a stopped backfill: reload every day not marked complete, then rebuild.
+    """Finish a stopped backfill: load every day that is not marked done, then rebuild.
 
-    A half-written day has no marker, so its partition is replaced in full.
+    A half-written day is not done, so its partition is replaced in full.
     """
-    done = completed_days(spark, store)
+    done = done_days(spark, store)
     todo = [d for d in days_between(start, end) if d not in done]
     load_time = load_time if load_time is not None else load_time_literal()
     if todo:
@@ -219,26 +230,6 @@ def resume_backfill(spark: SparkSession, root: str, store: EventStore, start: st
     return todo
 
 
-def replay_run_log(spark: SparkSession, root: str, store: EventStore,
-                   load_time: Column | None = None) -> list[tuple[int, str]]:
-    """Run every logged run in start order as ``run_daily`` would; failed runs change
-    nothing.  Returns (run_id, outcome) pairs.
-
-    The run log is a fixed-size schedule table, so iterating it on the driver is bounded;
-    each run's work is a Spark job.
-    """
-    runs = (spark.read.parquet(f"{root.rstrip('/')}/run_log.parquet")
-            .orderBy("started_at", "run_id").select("run_id").collect())
-    outcomes = []
-    for r in runs:
-        try:
-            run_daily(spark, root, store, int(r["run_id"]), load_time)
-            outcomes.append((int(r["run_id"]), "ok"))
-        except quality.GateFailed as err:
-            outcomes.append((int(r["run_id"]), f"stopped: {err.gate}"))
-    return outcomes
-
-
 def land_source_pages(spark: SparkSession, store: EventStore, pages: DataFrame) -> None:
     """Land pages read with the ``feed_pages`` data source.
 
@@ -254,6 +245,7 @@ def land_source_pages(spark: SparkSession, store: EventStore, pages: DataFrame)
     if errors:
         raise quality.GateFailed("source_error_guard", [r.asDict() for r in errors])
     write_envelopes(answers.select(F.col("body").alias("value"), "dt", "feed", "workspace"), store.raw)
+    note_landing(store, answers)
 
 
 def load_from_source(spark: SparkSession, store: EventStore, pages: DataFrame, days: Sequence[str],
@@ -266,6 +258,5 @@ def load_from_source(spark: SparkSession, store: EventStore, pages: DataFrame, d
     load_time = load_time if load_time is not None else load_time_literal()
     land_source_pages(spark, store, pages)
     process_days(store, scan_raw(spark, store.raw, days), days)
-    load_increment(spark, store, read_processed(spark, store, days), days, load_time, day_col=F.col("dt"))
-    mark_complete(spark, store, days)
+    publish_days(spark, store, days, load_time)
     rebuild_sequence(spark, store, load_time)

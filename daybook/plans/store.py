@@ -8,8 +8,11 @@ All tables are plain Parquet folders under one root:
 - ``event/event_date=``: the event history
 - ``rejected/day=``: increment rows refused at load time, with their reason
 - ``reports/column_contract/day=``: the contract checks of each load, repeated ids included
-- ``event_sequence``: previous/next links, rebuilt in full
-- ``_state``: markers of completed backfill days
+- ``event_sequence/part=``: previous/next links, cut by a hash of the user, so that a load
+  relinks only the parts whose users it touches
+- ``landings/run=``: the envelopes of many runs, landed at once for a replay
+- ``_state/landed/dt=``: one row for every landing of a day
+- ``_state/days/day=``: whether a day's load is under way or done, and of which landing
 
 Partitions are replaced, never appended to, so reruns are idempotent.  A partition whose
 new content is empty is replaced by an empty file, which clears it.
@@ -36,6 +39,9 @@ STAGING_SCHEMA = T.StructType([T.StructField(n, t) for n, t in EVENT_COLUMNS])
 PROCESSED_SCHEMA = T.StructType(list(STAGING_SCHEMA.fields) + [T.StructField("dt", T.DateType())])
 SEQUENCE_SCHEMA = T.StructType([T.StructField(n, T.StringType()) for n in SEQUENCE_NAMES]
                                + [T.StructField("insert_dtime", T.TimestampNTZType())])
+# The stored sequence also keeps each event's time and partition day, which relinking needs.
+SEQUENCE_TABLE_SCHEMA = T.StructType(SEQUENCE_SCHEMA.fields + [
+    T.StructField("created_at", T.TimestampNTZType()), T.StructField("event_date", T.DateType()), T.StructField("part", T.StringType())])
 
 
 @dataclass(frozen=True)
@@ -75,6 +81,10 @@ class EventStore:
     def sequence(self) -> str:
         return self.path("event_sequence")
 
+    @property
+    def landed(self) -> str:
+        return self.path("_state/landed")
+
     @property
     def state(self) -> str:
         return self.path("_state")
@@ -97,6 +107,14 @@ def existing_partitions(spark: SparkSession, path: str, column: str, values: Ite
     return found
 
 
+def partition_values(spark: SparkSession, path: str, column: str) -> list[str]:
+    """The values of all ``column`` folders under ``path``; none when it was never written."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    names = [f.getPath().getName() for f in fs.listStatus(folder)] if fs.exists(folder) else []
+    return sorted(n.split("=", 1)[1] for n in names if n.startswith(f"{column}="))
+
+
 def write_partitions(df: DataFrame, path: str, column: str, values: Iterable | None = None,
                      present: Iterable | None = None) -> None:
     """Replace the ``column`` partitions present in ``df``, and clear ``values`` it lacks.
@@ -166,7 +184,16 @@ def read_staging(spark: SparkSession, store: EventStore) -> DataFrame:
 
 
 def read_sequence(spark: SparkSession, store: EventStore) -> DataFrame:
-    return read_or_empty(spark, store.sequence, SEQUENCE_SCHEMA)
+    return read_or_empty(spark, store.sequence, SEQUENCE_TABLE_SCHEMA).select(*SEQUENCE_SCHEMA.names)
+
+
+def read_event_days(spark: SparkSession, store: EventStore, days: Iterable[str]) -> DataFrame:
+    """The event table's rows of ``days``, listing only their folders."""
+    present = existing_partitions(spark, store.event, "event_date", [str(d) for d in days])
+    if not present:
+        return spark.createDataFrame([], EVENT_TABLE_SCHEMA).select(*TABLE_NAMES)
+    return (spark.read.schema(EVENT_TABLE_SCHEMA).option("basePath", store.event)
+            .parquet(*[_partition_dir(store.event, "event_date", d) for d in present]).select(*TABLE_NAMES))
 
 
 def seed_event_table(store: EventStore, history: DataFrame) -> None:
