@@ -43,7 +43,7 @@ def build_parser() -> argparse.ArgumentParser:
     c.add_argument("--run-id", type=int, default=None)
     c = sub.add_parser("catch-up")
     c.add_argument("--store", required=True)
-    c.add_argument("--max-files", type=int, default=None)
+    c.add_argument("--days-at-once", type=int, default=None)
     c = sub.add_parser("job")
     c.add_argument("name")
     c.add_argument("--root", required=True)
@@ -80,11 +80,12 @@ def main(argv: list[str] | None = None) -> int:
     elif args.command == "resume":
         print(pipeline.resume_backfill(spark, args.root, store, args.start, args.end))
     elif args.command == "replay":
-        for run_id, outcome in pipeline.replay_run_log(spark, args.root, store):
+        from daybook.plans.replay import replay_runs
+        for run_id, outcome in replay_runs(spark, args.root, store):
             print(run_id, outcome)
     elif args.command == "catch-up":
         from daybook.streaming.catch_up import catch_up_stream
-        catch_up_stream(spark, store, store.path("_catch_up_checkpoint"), args.max_files)
+        catch_up_stream(spark, store, store.path("_catch_up_checkpoint"), args.days_at_once)
     return 0
 
 

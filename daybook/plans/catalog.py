@@ -8,9 +8,10 @@ formatted into SQL text.
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from daybook.operators.chains import event_sequence
 from daybook.plans.store import EVENT_TABLE_SCHEMA, SEQUENCE_TABLE_SCHEMA, STAGING_SCHEMA, EventStore, partition_values
 
 
@@ -44,3 +45,22 @@ def create_tables(spark: SparkSession, store: EventStore, namespace: str = "dayb
 def truncate_staging(spark: SparkSession, store: EventStore) -> None:
     """Empty the staging table, keeping it (an overwrite with no rows)."""
     spark.createDataFrame([], STAGING_SCHEMA).write.mode("overwrite").parquet(store.staging)
+
+
+def cluster_tables(spark: SparkSession, store: EventStore, event: DataFrame, load_time: Column,
+                   namespace: str = "daybook_clustered", file_rows: int = 5_000_000) -> list[str]:
+    """Write ``event`` and its event_sequence as catalog tables bucketed by event id.
+
+    Equal bucket counts let Spark join the two on the event id without a shuffle.  Rows are dealt to
+    buckets before the write, so that each day has one file per bucket, sorted by time; the
+    sequence's are sorted by user.  The bucket count grows with the table.  Returns the table names.
+    """
+    spark.sql("CREATE NAMESPACE IF NOT EXISTS IDENTIFIER(:ns)", args={"ns": namespace})
+    buckets = max(8, -(-event.count() // file_rows))
+    sequence = event_sequence(event).withColumn("insert_dtime", load_time)
+    names = [f"{namespace}.event", f"{namespace}.event_sequence"]
+    (event.repartition(buckets, "id").write.mode("overwrite").partitionBy("event_date").bucketBy(buckets, "id").sortBy("created_at")
+     .option("path", store.event).saveAsTable(names[0]))
+    (sequence.repartition(buckets, "event_id").write.mode("overwrite").bucketBy(buckets, "event_id").sortBy("user_id")
+     .option("path", store.sequence).saveAsTable(names[1]))
+    return names

@@ -32,7 +32,7 @@ from daybook.operators.transform import (
     classify_records, feed_specs_from_table, process_records, typed_events,
     union_feeds as stack_feeds,
 )
-from daybook.plans import pipeline, sql_steps
+from daybook.plans import catalog, erasure, pipeline, sql_steps
 from daybook.plans.links import relink_days, write_sequence
 from daybook.plans.replay import replay_runs
 from daybook.plans.store import (
@@ -333,14 +333,20 @@ def dedup_event_history(spark: SparkSession, root: str) -> DataFrame:
 
 
 def cluster_tables(spark: SparkSession, root: str) -> DataFrame:
-    """Rewrite event spread by id, sorted by created_at, and the sequence by event_id,
+    """Rewrite event as a table bucketed by id, sorted by created_at, and the sequence by event_id,
     sorted by user_id; the rows do not change."""
     store = fresh_store(spark, root, "cluster_tables", seed=False)
-    n = int(spark.conf.get("spark.sql.shuffle.partitions"))  # replaced below
-    (event_history(spark, root).repartition(n, "id").sortWithinPartitions("event_date", "created_at")
-        .write.mode("overwrite").partitionBy("event_date").parquet(store.event))
+    event, _ = catalog.cluster_tables(spark, store, event_history(spark, root), load_time_literal())
+    return spark.table(event).select(*TABLE_NAMES)
+
+
+def erase_user(spark: SparkSession, root: str, user: str = "usr_k7q2m9x4b1zt") -> DataFrame:
+    """Erase one user from a store with all zones filled; rows erased and kept per zone and day."""
+    store = fresh_store(spark, root, "erase_user")
+    pipeline.land_defining_fetches(spark, root, store)
+    pipeline.process_days(store, landed_records(spark, root), days_between(FIRST_DAY, LAST_DAY))
     pipeline.rebuild_sequence(spark, store, load_time_literal())
-    return read_event(spark, store)
+    return erasure.erase_user(spark, store, user)
 
 
 def rebuild_event_sequence(spark: SparkSession, root: str) -> DataFrame:

@@ -455,6 +455,34 @@ SELECT {_EVENT_COLUMNS} FROM ({RUN_EVENTS}) WHERE dt = DATE '2021-05-01' AND {_A
 UNION ALL
 SELECT {_EVENT_COLUMNS} FROM event_history WHERE event_date IS NULL OR event_date <> DATE '2021-05-01'""")
 
+# Records of the last run of each day whose fetches were all good.
+REPLAYED_RECORDS = LANDED_RECORDS[:LANDED_RECORDS.index("chosen AS (")] + """judged AS (
+  SELECT run_id, dt, count(*) AS fetches FROM fetches GROUP BY run_id, dt),
+whole AS (
+  SELECT j.run_id, j.dt FROM judged j JOIN (SELECT run_id, dt, count(*) AS good FROM good GROUP BY run_id, dt) g
+  USING (run_id, dt) WHERE fetches = good),
+chosen AS (SELECT dt, arg_max(run_id, (started_at, run_id)) AS run_id FROM whole JOIN run_log USING (run_id) GROUP BY dt),
+pages AS (
+  SELECT r.response_id, r.workspace, r.feed, r.dt FROM feed_responses r JOIN chosen USING (dt, run_id))
+""" + LANDED_RECORDS[LANDED_RECORDS.index("SELECT p.workspace"):]
+REPLAYED_EVENTS = _strip((_HERE / "process_events.sql").read_text()).format(landed_records=REPLAYED_RECORDS)
+REPLAY_ROWS = f"""
+WITH loaded AS (SELECT * FROM ({REPLAYED_EVENTS}))
+SELECT {_EVENT_COLUMNS}, dt AS event_date FROM loaded WHERE {_ADMITTED}
+UNION ALL
+SELECT {_EVENT_COLUMNS}, event_date FROM event_history
+WHERE event_date IS NULL OR event_date NOT IN (SELECT dt FROM loaded)"""
+
+# Rows of one user and of all others, per zone and day.
+ERASE_USER = f"""
+SELECT zone, day, count(*) FILTER (WHERE user_id = 'usr_k7q2m9x4b1zt') AS erased,
+       count(*) FILTER (WHERE user_id IS DISTINCT FROM 'usr_k7q2m9x4b1zt') AS kept
+FROM (SELECT 'raw' AS zone, dt AS day, USER_ID AS user_id FROM ({LANDED_RECORDS})
+      UNION ALL SELECT 'processed', dt, user_id FROM ({PROCESS_EVENTS})
+      UNION ALL SELECT 'event', event_date, user_id FROM event_history
+      UNION ALL SELECT 'sequence', NULL, user_id FROM event_history WHERE user_id IS NOT NULL)
+GROUP BY zone, day"""
+
 DEDUP_EVENT_HISTORY = """
 SELECT * FROM event_history
 QUALIFY row_number() OVER (PARTITION BY id ORDER BY insert_dtime DESC, created_at DESC NULLS LAST) = 1"""
@@ -472,6 +500,7 @@ WITHOUT_LOAD_TIME = {
     "replace_day": REPLACE_DAY_ROWS,
     "backfill": BACKFILL_ROWS,
     "catch_up_stream": BACKFILL_ROWS,
+    "replay_run_log": REPLAY_ROWS,
     "append_increment": APPEND_INCREMENT_ROWS,
 }
 
@@ -597,4 +626,5 @@ def all_sql() -> dict[str, str]:
         "refresh_sequence_for_day": REFRESH_SEQUENCE_FOR_DAY,
         "run_daily": RUN_DAILY,
         "dedup_event_history": DEDUP_EVENT_HISTORY,
+        "erase_user": ERASE_USER,
     }

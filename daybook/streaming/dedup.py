@@ -2,34 +2,41 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+from daybook.session import ship_package
 
 
 def dedup_stream(spark: SparkSession, source: str, schema: T.StructType, checkpoint: str, out: str,
                  columns: list[str], key: str = "id", arrival: str = "insert_dtime", max_files: int | None = 1) -> DataFrame:
     """Emit each ``key`` once, as its row with the earliest ``arrival``.
 
-    Files arrive in load order.  A micro-batch first picks the earliest row of each key, then
-    drops keys that earlier batches wrote.  Each batch has a folder of its own, so a batch
-    that runs again replaces its rows instead of adding them twice.
+    Files arrive in load order.  Seen keys are state of the stream, kept under its checkpoint, and
+    results go to a file sink that records finished batches: a restart emits no key twice, and no
+    batch reads earlier results.
     """
+    ship_package(spark)
     result = T.StructType([schema[c] for c in columns])
 
-    def written() -> DataFrame:
-        return spark.read.schema(T.StructType([*result.fields, T.StructField("batch", T.LongType())])).parquet(out)
-
-    def add(batch: DataFrame, number: int) -> None:
-        first = (batch.groupBy(key).agg(F.min_by(F.struct(*columns), F.coalesce(arrival, F.lit("9999-12-31").cast("timestamp_ntz"))).alias("row"))
-                 .select("row.*"))
-        if number:
-            first = first.join(written().where(F.col("batch") < number).select(key), key, "left_anti").select(*columns)
-        first.write.mode("overwrite").parquet(f"{out}/batch={number}")
+    def first_arrival(_key: tuple, frames: Iterator[pd.DataFrame], seen: GroupState) -> Iterator[pd.DataFrame]:
+        best = None
+        for rows in frames:  # a key with many rows comes in several frames
+            if not seen.exists:
+                best = pd.concat([best, rows]).sort_values(arrival, kind="stable", na_position="last").head(1)
+        if best is not None:
+            seen.update((True,))
+            yield best[columns]
 
     reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    (reader.parquet(source).select(*columns).writeStream.foreachBatch(add)
-     .option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination())
-    return written().select(*columns)
+    firsts = reader.parquet(source).select(*columns).groupBy(key).applyInPandasWithState(
+        first_arrival, result, "seen boolean", "append", GroupStateTimeout.NoTimeout)
+    (firsts.writeStream.format("parquet").option("path", out).option("checkpointLocation", checkpoint)
+     .outputMode("append").trigger(availableNow=True).start().awaitTermination())
+    return spark.read.schema(result).parquet(out)

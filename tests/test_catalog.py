@@ -28,3 +28,20 @@ def test_truncate_staging(spark):
     spark.range(3).selectExpr("CAST(id AS STRING) AS id").write.parquet(store.staging)
     truncate_staging(spark, store)
     assert read_staging(spark, store).count() == 0
+
+
+def test_clustered_tables_join_without_a_shuffle(spark, data_dir):
+    from daybook.plans.catalog import cluster_tables
+    from daybook.session import load_time_literal
+    root = f"{data_dir}/sf0.001"
+    store = EventStore(new_work_dir(spark, "clustered"))
+    event, sequence = cluster_tables(spark, store, jobs.event_history(spark, root), load_time_literal(), "daybook_join")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        joined = spark.sql(f"SELECT e.created_at, s.event_next_id FROM {event} e JOIN {sequence} s ON e.id = s.event_id")
+        plan = joined._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" in plan and "Exchange" not in plan
+        assert joined.count() >= spark.table(sequence).count()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)

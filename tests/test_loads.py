@@ -87,6 +87,43 @@ def test_gates_report_and_raise(spark):
     assert rep == {"any": (2, 1, True), "all": (2, 1, False)}
 
 
+def test_query_gate(spark):
+    spark.range(3).createOrReplaceTempView("numbers")
+    found = quality.query_returns_rows(spark, "SELECT id FROM numbers WHERE id > :low", {"low": 1})
+    nothing = quality.query_returns_rows(spark, "SELECT id FROM numbers WHERE id > :low", {"low": 9})
+    assert (found.first()["observed"], found.first()["passed"]) == (1, True)
+    assert (nothing.first()["observed"], nothing.first()["passed"]) == (0, False)
+    quality.assert_passed(found, "check_query_returns_rows")
+    with pytest.raises(quality.GateFailed):
+        quality.assert_passed(nothing, "check_query_returns_rows")
+
+
+def test_a_stopped_backfill_loads_only_unfinished_days(spark, data_dir, monkeypatch):
+    from daybook.plans import jobs
+    root, days = f"{data_dir}/sf0.001", [f"2021-05-0{d}" for d in range(1, 7)]
+    store = EventStore(new_work_dir(spark, "stopped"))
+    seed_event_table(store, jobs.event_history(spark, root))
+    load_increment, loads = pipeline.load_increment, []
+
+    def stops_at_the_third_group(spark, store, increment, some, *args, **options):
+        loads.append(list(some))
+        if len(loads) == 3:
+            raise RuntimeError("stopped")
+        return load_increment(spark, store, increment, some, *args, **options)
+
+    monkeypatch.setattr(pipeline, "load_increment", stops_at_the_third_group)
+    with pytest.raises(RuntimeError):
+        pipeline.backfill(spark, root, store, days[0], days[-1], days_at_once=2)
+    assert sorted(pipeline.done_days(spark, store)) == days[:4]
+    assert pipeline.resume_backfill(spark, root, store, days[0], days[-1]) == days[4:]
+    assert sorted(pipeline.done_days(spark, store)) == days and loads[3:] == [days[4:]]
+    whole = EventStore(new_work_dir(spark, "whole"))
+    seed_event_table(whole, jobs.event_history(spark, root))
+    pipeline.backfill(spark, root, whole, days[0], days[-1], rebuild=False)
+    a, b = (read_event(spark, s).drop("insert_dtime") for s in (store, whole))
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
 def test_failed_gate_leaves_the_table(spark):
     store = store_with_history(spark)
     before = content(spark, store)

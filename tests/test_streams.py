@@ -16,12 +16,12 @@ def test_catch_up_resumes_and_reloads_relanded_days(spark, data_dir):
     ckpt = store.path("_ckpt")
     first = [f"2021-05-{d:02d}" for d in range(1, 11)]
     pipeline.land_defining_fetches(spark, root, store, first)
-    catch_up_stream(spark, store, ckpt, max_files=4)
+    catch_up_stream(spark, store, ckpt, days_at_once=4)
     loaded_first = read_event(spark, store).where(F.col("event_date").isin(first)).count()
     assert loaded_first > 0
     # the rest of the month lands later; one early day is landed again
     pipeline.land_defining_fetches(spark, root, store)
-    result = catch_up_stream(spark, store, ckpt, max_files=4)
+    result = catch_up_stream(spark, store, ckpt, days_at_once=4)
     cols = [c for c in result.columns if c != "insert_dtime"]
     expected = jobs.backfill(spark, root).select(*cols)
     got = result.select(*cols)
@@ -31,6 +31,41 @@ def test_catch_up_resumes_and_reloads_relanded_days(spark, data_dir):
     assert stamps == 1
 
 
+def test_each_landing_of_a_day_is_loaded_once(spark, data_dir, monkeypatch):
+    from daybook.streaming import catch_up
+    root, loads = f"{data_dir}/sf0.001", []
+    store = EventStore(new_work_dir(spark, "catch-up"))
+    seed_event_table(store, jobs.event_history(spark, root))
+    load_days = catch_up.load_days
+
+    def counted(spark, store, landings):
+        loads.extend(landings)
+        load_days(spark, store, landings)
+
+    monkeypatch.setattr(catch_up, "load_days", counted)
+    days = [f"2021-05-{d:02d}" for d in range(1, 6)]
+    pipeline.land_defining_fetches(spark, root, store, days)
+    catch_up_stream(spark, store, store.path("_ckpt"), days_at_once=2)
+    assert sorted(loads) == days
+    pipeline.land_defining_fetches(spark, root, store, days[:1])
+    pipeline.land_defining_fetches(spark, root, store, days[:1])
+    catch_up_stream(spark, store, store.path("_ckpt"), days_at_once=1)
+    assert sorted(loads) == sorted(days + days[:1])
+
+
+def test_repeated_ids_are_dropped_across_restarts(spark):
+    from daybook.streaming.dedup import dedup_stream
+    work = new_work_dir(spark, "dedup")
+    batches = [[("a", "late", "2021-05-01 02:00:00"), ("a", "first", "2021-05-01 01:00:00"), ("b", "only", "2021-05-01 01:00:00")],
+               [("a", "again", "2021-05-02 01:00:00"), ("c", "new", "2021-05-02 01:00:00")], [("c", "again", "2021-05-03 01:00:00")]]
+    for rows in batches:
+        table = spark.createDataFrame(rows, "id string, note string, t string")
+        arrived = table.select("id", "note", F.col("t").cast("timestamp_ntz").alias("insert_dtime"))
+        arrived.write.mode("append").parquet(f"{work}/source")
+        got = dedup_stream(spark, f"{work}/source", arrived.schema, f"{work}/ckpt", f"{work}/out", ["id", "note", "insert_dtime"], max_files=None)
+    assert sorted((r["id"], r["note"]) for r in got.collect()) == [("a", "first"), ("b", "only"), ("c", "new")]
+
+
 def test_defining_fetch_is_latest_good(spark, data_dir):
     responses = read_responses(spark, f"{data_dir}/sf0.01")
     summary = fetch_summary(responses)
