@@ -1,53 +1,25 @@
-"""Frequent items in one pass with bounded memory: mergeable Misra-Gries summaries.
-
-Each task keeps at most ``capacity`` counters over its rows (Arrow batches merged into
-the summary, then trimmed by subtracting the (capacity+1)-th largest count), so memory
-per task is bounded however many distinct values arrive.  Partial summaries are summed
-per item by a shuffle of at most ``capacity`` rows per task.  Every estimate lies in
-[true - N/(capacity+1), true], so with capacity 10,000 estimates are within 0.01% of N.
-"""
+"""Frequent items in one pass with bounded memory."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from math import ceil
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from daybook.session import ship_package
-
-
-def _summarise(capacity: int):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts = pd.Series(dtype="int64")
-        for batch in batches:
-            counts = counts.add(batch["item"].value_counts(), fill_value=0)
-            if len(counts) > capacity:
-                cut = counts.nlargest(capacity + 1).iloc[-1]
-                counts = counts[counts > cut] - cut
-        yield pd.DataFrame({"item": counts.index.astype(str), "count": counts.values.astype("int64")})
-    return run
-
-
-def frequent_items(values: DataFrame, column: str, capacity: int = 10_000) -> DataFrame:
-    """(item, estimate, total): summed per-task summaries and the total row count N."""
-    ship_package(values.sparkSession)
-    items = values.select(F.col(column).alias("item")).where(F.col("item").isNotNull())
-    partial = items.mapInPandas(_summarise(capacity), "item string, count long")
-    return partial.groupBy("item").agg(F.sum("count").alias("estimate"))
+#: Spark's sketch of n tracked items is at most this many n-ths of the rows off.
+SKETCH_ERROR = 2.625
 
 
 def heavy_hitters(values: DataFrame, column: str, share: float, error: float) -> DataFrame:
     """Values taking more than ``share`` of the non-NULL rows, with estimated counts.
 
-    The capacity is chosen so the estimate error is below ``error`` of N; an item is
-    returned when its estimate exceeds (share - error) N, so every item above ``share``
-    is found and none below ``share - error`` is.
+    Estimates are off by less than ``error`` of the rows.  A value is returned when its estimate
+    exceeds ``share - error``: every one above ``share`` is found, none below ``share - 2 * error``.
     """
-    capacity = int(1 / error) + 1
-    non_null = values.where(F.col(column).isNotNull())
-    total = non_null.agg(F.count(F.lit(1))).scalar()
-    est = frequent_items(non_null, column, capacity)
-    return (est.where(F.col("estimate") > (share - error) * total)
-            .select(F.col("item").alias(column), F.col("estimate").cast("double").alias("estimate")))
+    tracked = ceil(SKETCH_ERROR / error)
+    most = min(tracked, ceil(1 / (share - 2 * error)))
+    top = F.call_function("approx_top_k", F.col(column), F.lit(most), F.lit(tracked))
+    found = values.where(F.col(column).isNotNull()).agg(top.alias("top"), F.count("*").alias("total"))
+    return (found.select("total", F.inline("top").alias("item", "count")).where(F.col("count") > (share - error) * F.col("total"))
+            .select(F.col("item").alias(column), F.col("count").cast("double").alias("estimate")))

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from daybook.operators.chains import link_chains
+from daybook.session import new_work_dir
 
 
 def labelled_pairs(event: DataFrame) -> DataFrame:
@@ -38,18 +39,25 @@ def _best(counts: DataFrame, keys: list[str], min_support: int, name: str) -> Da
 
 
 def fit_and_predict(train: DataFrame, test: DataFrame, min_support: int = 5) -> DataFrame:
-    """Predictions for ``test`` pairs from counts over ``train`` pairs."""
-    c2 = train.groupBy("prev", "cur", "label").agg(F.count(F.lit(1)).alias("n"))
-    c1 = train.groupBy("cur", "label").agg(F.count(F.lit(1)).alias("n"))
-    m2 = _best(c2, ["prev", "cur"], min_support, "_p2")
-    m1 = _best(c1, ["cur"], 1, "_p1")
-    overall = (train.groupBy("label").agg(F.count(F.lit(1)).alias("n"))
-               .orderBy(F.col("n").desc(), F.col("label").asc()).limit(1).select(F.col("label").alias("_p0")))
-    fallback = overall.first()
-    default = fallback["_p0"] if fallback else None
+    """Predictions for ``test`` pairs from counts over ``train`` pairs.
+
+    The pairs are counted once.  The counts and the two lookup tables made from them are stored,
+    so that Spark knows their sizes and broadcasts them while they are small.
+    """
+    spark = train.sparkSession
+    work = new_work_dir(spark, "next-type")
+
+    def stored(table: DataFrame, name: str) -> DataFrame:
+        table.write.parquet(f"{work}/{name}")
+        return spark.read.schema(table.schema).parquet(f"{work}/{name}")
+
+    pairs = stored(train.groupBy("prev", "cur", "label").agg(F.count(F.lit(1)).alias("n")), "counts")
+    m2 = stored(_best(pairs, ["prev", "cur"], min_support, "_p2"), "by-two")
+    m1 = stored(_best(pairs.groupBy("cur", "label").agg(F.sum("n").alias("n")), ["cur"], 1, "_p1"), "by-one")
+    most = pairs.groupBy("label").agg(F.sum("n").alias("n")).orderBy(F.col("n").desc(), F.col("label").asc()).first()
     scored = test.join(m2, ["prev", "cur"], "left").join(m1, ["cur"], "left")
     return scored.select("event_id", "user_id",
-                         F.coalesce("_p2", "_p1", F.lit(default)).alias("predicted_type"), "label")
+                         F.coalesce("_p2", "_p1", F.lit(most["label"] if most else None)).alias("predicted_type"), "label")
 
 
 def next_event_type_model(event: DataFrame, split_day: str, min_support: int = 5) -> DataFrame:

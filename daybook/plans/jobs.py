@@ -10,6 +10,8 @@ the load, and return the written table read back.
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -25,9 +27,12 @@ from daybook.operators.chains import lag_previous_event as chain_lag
 from daybook.operators.chains import lead_next_event as chain_lead
 from daybook.operators.components import device_user_components as components_of
 from daybook.operators.discovery import discover_payload_keys as discover_keys
+from daybook.operators.experiments import experiment_results as results_of
 from daybook.operators.heavy_hitters import heavy_hitters
 from daybook.operators.linked_list import rank_chains
 from daybook.operators.model import next_event_type_model as fit_next_type
+from daybook.operators.pseudonyms import share_safe
+from daybook.operators.tracing import carried_records, trace_records as fates_of
 from daybook.operators.transform import (
     classify_records, feed_specs_from_table, process_records, typed_events,
     union_feeds as stack_feeds,
@@ -632,3 +637,25 @@ def stitched_event_sequence(spark: SparkSession, root: str) -> DataFrame:
 def fetch_latency_report(spark: SparkSession, root: str) -> DataFrame:
     """How late, and after how many tries, each data day got its defining fetch."""
     return audit.fetch_latency(fetch_summary(read_responses(spark, root)), read_table(spark, root, "run_log"))
+
+
+def trace_records(spark: SparkSession, root: str) -> DataFrame:
+    """What became of every record the feeds sent for May: loaded, or where it was lost."""
+    return fates_of(carried_records(spark, root, days_between(FIRST_DAY, LAST_DAY)), specs(spark, root))
+
+
+def experiment_results(spark: SparkSession, root: str) -> DataFrame:
+    """Users of every app experiment's variants, and how many of them complete a quote."""
+    return results_of(classify_records(landed_records(spark, root, feeds=[APP_FEED]), specs(spark, root)[APP_FEED]))
+
+
+def share_safe_history(spark: SparkSession, root: str, secret: bytes | None = None) -> DataFrame:
+    """A copy of the history for outsiders, with its event_sequence beside it and no personal identifier.
+
+    Copies made with the same ``secret`` share their pseudonyms.  Without one, a random secret is
+    used and forgotten, so that this copy can be joined with no other.
+    """
+    copy = fresh_store(spark, root, "share_safe_history", seed=False)
+    seed_event_table(copy, share_safe(event_history(spark, root), secret or secrets.token_bytes(32)))
+    write_sequence(spark, copy, read_event(spark, copy), load_time_literal())
+    return read_event(spark, copy)

@@ -568,6 +568,52 @@ r AS (
 SELECT id AS event_id, user_id, claimed, lag(id) OVER w AS event_previous_id, lead(id) OVER w AS event_next_id
 FROM r WINDOW w AS (PARTITION BY user_id ORDER BY created_at NULLS LAST, id NULLS LAST, claimed)"""
 
+_ALL_RECORDS = LANDED_RECORDS[:LANDED_RECORDS.index("pages AS (")] + """pages AS (
+  SELECT response_id, workspace, feed, dt FROM feed_responses WHERE dt BETWEEN DATE '2021-05-01' AND DATE '2021-05-31')
+""" + LANDED_RECORDS[LANDED_RECORDS.index("SELECT p.workspace"):]
+_ALL_EVENTS = _strip((_HERE / "process_events.sql").read_text()).format(landed_records=_ALL_RECORDS)
+# Fate 1 to 7 of each row of a record, the smallest of which is the record's.
+TRACE_RECORDS = LANDED_RECORDS[:LANDED_RECORDS.index("pages AS (")] + f"""
+kept AS (
+  SELECT response_id, record_id, min(CASE
+    WHEN {_ADMITTED} THEN 1
+    WHEN NOT coalesce(created_at >= CAST(dt AS TIMESTAMP) AND created_at < CAST(dt AS TIMESTAMP) + INTERVAL 1 DAY, false) THEN 2
+    WHEN id IS NULL THEN 3 ELSE 4 END) AS fate
+  FROM ({_ALL_EVENTS.replace("FROM classified WHERE", ", response_id, record_id FROM classified WHERE")})
+  GROUP BY response_id, record_id),
+fated AS (
+  SELECT a.workspace, a.feed, a.dt, a.record_id, r.run_id,
+         CASE WHEN c.run_id IS NOT NULL THEN coalesce(k.fate, 5) WHEN g.run_id IS NOT NULL THEN 6 ELSE 7 END AS fate
+  FROM ({_ALL_RECORDS}) a JOIN feed_responses r USING (response_id)
+  LEFT JOIN chosen c ON (c.workspace, c.feed, c.dt, c.run_id) = (r.workspace, r.feed, r.dt, r.run_id)
+  LEFT JOIN good g ON (g.workspace, g.feed, g.dt, g.run_id) = (r.workspace, r.feed, r.dt, r.run_id)
+  LEFT JOIN kept k ON k.response_id = a.response_id AND k.record_id = a.record_id)
+SELECT workspace, feed, dt, record_id,
+       ['loaded', 'outside_day', 'no_id', 'too_long', 'unreadable', 'dropped', 'never_good'][min(fate)] AS fate,
+       count(DISTINCT run_id) AS fetches
+FROM fated GROUP BY workspace, feed, dt, record_id"""
+
+EXPERIMENT_RESULTS = f"""
+WITH r AS (
+  SELECT USER_ID AS u, ts, EVENT_TYPE AS kind, CASE WHEN ptype = 'OBJECT' THEN payload::JSON END AS p
+  FROM ({CLASSIFIED_RECORDS}) WHERE feed = 'App events' AND reason IS NULL AND USER_ID IS NOT NULL AND ts IS NOT NULL),
+e AS (
+  SELECT u, ts, p ->> '$.experiment.name' AS experiment, p ->> '$.experiment.variant' AS variant FROM r
+  WHERE json_type(p, '$.experiment.name') = 'VARCHAR' AND json_type(p, '$.experiment.variant') = 'VARCHAR'),
+f AS (SELECT experiment, u, min(ts) AS ts, count(DISTINCT variant) > 1 AS switched FROM e GROUP BY experiment, u),
+v AS (SELECT experiment, u, ts, any_value(switched) AS switched, min(variant) AS variant
+      FROM f JOIN e USING (experiment, u, ts) GROUP BY experiment, u, ts),
+n AS (
+  SELECT experiment, variant, count(*) AS users, count(*) FILTER (WHERE switched) AS switched,
+         count(*) FILTER (WHERE EXISTS (SELECT 1 FROM r WHERE r.u = v.u AND r.kind = 'quote_completed' AND r.ts >= v.ts)) AS converted
+  FROM v GROUP BY experiment, variant)
+SELECT *, converted / users AS rate,
+  CASE WHEN converted = 0 THEN 0 ELSE
+    (converted + 1.9208 - 1.96 * sqrt(converted * (users - converted) / users + 0.9604)) / (users + 3.8416) END AS rate_low,
+  CASE WHEN converted = users THEN 1 ELSE
+    (converted + 1.9208 + 1.96 * sqrt(converted * (users - converted) / users + 0.9604)) / (users + 3.8416) END AS rate_high
+FROM n"""
+
 
 def all_sql() -> dict[str, str]:
     """Job name -> reference SQL, for every job that has one."""
@@ -627,4 +673,6 @@ def all_sql() -> dict[str, str]:
         "run_daily": RUN_DAILY,
         "dedup_event_history": DEDUP_EVENT_HISTORY,
         "erase_user": ERASE_USER,
+        "trace_records": TRACE_RECORDS,
+        "experiment_results": EXPERIMENT_RESULTS,
     }

@@ -25,7 +25,7 @@ def test_matches_reference(spark, data_dir, con, name):
 @pytest.mark.parametrize("name", ["process_events", "event_sequence", "next_event_transitions",
                                   "parse_timestamp", "enforce_column_contract", "daily_active_users",
                                   "funnel_conversion", "sequence_gap_sessions_by_feed", "campaign_attribution",
-                                  "stitched_event_sequence"])
+                                  "stitched_event_sequence", "trace_records", "experiment_results"])
 def test_matches_reference_on_odd_rows(spark, data_dir, name):
     odd = os.path.join(data_dir, "odd")
     if not os.path.exists(odd):
