@@ -2,11 +2,13 @@
 
 Texts turn into templates: numbers, units after numbers and capitalised words become typed
 placeholders.  Hashes of eight-token template windows join documents with benchmark items,
-whose windows also exist in lower case.  A matching window fixes a diagonal (the distance
-between both places), along which all tokens are compared.  Tokens that match without a gap
-form a stretch.  Its replaced values must be consistent: one value of the item always stands
-for one value in the document, as in a re-parameterised question.  Of other stretches the
-verbatim parts count.  Only SQL expressions.
+whose windows also exist in lower case.  Windows of little but placeholders, as in tables and
+lists of names, would match any other table, so their values are hashed as they stand.  A
+matching window fixes a diagonal (the distance between both places), along which all tokens are
+compared.  Tokens that match without a gap form a stretch.  If values differ, it must hold enough
+words of its own, and the values must be consistent, as in a re-parameterised question: one value
+of the item always stands for one value in the document, and different names for different ones.
+Of other stretches the verbatim parts count.  Only SQL expressions.
 """
 
 from __future__ import annotations
@@ -14,11 +16,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from daybook.llm.words import bind, window_hashes
+from daybook.llm.words import bind, combine_windows, window_hashes
 from daybook.session import new_work_dir
 
 DOUBLINGS = 3
 WINDOW = 2**DOUBLINGS
+#: Words that are no placeholders which a template window needs.
+MIN_LITERALS = 3
 MAX_BROADCAST_WINDOWS = 1_000_000
 NUMBER = r"\p{N}+(?:[.,]\p{N}+)*"
 UNITS = "km|cm|mm|m|kg|g|mg|lb|oz|l|ml|mph|kmh|s|sec|min|h|hours?|minutes?|seconds?|days?|weeks?|months?|years?|miles?|dollars?|euros?|cents?|percent"
@@ -40,11 +44,23 @@ def tokens(text: Column) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(TOKEN), F.lit(0))
 
 
+def is_slot(kind: Column) -> Column:
+    return kind.isin(NUM, UNIT, NAME)
+
+
+def window_keys(kinds: Column, values: Column) -> Column:
+    """The hash of every window: of its template, or of its values if it has too few literal words."""
+    literals = combine_windows(F.transform(kinds, lambda k: F.when(is_slot(k), 0).otherwise(1)), DOUBLINGS, lambda a, b: a + b)
+    templates = F.zip_with(literals, window_hashes(kinds, DOUBLINGS), lambda n, h: F.when(n >= MIN_LITERALS, h))
+    return F.zip_with(templates, window_hashes(values, DOUBLINGS), lambda h, verbatim: F.coalesce(h, verbatim))
+
+
 def windows(table: DataFrame, id_col: str) -> DataFrame:
-    """(id, place, h) of every template window of a table with a ``text`` column."""
-    hashes = bind(template(F.coalesce("text", F.lit(""))), lambda t: window_hashes(t, DOUBLINGS))
+    """(id, place, h) of every window of a table with a ``text`` column."""
+    text = F.coalesce("text", F.lit(""))
+    keys = bind(F.struct(template(text).alias("kinds"), tokens(text).alias("values")), lambda t: window_keys(t["kinds"], t["values"]))
     # The outer form keeps the optimizer from computing the hashes again to filter empty ones.
-    return table.select(F.col(id_col).alias("id"), F.posexplode_outer(hashes).alias("place", "h"))
+    return table.select(F.col(id_col).alias("id"), F.posexplode_outer(keys).alias("place", "h"))
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, min_tokens: int = 13) -> DataFrame:
@@ -91,23 +107,30 @@ def _aligned(diagonals: DataFrame, docs: DataFrame, items: DataFrame) -> DataFra
     alike = equal | F.coalesce(F.col("item_kind") == F.col("doc_kind"), F.lit(False))
     so_far = Window.partitionBy("diagonal").orderBy("i")
     return (rows.select("diagonal", "doc_id", "item_id", "item_tokens", (F.col("first") + F.col("i")).alias("place"), "i",
-                        "item", "doc", F.col("item_kind").isin(NUM, UNIT, NAME).alias("slot"), equal.alias("equal"), alike.alias("alike"))
+                        "item", "doc", is_slot(F.col("item_kind")).alias("slot"), (F.col("item_kind") == NAME).alias("name"), equal.alias("equal"), alike.alias("alike"))
             .withColumn("gaps", F.sum((~F.col("alike")).cast("int")).over(so_far))
             .withColumn("edits", F.sum((~F.col("equal")).cast("int")).over(so_far))
             .where("alike"))
 
 
 def _passages(aligned: DataFrame, min_tokens: int) -> DataFrame:
-    """Stretches in which each replaced value of the item maps to one value of the document,
-    and the verbatim parts of all others."""
+    """Stretches that are verbatim or a consistent rewrite, and the verbatim parts of all others."""
     keys = ["diagonal", "doc_id", "item_id", "item_tokens", "gaps"]
-    long_enough = F.col("n_tokens") >= F.least(F.lit(min_tokens), "item_tokens")
+    needed = F.least(F.lit(min_tokens), "item_tokens")
+    long_enough = F.col("n_tokens") >= needed
     measures = [F.min("place").alias("start"), F.count("*").cast("int").alias("n_tokens")]
-    slots = F.collect_set(F.when(F.col("slot"), F.struct("item", "doc")))
-    stretches = aligned.groupBy(*keys).agg(*measures, slots.alias("slots")).where(long_enough)
-    consistent = F.size("slots") == F.size(F.array_distinct(F.transform("slots", lambda x: x["item"])))
-    whole = stretches.where(consistent).withColumn("n_changed", F.size(F.filter("slots", lambda x: x["item"] != x["doc"])))
-    verbatim = (aligned.where("equal").join(stretches.where(~consistent).select("diagonal", "gaps"), ["diagonal", "gaps"], "left_semi")
+    pair = F.struct("item", "doc", "name")
+    stretches = aligned.groupBy(*keys).agg(*measures, F.collect_set(F.when(F.col("slot"), pair)).alias("slots"),
+                                           F.collect_set(F.when(~F.col("slot"), F.col("item"))).alias("literals")).where(long_enough)
+
+    def unique(pairs: Column, side: str) -> Column:
+        return F.size(pairs) == F.size(F.array_distinct(F.transform(pairs, lambda x: x[side])))
+
+    changed = F.size(F.filter("slots", lambda x: x["item"] != x["doc"]))
+    worded = F.size("literals") * WINDOW >= needed * MIN_LITERALS
+    rewrite = worded & unique(F.col("slots"), "item") & unique(F.filter("slots", lambda x: x["name"]), "doc")
+    stretches = stretches.withColumn("n_changed", changed).withColumn("whole", (changed == 0) | rewrite)
+    verbatim = (aligned.where("equal").join(stretches.where("NOT whole").select("diagonal", "gaps"), ["diagonal", "gaps"], "left_semi")
                 .groupBy(*keys, "edits").agg(*measures).where(long_enough).withColumn("n_changed", F.lit(0)))
     columns = ["doc_id", "item_id", "start", "n_tokens", (F.col("n_tokens") / F.col("item_tokens")).alias("coverage"), "n_changed"]
-    return whole.select(columns).unionAll(verbatim.select(columns)).distinct()
+    return stretches.where("whole").select(columns).unionAll(verbatim.select(columns)).distinct()

@@ -28,14 +28,19 @@ def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(value), body), F.lit(0))
 
 
-def window_hashes(words: Column, doublings: int) -> Column:
-    """A hash for every window of 2 ** ``doublings`` words, from hashes of its halves."""
-    hashes, step = words, 1
+def combine_windows(items: Column, doublings: int, join: Callable[[Column, Column], Column]) -> Column:
+    """One value for every window of 2 ** ``doublings`` items, joined from those of its halves."""
+    values, step = items, 1
 
-    def halves_joined(h: Column) -> Column:
-        return F.zip_with(h, F.slice(h, step + 1, 2**30), lambda a, b: F.xxhash64(a, b))
+    def halves_joined(v: Column) -> Column:
+        return F.zip_with(v, F.slice(v, step + 1, 2**30), join)
 
     for _ in range(doublings):
-        hashes = bind(hashes, halves_joined)
+        values = bind(values, halves_joined)
         step *= 2
-    return F.slice(hashes, 1, F.greatest(F.size(words) - step + 1, F.lit(0)))
+    return F.slice(values, 1, F.greatest(F.size(items) - step + 1, F.lit(0)))
+
+
+def window_hashes(words: Column, doublings: int) -> Column:
+    """A hash for every window of 2 ** ``doublings`` words."""
+    return combine_windows(words, doublings, lambda a, b: F.xxhash64(a, b))

@@ -127,6 +127,18 @@ def test_parts_of_a_benchmark_item(spark):
     assert found == [(0, 0, 41, 0), (0, 42, 20, 0), (1, 0, 21, 0), (1, 41, 21, 0)]
 
 
+def test_tables_and_headlines_are_no_leaks(spark):
+    # made-up lists: other numbers and names match no item, the item's own ones do
+    numbers = " ".join(str(n * n + 3) for n in range(14))
+    names = "Anna Boris Carla Dmitri Elena Felix Greta Hugo Irene Jonas Karin Lukas Maria Nils"
+    headline = "City Council Approves New Budget After Long Debate Over School Repairs And Road Tolls Today"
+    table = "Rainfall 12 30 41 7 " + " ".join(str(n) for n in range(40))
+    assert leaks(spark, numbers, [" ".join(["0"] * 40), table, headline, f"as listed {numbers}"]) == [(3, 2, 14, 0)]
+    assert leaks(spark, names, [headline, table, f"guests were {names}", names.lower()]) == [(2, 2, 14, 0), (3, 0, 14, 0)]
+    long_table = " ".join(str(n % 97) for n in range(100_000))
+    assert leaks(spark, numbers, [long_table, f"{long_table} {numbers}"]) == [(1, 100_000, 14, 0)]
+
+
 def test_repeated_passages(docs, empty):
     seen, expected = set(), {}
     for i, text in enumerate(TEXTS):
