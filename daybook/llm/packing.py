@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 from daybook.llm.encoders import ByteEncoder
 from daybook.session import new_work_dir, ship_package
 
-GROUP_PIECES = 50_000
+#: Pieces packed together: the search takes up to seconds for so many, and leaves at most one odd sequence.
+GROUP_PIECES = 10_000
 PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint"
 
 
@@ -77,60 +78,88 @@ def pack(lengths: np.ndarray, size: int) -> np.ndarray:
     return out
 
 
-def exchange(bins: list[list[int]], room: list[int], lengths: np.ndarray, size: int, patience: int = 40) -> None:
-    """Empty the least filled sequences by exchanges that raise the sum of squared fills; stop
-    when ``patience`` sequences in a row could not be emptied."""
-    under = sorted((k for k in range(len(bins)) if room[k]), key=lambda k: -room[k])
-    best = -(-int(lengths.sum()) // size)
-    used, stuck = len(bins), 0
-    for place, donor in enumerate(under):
-        if used <= best or stuck >= patience:
-            return
-        others = [k for k in under[place + 1:] if room[k]]
-        items = np.array([i for k in others for i in bins[k]] + [-1] * len(others), dtype=np.int64)
-        owner = np.array([k for k in others for _ in bins[k]] + others, dtype=np.int64)
-        given = np.where(items >= 0, lengths[items], 0)  # nothing is given back in a move
-        limit = given + np.array(room, dtype=np.int64)[owner]
-        improved = True
-        while bins[donor] and improved:
-            improved = False
-            singles = [(x,) for x in bins[donor]]
-            pairs = [(x, y) for i, x in enumerate(bins[donor][:24]) for y in bins[donor][i + 1:24]]
-            for out in singles + pairs:
-                total = int(sum(lengths[x] for x in out))
-                fits = np.flatnonzero((given < total) & (limit >= total))
-                if not len(fits):
-                    continue
-                slot = fits[np.lexsort((limit[fits], given[fits]))[0]]
-                k, back = int(owner[slot]), int(items[slot])
-                if size - room[k] + total - int(given[slot]) <= size - room[donor]:
-                    continue  # the receiver must end up fuller than the donor was
+def least_sequences(lengths: np.ndarray, size: int) -> int:
+    """A number of sequences that no packing can go below.
+
+    For each limit up to half a sequence: pieces over half need one sequence each, and pieces from
+    the limit to half only fit beside those that leave at least the limit free.
+    """
+    counts = np.bincount(lengths, minlength=size + 1)
+    number, tokens = np.cumsum(counts), np.cumsum(counts * np.arange(size + 1))
+    half = size // 2
+    limit = np.arange(half + 1)
+    below = np.maximum(limit - 1, 0)
+    beside = (number[size - limit] - number[half]) * size - (tokens[size - limit] - tokens[half])
+    small = tokens[half] - tokens[below]
+    return int((number[size] - number[half] + np.maximum(0, -((beside - small) // size))).max())
+
+
+def exchange(bins: list[list[int]], room: list[int], lengths: np.ndarray, size: int) -> None:
+    """Empty sequences by exchanges that raise the sum of squared fills.
+
+    The least filled sequence gives first: one or two of its documents, for one or none of a
+    fuller sequence.  Ends when no packing can be smaller, or when no exchange with any
+    underfull sequence has emptied another one.
+    """
+    least, used = least_sequences(lengths, size), len(bins)
+    free = np.array(room, dtype=np.int64)
+    emptied = True
+    while emptied and used > least:
+        emptied = False
+        under = np.array(sorted((k for k in range(len(bins)) if bins[k] and free[k]), key=lambda k: -free[k]), dtype=np.int64)
+        # What a receiver may give back: one of its documents, or nothing (the last len(under) places).
+        items = np.array([i for k in under for i in bins[k]], dtype=np.int64)
+        place_of = {int(i): at for at, i in enumerate(items)}
+        owner = np.concatenate([np.repeat(under, [len(bins[k]) for k in under]), under])
+        given = np.concatenate([lengths[items], np.zeros(len(under), dtype=np.int64)])
+        for donor in under:
+            while bins[donor]:
+                # Totals above ``low`` and up to ``high`` fit and leave the receiver fuller than the donor was.
+                high = given + free[owner]
+                low = np.maximum(given, high - free[donor])
+                low[owner == donor] = high[owner == donor]
+                low[free[owner] == size] = high[free[owner] == size]
+                fits = np.cumsum(np.bincount(low + 1, minlength=2 * size + 2) - np.bincount(high + 1, minlength=2 * size + 2)) > 0
+                out = chosen(bins[donor], lengths, fits)
+                if not out:
+                    break
+                total = int(lengths[out].sum())
+                slots = np.flatnonzero((low < total) & (high >= total))
+                slot = slots[np.lexsort((high[slots], given[slots]))[0]]
+                receiver = owner[slot]
                 for x in out:
                     bins[donor].remove(x)
-                    bins[k].append(x)
-                if back >= 0:
-                    bins[k].remove(back)
+                    bins[receiver].append(x)
+                    owner[place_of[x]] = receiver
+                if slot < len(items):
+                    back = int(items[slot])
+                    bins[receiver].remove(back)
                     bins[donor].append(back)
-                moved = total - int(given[slot])
-                room[k] -= moved
-                room[donor] += moved
-                rows = np.flatnonzero(owner == k)
-                if back >= 0:
-                    items[slot], given[slot] = out[0], lengths[out[0]]
-                    if len(out) > 1:
-                        items, owner = np.append(items, out[1]), np.append(owner, k)
-                        given = np.append(given, lengths[out[1]])
-                        limit = np.append(limit, 0)
-                        rows = np.append(rows, len(items) - 1)
-                else:
-                    items, owner = np.append(items, out), np.append(owner, [k] * len(out))
-                    given = np.append(given, lengths[list(out)])
-                    limit = np.append(limit, [0] * len(out))
-                    rows = np.append(rows, range(len(items) - len(out), len(items)))
-                limit[rows] = given[rows] + room[k] if room[k] else -1
-                improved = True
-                break
-        used, stuck = (used, stuck + 1) if bins[donor] else (used - 1, 0)
+                    owner[slot] = donor
+                free[receiver] -= total - given[slot]
+                free[donor] += total - given[slot]
+            if not bins[donor]:
+                used, emptied = used - 1, True
+                if used <= least:
+                    return
+
+
+def chosen(items: list[int], lengths: np.ndarray, fits: np.ndarray) -> list[int]:
+    """One document, or else two, whose total length fits somewhere: the largest such total."""
+    sizes = lengths[items]
+    single = np.where(fits[sizes], sizes, 0)
+    if single.any():
+        return [items[int(single.argmax())]]
+    # Documents of one length are alike, so pairs of lengths stand for all pairs.
+    values, first, counts = np.unique(sizes, return_index=True, return_counts=True)
+    totals = values[:, None] + values[None, :]
+    pairs = np.where(fits[totals], totals, 0)
+    pairs[np.diag_indices(len(values))] *= counts > 1
+    if not pairs.any():
+        return []
+    a, b = np.unravel_index(int(pairs.argmax()), pairs.shape)
+    second = first[b] if a != b else np.flatnonzero(sizes == values[a])[1]
+    return [items[int(first[a])], items[int(second)]]
 
 
 def pack_documents(docs: DataFrame, ranks: bytes, length: int = 1024, end_id: int = 2,
