@@ -47,6 +47,12 @@ def file_users(spark: SparkSession, store: EventStore, zone: str, files: list[st
             .groupBy("file", "day", "part", "user_id").agg(F.count("*").alias("rows")))
 
 
+def unindexed(files: DataFrame, index: DataFrame) -> DataFrame:
+    """Those of ``files`` that the index lacks.  It names a file once for each user in it, so the names
+    are made distinct first: what the join then holds in memory grows with files, not with users."""
+    return files.join(index.select("file").distinct(), "file", "left_anti")
+
+
 def index_users(spark: SparkSession, store: EventStore) -> DataFrame:
     """The index of users in all files that now exist, after adding the files it lacked."""
     path, current = store.path("user_files"), []
@@ -55,7 +61,7 @@ def index_users(spark: SparkSession, store: EventStore) -> DataFrame:
         if not partition_values(spark, zone_path(store, zone), "part" if zone == "sequence" else ZONES[zone][1]):
             continue
         files = data_files(spark, zone_path(store, zone))
-        fresh = [r["file"] for r in files.join(known, "file", "left_anti").collect()]
+        fresh = [r["file"] for r in unindexed(files, known).collect()]
         if fresh:
             (file_users(spark, store, zone, fresh).withColumn("zone", F.lit(zone)).repartitionByRange("user_id").sortWithinPartitions("user_id")
              .write.mode("append").partitionBy("zone").parquet(path))

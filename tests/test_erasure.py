@@ -3,7 +3,7 @@
 from pyspark.sql import functions as F
 
 from daybook.plans import jobs, pipeline
-from daybook.plans.erasure import erase_user
+from daybook.plans.erasure import erase_user, unindexed
 from daybook.plans.store import EventStore, read_event, read_processed, read_sequence, seed_event_table
 from daybook.session import load_time_literal, new_work_dir
 from daybook.sources.fetches import landed_records
@@ -43,3 +43,12 @@ def test_nothing_of_the_user_is_left_and_all_else_stays(spark, data_dir):
     again = erase_user(spark, store, USER).collect()
     assert sorted((r["zone"], str(r["day"]), 0, r["kept"]) for r in first if r["kept"]) == sorted(
         (r["zone"], str(r["day"]), r["erased"], r["kept"]) for r in again)
+
+
+def test_file_names_are_joined_once_not_once_a_user(spark):
+    index = spark.range(5000).select(F.concat(F.lit("file-"), F.col("id") % 3).alias("file"), F.col("id").cast("string").alias("user_id"))
+    files = spark.createDataFrame([("file-0",), ("file-2",), ("file-9",)], "file string")
+    missing = unindexed(files, index)
+    assert [r["file"] for r in missing.collect()] == ["file-9"]
+    join = missing._jdf.queryExecution().optimizedPlan()
+    assert join.nodeName() == "Join" and join.children().apply(1).nodeName() == "Aggregate"
