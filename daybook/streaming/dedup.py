@@ -12,6 +12,12 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from daybook.session import ship_package
 
 
+def earliest(rows: pd.DataFrame, arrival: str) -> pd.DataFrame:
+    """The row with the first ``arrival``.  Most keys have a single row, which is returned as it is:
+    sorting it would take most of the stream's time."""
+    return rows if len(rows) == 1 else rows.sort_values(arrival, kind="stable", na_position="last").head(1)
+
+
 def dedup_stream(spark: SparkSession, source: str, schema: T.StructType, checkpoint: str, out: str,
                  columns: list[str], key: str = "id", arrival: str = "insert_dtime", max_files: int | None = 1) -> DataFrame:
     """Emit each ``key`` once, as its row with the earliest ``arrival``.
@@ -27,10 +33,10 @@ def dedup_stream(spark: SparkSession, source: str, schema: T.StructType, checkpo
         best = None
         for rows in frames:  # a key with many rows comes in several frames
             if not seen.exists:
-                best = pd.concat([best, rows]).sort_values(arrival, kind="stable", na_position="last").head(1)
+                best = earliest(rows if best is None else pd.concat([best, rows]), arrival)
         if best is not None:
             seen.update((True,))
-            yield best[columns]
+            yield best
 
     reader = spark.readStream.schema(schema)
     if max_files:

@@ -66,6 +66,15 @@ def test_repeated_ids_are_dropped_across_restarts(spark):
     assert sorted((r["id"], r["note"]) for r in got.collect()) == [("a", "first"), ("b", "only"), ("c", "new")]
 
 
+def test_single_rows_are_not_sorted():
+    import pandas as pd
+    from daybook.streaming.dedup import earliest
+    rows = pd.DataFrame({"id": ["a", "a", "a"], "t": pd.to_datetime([None, "2021-05-02", "2021-05-01"])})
+    single = rows.head(1)
+    assert earliest(single, "t") is single
+    assert earliest(rows, "t").index.tolist() == [2]
+
+
 def test_defining_fetch_is_latest_good(spark, data_dir):
     responses = read_responses(spark, f"{data_dir}/sf0.01")
     summary = fetch_summary(responses)
