@@ -157,6 +157,20 @@ def test_toxicity_of_unseen_texts(spark):
     assert [r["score"] for r in toxicity.score_texts(odd, None).collect()] == [0, 0]
 
 
+def test_toxicity_is_learned_from_whole_texts(spark, monkeypatch):
+    learned = []
+
+    def record(network, texts, labels):
+        learned.extend(map(len, texts))
+        network.prepare()
+
+    monkeypatch.setattr(toxicity.WordNetwork, "train", record)
+    table = spark.createDataFrame([(i, "word " * (5000 + i) + "end" * 20_000, "x", i % 2) for i in range(10)],
+                                  "doc_id long, text string, lang string, toxic int")
+    toxicity.train_network(table, table)
+    assert learned == [5001 + i for i in range(10) if i % 5]
+
+
 def test_packed_ids_equal_the_tokenizer(spark):
     # made-up texts with a special token's text and a very long run of blanks
     from tokenizers import Tokenizer
