@@ -1,8 +1,10 @@
 """Loads into the event table: reruns, empty days, rejects, gates and merges."""
 
 import datetime as dt
+from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from daybook.operators import quality
 from daybook.operators.history import admit_increment, dedup_event_history, replace_day_diff, upsert_increment
@@ -10,6 +12,7 @@ from daybook.plans import pipeline
 from daybook.plans.store import EVENT_TABLE_SCHEMA, STAGING_SCHEMA, EventStore, read_event, seed_event_table
 from daybook.schema import EVENT_NAMES, TABLE_NAMES
 from daybook.session import load_time_literal, new_work_dir
+from daybook.sources.raw_zone import scan_raw, write_envelopes
 
 D1, D2 = "2021-05-01", "2021-05-02"
 
@@ -190,3 +193,15 @@ def test_day_order_does_not_matter(spark, data_dir):
     a = read_event(spark, one_by_one).drop("insert_dtime")
     b = read_event(spark, together).drop("insert_dtime")
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_landed_pages_take_less_room_than_their_text(spark):
+    # Records made up for this test.
+    body = '{"records": [' + ", ".join(f'{{"id": "r{i}", "fields": {{"ID": "e{i}", "EVENT_TYPE": "page_view"}}}}' for i in range(100)) + "]}"
+    pages = spark.range(200).select(F.lit(body).alias("value"), F.lit(D1).cast("date").alias("dt"), F.lit("app").alias("feed"), F.lit("007").alias("workspace"))
+    raw = EventStore(new_work_dir(spark, "test")).raw
+    write_envelopes(pages, raw)
+    size = sum(f.stat().st_size for f in Path(raw).rglob("part-*"))
+    assert 0 < size < 200 * len(body) / 5
+    found = scan_raw(spark, raw, [D1])
+    assert (found.count(), found.select("record_id", "ID", "workspace").distinct().count()) == (20_000, 100)
