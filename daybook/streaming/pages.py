@@ -50,7 +50,7 @@ def process_page_stream(spark: SparkSession, source: str, checkpoint: str, store
     def apply(batch: DataFrame, batch_id: int) -> None:
         (batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_id").parquet(log_path))
+         .partitionBy("batch_id").parquet(log_path, compression="zstd"))
         days = [str(r["dt"]) for r in batch.select("dt").distinct().collect()]
         if not days:
             return
