@@ -73,12 +73,15 @@ def plain_perplexities(texts, trusted):
         spare[a] += given(n)
     uniform = max(sum(map(lower, kinds.values())) / len(pairs), 0.01) / (len(total.keys() | kinds.keys()) + 1)
     single = lambda w: (kinds[w] - lower(kinds[w])) / len(pairs) + uniform
-    for text in texts:
+    places = lambda found, w: sum(n * ((a == w) + (b == w)) for (a, b), n in found.items())
+    for i, text in enumerate(texts):
         log, before = 0.0, None
+        own = Counter(zip(words_of(text), words_of(text)[1:])) if i in trusted else Counter()
+        new = {w for w in words_of(text) if places(pairs, w) == places(own, w)}  # no other trusted text has them
         for w in words_of(text):
-            left = spare[before] / total[before] if total[before] else 1
-            n = pairs[before, w]
-            log += math.log10(((n - given(n)) / total[before] if n else 0) + left * single(w))
+            left = spare[before] / total[before] if total[before] and before not in new else 1
+            n = pairs[before, w] if pairs[before, w] > own[before, w] else 0
+            log += math.log10(((n - given(n)) / total[before] if n else 0) + left * (uniform if w in new else single(w)))
             before = w
         yield 10 ** (-log / len(words_of(text))) if words_of(text) else None
 
