@@ -88,6 +88,20 @@ def test_alignment(spark, docs, tmp_path):
             assert (strength[r["row"]]["n_best"], strength[r["row"]]["count_sum"]) == (best, sum(counts[p] for p in links))
 
 
+def test_texts_of_new_words_are_encoded_whole():
+    aligner = token_alignment.Aligner(rank_file(), tokenizer_file("piece_bpe_32k.model"))
+    texts = [" ".join(f"{w}{i}" for i, w in enumerate(VOCABULARY)), "", "block ▁ mark", "two  spaces "]
+    calls = []
+    for side in (aligner.a, aligner.b):
+        encode = side.encode
+        side.encode = lambda text, encode=encode: calls.append(text) or encode(text)
+    found = aligner.align(texts)
+    assert len(calls) == 2 * 3
+    for text, groups, n_links in zip(texts, found["groups"].to_pylist(), found["n_links"]):
+        expected, links = plain_alignment(text)
+        assert groups == ";".join(f"{a}|{b}" for a, b in expected) and n_links == len(links)
+
+
 def test_frequent_and_rare_pairs_agree(spark, docs, tmp_path, monkeypatch):
     token_alignment.align_documents(docs, rank_file(), tokenizer_file("piece_bpe_32k.model")).write.parquet(f"{tmp_path}/aligned")
     stored = spark.read.parquet(f"{tmp_path}/aligned")
