@@ -10,7 +10,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from daybook.llm import ngram_quality, quality_rules, sharding, simhash
+from daybook.llm import ngram_quality, quality_rules, sharding, simhash, substring_dedup
 
 TEXTS = [None, "", " \t\n", "Ein Wort", "ÀB c d e  f", "a b c a b c a b", "#tag $5 & <b>|x|</b> 100% *",
          "same line\nsame line\n\n\nother\nsame line", "x\r\nx\r\ny", "z " * 3000, "Zeile eins\n Zeile eins\nZeile eins", "a b c a b c a b"]
@@ -97,3 +97,14 @@ def test_perplexity_counts_every_trusted_text(spark, broadcast_rows):
     assert len(rows) == len(texts)
     for i, expected in enumerate(plain_perplexities(texts, trusted)):
         assert got[i] == (len(words_of(texts[i])), expected and pytest.approx(expected, rel=1e-9)), texts[i]
+
+
+def test_repeats_shuffle_each_path_once_and_few_edges(spark):
+    paths = spark.range(2000).selectExpr("id AS doc_id", "0 AS at", "id AS anchor", "id % 10 AS h1", "id % 10 AS h2", "array(id) AS edges")
+    wanted = paths.where("doc_id % 50 = 0")
+    left = {r["doc_id"] for r in substring_dedup._probable(paths, wanted).collect()}
+    assert left >= set(range(0, 2000, 50)) and len(left) < 200
+    later = substring_dedup._later(paths.selectExpr("doc_id", "at", "h1", "h2", "size(edges) AS n"), ["h1", "h2", "n"], F.col("n"))
+    assert later.count() == 1990
+    later.collect()
+    assert "ReusedExchange" in later._jdf.queryExecution().executedPlan().toString()
